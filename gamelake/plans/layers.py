@@ -19,10 +19,17 @@ from gamelake.sources.tables import read_all_raw, read_table, read_topic_records
 class Layers:
     """Raw, silver and gold frames of the tables under `root`."""
 
-    def __init__(self, spark: SparkSession, root: str, raw: dict[str, DataFrame] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        raw: dict[str, DataFrame] | None = None,
+        events: dict[str, DataFrame] | None = None,
+    ):
         self.spark = spark
         self.root = root
         self._raw = raw
+        self._events = events
 
     @cached_property
     def raw(self) -> dict[str, DataFrame]:
@@ -30,7 +37,7 @@ class Layers:
 
     @cached_property
     def events(self) -> dict[str, DataFrame]:
-        return silver.all_silver(self.raw)
+        return self._events if self._events is not None else silver.all_silver(self.raw)
 
     @property
     def purchases(self) -> DataFrame:
@@ -86,6 +93,23 @@ class Layers:
             return read_topic_records(self.spark, self.root)
         return read_table(self.spark, self.root, name)
 
+    def views(self) -> dict[str, DataFrame]:
+        """Every raw, silver and gold table of this root by its table name."""
+        out = {k.raw_table: self.raw[k.name] for k in KINDS}
+        out.update({k.silver_table: self.events[k.name] for k in KINDS})
+        out.update(
+            {
+                "silver_chest_cards": self.chest_cards,
+                "player_profiles": self.profiles,
+                "daily_revenue": self.daily_revenue,
+                "retention_cohorts": self.retention_cohorts,
+                "ltv_by_segment": self.ltv_by_segment,
+                "card_economy": self.card_economy,
+                "spending_distribution": self.spending_distribution,
+            }
+        )
+        return out
+
     def silver_table(self, name: str) -> DataFrame:
         """A silver event table by its table name."""
         for k in KINDS:
