@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from gamelake.functions.columns import ms_to_ntz
 from gamelake.functions.events import KINDS, RARITIES, EventKind, Field
-from gamelake.operators.silver import LATEST_FIRST, dedup_latest
+from gamelake.operators.silver import dedup_latest, latest_first
 
 MONEY = T.DecimalType(22, 2)
 
@@ -252,6 +252,6 @@ def winning_copies(raw: DataFrame, kind: EventKind) -> DataFrame:
         meta.getField("partition").alias("kafka_partition"),
         meta.getField("offset").alias("kafka_offset"),
     )
-    return dedup_latest(keyed, "event_id", LATEST_FIRST).withColumn(
+    return dedup_latest(keyed, "event_id", latest_first()).withColumn(
         "violations", violations(kind, F.col("record_content"))
     )

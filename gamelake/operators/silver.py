@@ -21,13 +21,14 @@ from gamelake.functions.events import (
 
 LOG_COLUMNS = ["kafka_offset", "kafka_partition", "kafka_ingested_at"]
 
-# Order of the copies of one event: the newest landed copy first. Nulls lose
-# every comparison.
-LATEST_FIRST = [
-    F.col("kafka_ingested_at").desc_nulls_last(),
-    F.col("kafka_partition").desc_nulls_last(),
-    F.col("kafka_offset").desc_nulls_last(),
-]
+def latest_first() -> list[Column]:
+    """Order of the copies of one event: the newest landed copy first. Nulls
+    lose every comparison."""
+    return [
+        F.col("kafka_ingested_at").desc_nulls_last(),
+        F.col("kafka_partition").desc_nulls_last(),
+        F.col("kafka_offset").desc_nulls_last(),
+    ]
 
 
 def silver_columns(kind: EventKind) -> list[str]:
@@ -81,7 +82,7 @@ def dedup_latest(df: DataFrame, key: str = "event_id", order: list[Column] | Non
     its own best copy per key before anything moves; a key with a huge number
     of copies costs no more than a key with two.
     """
-    w = Window.partitionBy(key).orderBy(*(order or LATEST_FIRST))
+    w = Window.partitionBy(key).orderBy(*(order or latest_first()))
     return df.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1").drop("_rank")
 
 
