@@ -195,12 +195,11 @@ def audit_chests(chests: DataFrame, chest_types: DataFrame) -> DataFrame:
 def chest_drop_rates(cards: DataFrame, chest_types: DataFrame) -> DataFrame:
     """Observed share of drops per listed chest type and rarity against the
     declared weight; counts drop rows, not quantity."""
-    grid = chest_types.select(
-        "chest_type", F.posexplode(F.col("rarity_weights")).alias("_pos", "declared_pct")
-    )
-    rarity = F.element_at(F.array(*[F.lit(r) for r in RARITIES]), F.col("_pos") + 1)
-    grid = grid.select("chest_type", rarity.alias("card_rarity"), "declared_pct").filter(
-        F.col("card_rarity").isNotNull()
+    slots = F.array(*[F.struct(F.lit(r).alias("card_rarity"), F.lit(i + 1).alias("pos")) for i, r in enumerate(RARITIES)])
+    grid = chest_types.select("chest_type", "rarity_weights", F.explode(slots).alias("_s")).select(
+        "chest_type",
+        F.col("_s.card_rarity").alias("card_rarity"),
+        F.try_element_at(F.col("rarity_weights"), F.col("_s.pos")).alias("declared_pct"),
     )
     listed = broadcast_if_small(chest_types.select(F.col("chest_type").alias("_t")))
     counts = (
