@@ -139,12 +139,6 @@ def approx_daily_active_users(events: Mapping[str, DataFrame], lg_config_k: int
 # ---------------------------------------------------------------- contract
 
 
-def _json_type(v: Column, name: str) -> Column:
-    """Type name of a JSON field as the variant sees it (VOID for JSON null,
-    null when absent)."""
-    return F.schema_of_variant(F.try_variant_get(v, f"$.{name}", "variant"))
-
-
 def _type_ok(kind: str, t: Column) -> Column:
     if kind in ("string", "enum"):
         return t == "STRING"
@@ -171,14 +165,18 @@ def _lacks(name: str):
     return pred
 
 
-def _field_checks(v: Column, f: Field) -> list[Column]:
-    t = _json_type(v, f.name)
+def _field_checks(f: Field) -> list[Column]:
+    """Rule codes one field can break, from the parsed document `_v` and the
+    field's JSON type name `_t_<field>` (VOID for JSON null, null if absent)."""
+    v = F.col("_v")
+    t = F.col(f"_t_{f.name}")
     present = t.isNotNull() & (t != "VOID")
-    typed_ok = present & _type_ok(f.kind, t)
+    type_ok = _type_ok(f.kind, t)
+    typed_ok = present & type_ok
     checks = []
     if not f.optional:
         checks.append(F.when(~present, F.lit(f"missing:{f.name}")))
-    checks.append(F.when(present & ~_type_ok(f.kind, t), F.lit(f"type:{f.name}")))
+    checks.append(F.when(present & ~type_ok, F.lit(f"type:{f.name}")))
     if f.kind == "enum":
         s = F.try_variant_get(v, f"$.{f.name}", "string")
         checks.append(F.when(typed_ok & ~s.isin(*f.symbols), F.lit(f"domain:{f.name}")))
@@ -198,45 +196,63 @@ def _field_checks(v: Column, f: Field) -> list[Column]:
     return checks
 
 
-def violations(kind: EventKind, content: Column) -> Column:
-    """Sorted, distinct codes of the event-contract rules a landed document
-    breaks: missing:F, type:F, domain:F, range:F and drop:F."""
-    v = F.try_parse_json(content)
-    checks = [c for f in kind.fields for c in _field_checks(v, f)]
-    return F.array_sort(F.array_distinct(F.array_compact(F.array(*checks))))
+def with_violations(df: DataFrame, kind: EventKind, content: str = "record_content") -> DataFrame:
+    """Add `violations`: the sorted, distinct codes of the event-contract rules
+    the landed document breaks (missing:F, type:F, domain:F, range:F, drop:F).
+
+    The document is parsed once, each field's JSON type is taken once, and
+    the rules read those columns; the three steps stay separate projections
+    because each intermediate column is used many times.
+    """
+    parsed = df.withColumn("_v", F.try_parse_json(F.col(content)))
+    typed = parsed.withColumns(
+        {f"_t_{f.name}": F.schema_of_variant(F.try_variant_get("_v", f"$.{f.name}", "variant")) for f in kind.fields}
+    )
+    checks = [c for f in kind.fields for c in _field_checks(f)]
+    codes = F.array_sort(F.array_distinct(F.array_compact(F.array(*checks))))
+    return typed.withColumn("violations", codes).drop("_v", *[f"_t_{f.name}" for f in kind.fields])
+
+
+def only_if_any(codes: str) -> Column:
+    """Generator keeping a row only when its code list is non-empty.
+
+    A plain filter on the list would be pushed below the projections that
+    build it and inline the whole rule expression into the filter; a
+    generator is evaluated once, after them.
+    """
+    return F.explode(F.filter(F.array(F.col(codes)), lambda a: F.size(a) > 0))
 
 
 def landed_messages(raw: DataFrame, kind: EventKind) -> DataFrame:
-    """Distinct landed messages of a raw table by (topic, partition, offset)
-    with their content; exact replays collapse to one."""
+    """Landed rows of a raw table keyed by (topic, partition, offset) from
+    the metadata, with their content; exact replays are still present."""
     meta = F.from_json("record_metadata", "topic STRING, partition INT, offset BIGINT, CreateTime BIGINT")
-    return (
-        raw.select(meta.alias("m"), "record_content")
-        .select(
-            F.col("m.topic").alias("topic"),
-            F.col("m.partition").alias("kafka_partition"),
-            F.col("m.offset").alias("kafka_offset"),
-            "record_content",
-        )
-        .dropDuplicates(["topic", "kafka_partition", "kafka_offset"])
+    return raw.select(meta.alias("m"), "record_content").select(
+        F.col("m.topic").alias("topic"),
+        F.col("m.partition").alias("kafka_partition"),
+        F.col("m.offset").alias("kafka_offset"),
+        "record_content",
     )
 
 
 def validate_events(raw: Mapping[str, DataFrame]) -> DataFrame:
     """Each distinct landed message that breaks the event contract, with the
-    rules it breaks."""
+    rules it breaks.
+
+    The rules run where the rows are read, and only breaking rows go on to
+    the shuffle that collapses exact replays, so the shuffle carries keys
+    and codes of a few messages rather than every document.
+    """
     parts = []
     for k in KINDS:
-        m = landed_messages(raw[k.name], k)
-        parts.append(
-            m.select(
-                "topic",
-                "kafka_partition",
-                "kafka_offset",
-                F.get_json_object("record_content", "$.event_id").alias("event_id"),
-                violations(k, F.col("record_content")).alias("violations"),
-            ).filter(F.size("violations") > 0)
+        broken = with_violations(landed_messages(raw[k.name], k), k).select(
+            "topic",
+            "kafka_partition",
+            "kafka_offset",
+            F.get_json_object("record_content", "$.event_id").alias("event_id"),
+            only_if_any("violations").alias("violations"),
         )
+        parts.append(broken.dropDuplicates(["topic", "kafka_partition", "kafka_offset"]))
     return _union(parts)
 
 
@@ -252,6 +268,4 @@ def winning_copies(raw: DataFrame, kind: EventKind) -> DataFrame:
         meta.getField("partition").alias("kafka_partition"),
         meta.getField("offset").alias("kafka_offset"),
     )
-    return dedup_latest(keyed, "event_id", latest_first()).withColumn(
-        "violations", violations(kind, F.col("record_content"))
-    )
+    return with_violations(dedup_latest(keyed, "event_id", latest_first()), kind)
