@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gamelake.functions.columns import cents, money_from_cents, round_ratio
+from gamelake.functions.columns import cents, money_from_cents, round_ratio, spend_segment
 
 RETENTION_DAYS = (1, 7, 10, 30)
 
@@ -24,39 +24,35 @@ def _zero_money():
     return F.lit(0).cast(MONEY)
 
 
-def daily_active_users(days: DataFrame) -> DataFrame:
-    """dau per activity_date: distinct non-null acting players of the day."""
-    return (
-        days.filter(F.col("player_id").isNotNull() & F.col("activity_date").isNotNull())
-        .groupBy("activity_date")
-        .agg(F.count(F.lit(1)).alias("dau"))
-    )
-
+def daily_revenue(days: DataFrame) -> DataFrame:
+    """Per UTC day with activity: dau, revenue, transactions, payers, ARPDAU
+    (4 places) and payer conversion in percent (2 places), half-up.
 
-def daily_purchases(purchases: DataFrame) -> DataFrame:
-    """Per purchase day: revenue, transactions and distinct paying players."""
-    return purchases.groupBy(F.to_date("event_timestamp").alias("activity_date")).agg(
-        F.sum("usd_price").alias("total_revenue"),
-        F.count(F.lit(1)).alias("total_transactions"),
-        F.count_distinct("player_id").alias("paying_users"),
+    One aggregation of the player x day summary: each row is one player's
+    day, so dau and paying users are counts of rows; purchases of a null
+    player count in revenue and transactions only.
+    """
+    known = F.col("player_id").isNotNull()
+    g = (
+        days.filter(F.col("activity_date").isNotNull())
+        .groupBy("activity_date")
+        .agg(
+            F.count_if(known).alias("dau"),
+            F.sum("spend").alias("_revenue"),
+            F.sum("purchases").alias("_transactions"),
+            F.count_if(known & (F.col("purchases") > 0)).alias("_payers"),
+        )
+        .filter(F.col("dau") > 0)
     )
-
-
-def daily_revenue(days: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Per UTC day with activity: dau, revenue, transactions, payers, ARPDAU
-    (4 places) and payer conversion in percent (2 places), half-up."""
-    dau = daily_active_users(days)
-    rev = daily_purchases(purchases).filter(F.col("activity_date").isNotNull())
-    j = dau.join(rev, "activity_date", "left")
-    revenue = F.coalesce(F.col("total_revenue"), _zero_money())
-    payers = F.coalesce(F.col("paying_users"), F.lit(0)).cast(T.LongType())
+    revenue = F.coalesce(F.col("_revenue"), _zero_money())
+    payers = F.col("_payers").cast(T.LongType())
     arpdau = round_ratio(cents(revenue), F.col("dau") * 100, 4, 24)
     conversion = round_ratio(payers * 100, F.col("dau"), 2, 7)
-    return j.select(
+    return g.select(
         "activity_date",
         F.col("dau").cast(T.LongType()).alias("dau"),
         revenue.cast(MONEY).alias("total_revenue"),
-        F.coalesce(F.col("total_transactions"), F.lit(0)).cast(T.LongType()).alias("total_transactions"),
+        F.coalesce(F.col("_transactions"), F.lit(0)).cast(T.LongType()).alias("total_transactions"),
         payers.alias("paying_users"),
         F.coalesce(arpdau, F.lit(0).cast(T.DecimalType(24, 4))).alias("arpdau"),
         F.coalesce(conversion, F.lit(0).cast(T.DecimalType(7, 2))).alias("conversion_rate_pct"),
@@ -191,20 +187,28 @@ def card_economy(upgrades: DataFrame, trades: DataFrame, cards: DataFrame) -> Da
     )
 
 
-def spending_distribution(purchases: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Per purchase day and the buyer's current lifetime segment.
+def spending_distribution(days: DataFrame) -> DataFrame:
+    """Per purchase day and the buyer's current lifetime segment:
+    transactions, buyers, revenue, mean price, gems sold, first-time and
+    promoted purchases.
 
-    Profiles carry one row per player, so the join is a plain shuffle join
-    on player_id; past purchases follow later segment changes.
+    Each buyer's lifetime spend is a window over that buyer's day rows of
+    the player x day summary (at most one row per day), so every past day
+    takes the current segment without joining events to profiles.
     """
-    buyers = profiles.filter(F.col("player_id").isNotNull()).select("player_id", "player_segment")
-    j = purchases.filter(F.col("player_id").isNotNull()).join(buyers, "player_id")
-    return j.groupBy(F.to_date("event_timestamp").alias("purchase_date"), "player_segment").agg(
-        F.count(F.lit(1)).cast(T.LongType()).alias("transaction_count"),
-        F.count_distinct("player_id").cast(T.LongType()).alias("unique_buyers"),
-        F.sum("usd_price").cast(MONEY).alias("total_revenue"),
-        (F.sum(cents("usd_price")) / (F.count("usd_price") * 100)).alias("avg_transaction_value"),
-        F.sum(F.col("gem_amount").cast(T.LongType())).alias("total_gems_sold"),
-        F.count_if(F.col("is_first_purchase")).cast(T.LongType()).alias("first_time_buyers"),
-        F.count_if(F.col("promotion_id").isNotNull()).cast(T.LongType()).alias("promo_purchases"),
+    buyer = Window.partitionBy("player_id")
+    lifetime = F.coalesce(F.sum("spend").over(buyer), F.lit(0)).cast(MONEY)
+    rows = (
+        days.filter(F.col("player_id").isNotNull())
+        .withColumn("player_segment", spend_segment(lifetime))
+        .filter(F.col("purchases") > 0)
+    )
+    return rows.groupBy(F.col("activity_date").alias("purchase_date"), "player_segment").agg(
+        F.sum("purchases").cast(T.LongType()).alias("transaction_count"),
+        F.count(F.lit(1)).cast(T.LongType()).alias("unique_buyers"),
+        F.sum("spend").cast(MONEY).alias("total_revenue"),
+        F.try_divide(F.sum(cents("spend")), F.sum("priced") * 100).cast(T.DoubleType()).alias("avg_transaction_value"),
+        F.sum("gems").cast(T.LongType()).alias("total_gems_sold"),
+        F.sum("first_flags").cast(T.LongType()).alias("first_time_buyers"),
+        F.sum("promos").cast(T.LongType()).alias("promo_purchases"),
     )

@@ -134,64 +134,101 @@ def all_events(events: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def _activity_rows(events: dict[str, DataFrame]) -> DataFrame:
+    """Every event as (player, time) plus, for purchases, the purchase
+    measures; other kinds carry nulls there."""
+    p = events[PURCHASES.name].select(
+        "player_id",
+        "event_timestamp",
+        F.lit(1).alias("_purchase"),
+        "usd_price",
+        "gem_amount",
+        F.col("is_first_purchase").cast(T.IntegerType()).alias("_first"),
+        F.col("promotion_id").isNotNull().cast(T.IntegerType()).alias("_promo"),
+    )
+    parts = [p]
+    for k in KINDS:
+        if k is PURCHASES:
+            continue
+        parts.append(
+            events[k.name].select(
+                "player_id",
+                "event_timestamp",
+                F.lit(0).alias("_purchase"),
+                F.lit(None).cast(T.DecimalType(12, 2)).alias("usd_price"),
+                F.lit(None).cast(T.IntegerType()).alias("gem_amount"),
+                F.lit(0).alias("_first"),
+                F.lit(0).alias("_promo"),
+            )
+        )
+    out = parts[0]
+    for q in parts[1:]:
+        out = out.unionByName(q)
+    return out
+
+
 def player_days(events: dict[str, DataFrame]) -> DataFrame:
-    """Player x UTC day activity summary: one row per acting player_id and
-    activity_date, with the first and last event time of that day.
+    """Player x UTC day summary: one row per acting player_id and
+    activity_date with the first and last event time of the day and the
+    day's purchase measures (purchases, spend, priced purchases, gems,
+    first-purchase flags, promoted purchases, first and last purchase time).
 
     Counterparties do not count; a null player_id or a null time is kept as
-    its own group so profiles can still report it. Every per-player and
-    per-day activity figure is an aggregate of this table, which is at most
-    players x days rows however many events a player sends.
+    its own group. DAU, revenue, profiles, cohorts and the spending
+    distribution are all aggregates of this table, which holds at most
+    players x days rows however many events one player sends, so no later
+    step sees a hot player at event grain.
     """
+    purchase = F.col("_purchase") == 1
     return (
-        all_events(events)
+        _activity_rows(events)
         .groupBy("player_id", F.to_date("event_timestamp").alias("activity_date"))
-        .agg(F.min("event_timestamp").alias("first_ts"), F.max("event_timestamp").alias("last_ts"))
+        .agg(
+            F.min("event_timestamp").alias("first_ts"),
+            F.max("event_timestamp").alias("last_ts"),
+            F.sum("_purchase").cast(T.LongType()).alias("purchases"),
+            F.sum("usd_price").alias("spend"),
+            F.count("usd_price").alias("priced"),
+            F.sum(F.col("gem_amount").cast(T.LongType())).alias("gems"),
+            F.sum("_first").cast(T.LongType()).alias("first_flags"),
+            F.sum("_promo").cast(T.LongType()).alias("promos"),
+            F.min(F.when(purchase, F.col("event_timestamp"))).alias("first_purchase_ts"),
+            F.max(F.when(purchase, F.col("event_timestamp"))).alias("last_purchase_ts"),
+        )
     )
 
 
-def player_activity(days: DataFrame) -> DataFrame:
-    """Per player: first_seen_at, last_seen_at and active_days."""
-    return days.groupBy("player_id").agg(
+def player_profiles_from_days(days: DataFrame) -> DataFrame:
+    """One row per acting player (null ids form one row, with spend and
+    purchases 0): activity, lifetime spend, strict-bound segment and account
+    age in days."""
+    g = days.groupBy("player_id").agg(
         F.min("first_ts").alias("first_seen_at"),
         F.max("last_ts").alias("last_seen_at"),
         F.count("activity_date").alias("active_days"),
+        F.sum("spend").alias("_spend"),
+        F.sum("purchases").alias("_purchases"),
+        F.min("first_purchase_ts").alias("_first_purchase"),
+        F.max("last_purchase_ts").alias("_last_purchase"),
     )
-
-
-def player_spend(purchases: DataFrame) -> DataFrame:
-    """Per player: lifetime spend, purchase count and first and last purchase."""
-    return purchases.groupBy("player_id").agg(
-        F.sum("usd_price").alias("total_spend_usd"),
-        F.count(F.lit(1)).alias("total_purchases"),
-        F.min("event_timestamp").alias("first_purchase_at"),
-        F.max("event_timestamp").alias("last_purchase_at"),
-    )
-
-
-def profiles_from(activity: DataFrame, spend: DataFrame) -> DataFrame:
-    """Join activity and spend into profiles; players without purchases get
-    spend 0 and purchases 0, and the strict-bound segment."""
-    spend_col = F.coalesce(F.col("total_spend_usd"), F.lit(0).cast(T.DecimalType(22, 2)))
-    return (
-        activity.join(spend, "player_id", "left")
-        .select(
-            "player_id",
-            "first_seen_at",
-            "last_seen_at",
-            F.col("active_days").cast(T.LongType()).alias("active_days"),
-            spend_col.cast(T.DecimalType(22, 2)).alias("total_spend_usd"),
-            F.coalesce(F.col("total_purchases"), F.lit(0)).cast(T.LongType()).alias("total_purchases"),
-            "first_purchase_at",
-            "last_purchase_at",
-            spend_segment(spend_col).alias("player_segment"),
-            F.datediff(F.to_date("last_seen_at"), F.to_date("first_seen_at")).alias("account_age_days"),
-        )
+    known = F.col("player_id").isNotNull()
+    spend = F.when(known, F.coalesce(F.col("_spend"), F.lit(0))).otherwise(F.lit(0)).cast(T.DecimalType(22, 2))
+    return g.select(
+        "player_id",
+        "first_seen_at",
+        "last_seen_at",
+        F.col("active_days").cast(T.LongType()).alias("active_days"),
+        spend.alias("total_spend_usd"),
+        F.when(known, F.coalesce(F.col("_purchases"), F.lit(0))).otherwise(F.lit(0)).cast(T.LongType()).alias(
+            "total_purchases"
+        ),
+        F.when(known, F.col("_first_purchase")).alias("first_purchase_at"),
+        F.when(known, F.col("_last_purchase")).alias("last_purchase_at"),
+        spend_segment(spend).alias("player_segment"),
+        F.datediff(F.to_date("last_seen_at"), F.to_date("first_seen_at")).alias("account_age_days"),
     )
 
 
 def player_profiles(events: dict[str, DataFrame], days: DataFrame | None = None) -> DataFrame:
-    """One row per acting player (null ids form one row): activity, lifetime
-    spend, segment and account age in days."""
-    days = days if days is not None else player_days(events)
-    return profiles_from(player_activity(days), player_spend(events["purchases"]))
+    """Player profiles of the silver event tables."""
+    return player_profiles_from_days(days if days is not None else player_days(events))

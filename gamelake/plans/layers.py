@@ -65,11 +65,11 @@ class Layers:
 
     @cached_property
     def profiles(self) -> DataFrame:
-        return silver.player_profiles(self.events, self.days)
+        return silver.player_profiles_from_days(self.days)
 
     @cached_property
     def daily_revenue(self) -> DataFrame:
-        return gold.daily_revenue(self.days, self.purchases)
+        return gold.daily_revenue(self.days)
 
     @cached_property
     def retention_cohorts(self) -> DataFrame:
@@ -85,7 +85,7 @@ class Layers:
 
     @cached_property
     def spending_distribution(self) -> DataFrame:
-        return gold.spending_distribution(self.purchases, self.profiles)
+        return gold.spending_distribution(self.days)
 
     def table(self, name: str) -> DataFrame:
         """A lookup or log table under the same root."""
