@@ -24,33 +24,60 @@ def _zero_money():
     return F.lit(0).cast(MONEY)
 
 
+def _dau_agg():
+    return F.count_if(F.col("player_id").isNotNull()).cast(T.LongType()).alias("dau")
+
+
+def _purchase_aggs():
+    return [
+        F.sum("spend").alias("_revenue"),
+        F.sum("purchases").alias("_transactions"),
+        F.count_if(F.col("player_id").isNotNull() & (F.col("purchases") > 0)).alias("_payers"),
+    ]
+
+
+def _dated(days: DataFrame) -> DataFrame:
+    return days.filter(F.col("activity_date").isNotNull())
+
+
+def daily_active_users(days: DataFrame) -> DataFrame:
+    """dau per activity_date: distinct non-null acting players of the day
+    (each summary row is one player's day)."""
+    return _dated(days).groupBy("activity_date").agg(_dau_agg()).filter(F.col("dau") > 0)
+
+
+def daily_purchases(days: DataFrame) -> DataFrame:
+    """Per purchase day: revenue, transactions and distinct paying players."""
+    return (
+        _dated(days)
+        .groupBy("activity_date")
+        .agg(*_purchase_aggs())
+        .filter(F.col("_transactions") > 0)
+        .select(
+            F.col("activity_date").alias("revenue_date"),
+            F.col("_revenue").cast(MONEY).alias("total_revenue"),
+            F.col("_transactions").cast(T.LongType()).alias("total_transactions"),
+            F.col("_payers").cast(T.LongType()).alias("paying_users"),
+        )
+    )
+
+
 def daily_revenue(days: DataFrame) -> DataFrame:
     """Per UTC day with activity: dau, revenue, transactions, payers, ARPDAU
     (4 places) and payer conversion in percent (2 places), half-up.
 
-    One aggregation of the player x day summary: each row is one player's
-    day, so dau and paying users are counts of rows; purchases of a null
-    player count in revenue and transactions only.
+    Active users and purchases come from one aggregation of the player x
+    day summary; purchases of a null player count in revenue and
+    transactions only.
     """
-    known = F.col("player_id").isNotNull()
-    g = (
-        days.filter(F.col("activity_date").isNotNull())
-        .groupBy("activity_date")
-        .agg(
-            F.count_if(known).alias("dau"),
-            F.sum("spend").alias("_revenue"),
-            F.sum("purchases").alias("_transactions"),
-            F.count_if(known & (F.col("purchases") > 0)).alias("_payers"),
-        )
-        .filter(F.col("dau") > 0)
-    )
+    g = _dated(days).groupBy("activity_date").agg(_dau_agg(), *_purchase_aggs()).filter(F.col("dau") > 0)
     revenue = F.coalesce(F.col("_revenue"), _zero_money())
     payers = F.col("_payers").cast(T.LongType())
     arpdau = round_ratio(cents(revenue), F.col("dau") * 100, 4, 24)
     conversion = round_ratio(payers * 100, F.col("dau"), 2, 7)
     return g.select(
         "activity_date",
-        F.col("dau").cast(T.LongType()).alias("dau"),
+        "dau",
         revenue.cast(MONEY).alias("total_revenue"),
         F.coalesce(F.col("_transactions"), F.lit(0)).cast(T.LongType()).alias("total_transactions"),
         payers.alias("paying_users"),
@@ -127,6 +154,7 @@ def upgrade_demand(upgrades: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("upgrade_count"),
         F.sum(F.col("gold_cost").cast(T.LongType())).alias("total_gold_spent"),
         F.avg("gold_cost").alias("avg_gold_cost"),
+        F.avg("new_level").alias("avg_level_reached"),
     )
 
 
@@ -170,7 +198,8 @@ def card_economy(upgrades: DataFrame, trades: DataFrame, cards: DataFrame) -> Da
     card-day repeat its trade and supply values.
     """
     market = _full_on_card_day(trade_demand(trades), chest_supply(cards))
-    j = _full_on_card_day(upgrade_demand(upgrades), market)
+    # The mean level reached is part of upgrade demand but not of the mart.
+    j = _full_on_card_day(upgrade_demand(upgrades).drop("avg_level_reached"), market)
     demand = F.coalesce(F.col("trade_demand"), F.lit(0)).cast(T.LongType())
     supply = F.coalesce(F.col("chest_supply"), F.lit(0)).cast(T.LongType())
     return j.select(

@@ -198,33 +198,63 @@ def player_days(events: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def player_profiles_from_days(days: DataFrame) -> DataFrame:
-    """One row per acting player (null ids form one row, with spend and
-    purchases 0): activity, lifetime spend, strict-bound segment and account
-    age in days."""
-    g = days.groupBy("player_id").agg(
+def _activity_aggs() -> list[Column]:
+    return [
         F.min("first_ts").alias("first_seen_at"),
         F.max("last_ts").alias("last_seen_at"),
-        F.count("activity_date").alias("active_days"),
+        F.count("activity_date").cast(T.LongType()).alias("active_days"),
+    ]
+
+
+def _spend_aggs() -> list[Column]:
+    return [
         F.sum("spend").alias("_spend"),
         F.sum("purchases").alias("_purchases"),
         F.min("first_purchase_ts").alias("_first_purchase"),
         F.max("last_purchase_ts").alias("_last_purchase"),
-    )
+    ]
+
+
+def _spend_columns() -> list[Column]:
     known = F.col("player_id").isNotNull()
     spend = F.when(known, F.coalesce(F.col("_spend"), F.lit(0))).otherwise(F.lit(0)).cast(T.DecimalType(22, 2))
-    return g.select(
-        "player_id",
-        "first_seen_at",
-        "last_seen_at",
-        F.col("active_days").cast(T.LongType()).alias("active_days"),
+    purchases = F.when(known, F.coalesce(F.col("_purchases"), F.lit(0))).otherwise(F.lit(0)).cast(T.LongType())
+    return [
         spend.alias("total_spend_usd"),
-        F.when(known, F.coalesce(F.col("_purchases"), F.lit(0))).otherwise(F.lit(0)).cast(T.LongType()).alias(
-            "total_purchases"
-        ),
+        purchases.alias("total_purchases"),
         F.when(known, F.col("_first_purchase")).alias("first_purchase_at"),
         F.when(known, F.col("_last_purchase")).alias("last_purchase_at"),
-        spend_segment(spend).alias("player_segment"),
+    ]
+
+
+def player_activity(days: DataFrame) -> DataFrame:
+    """Per player: first_seen_at, last_seen_at and active_days (distinct UTC
+    days with an event)."""
+    return days.groupBy("player_id").agg(*_activity_aggs())
+
+
+def player_spend(days: DataFrame) -> DataFrame:
+    """Per player: lifetime spend and purchase count (0 without purchases)
+    and first and last purchase time. A null player_id gets 0 and null."""
+    return days.groupBy("player_id").agg(*_spend_aggs()).select("player_id", *_spend_columns())
+
+
+def player_profiles_from_days(days: DataFrame) -> DataFrame:
+    """One row per acting player (null ids form one row, with spend and
+    purchases 0): activity, lifetime spend, strict-bound segment and account
+    age in days. Activity and spend come from one aggregation."""
+    g = days.groupBy("player_id").agg(*_activity_aggs(), *_spend_aggs())
+    p = g.select("player_id", "first_seen_at", "last_seen_at", "active_days", *_spend_columns())
+    return p.select(
+        "player_id",
+        "first_seen_at",
+        "last_seen_at",
+        "active_days",
+        "total_spend_usd",
+        "total_purchases",
+        "first_purchase_at",
+        "last_purchase_at",
+        spend_segment("total_spend_usd").alias("player_segment"),
         F.datediff(F.to_date("last_seen_at"), F.to_date("first_seen_at")).alias("account_age_days"),
     )
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamelake.functions.events import CHESTS, PURCHASES, TRADES, UPGRADES, EventKind
+from gamelake.operators import gold
 from gamelake.operators.silver import silver_columns
 from gamelake.plans.layers import Layers
 from gamelake.sources.tables import output_root, write_table
@@ -102,3 +103,43 @@ def spending_distribution(spark: SparkSession, root: str, out: str | None = None
     """Per purchase day and current buyer segment: transactions, buyers,
     revenue, mean price, gems, first-time and promoted purchases."""
     return _write_mart(spark, Layers(spark, root).spending_distribution, "spending_distribution", out)
+
+
+# ------------------------------------------------------------------ intermediate marts
+
+
+def player_days(spark: SparkSession, root: str) -> DataFrame:
+    """The player x UTC day activity and purchase summary that DAU, revenue,
+    profiles, cohorts and the spending distribution are built from."""
+    return Layers(spark, root).days
+
+
+def daily_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct acting players per UTC day."""
+    return gold.daily_active_users(Layers(spark, root).days)
+
+
+def daily_purchases(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, transactions and paying players per purchase day."""
+    return gold.daily_purchases(Layers(spark, root).days)
+
+
+def cohort_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Each player's active days with cohort date and days since it."""
+    return gold.cohort_activity(Layers(spark, root).days)
+
+
+def upgrade_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Per card, day and rarity: upgrades, gold spent, mean gold and mean
+    level reached."""
+    return gold.upgrade_demand(Layers(spark, root).upgrades)
+
+
+def trade_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Per requested card and day: trade requests and completions."""
+    return gold.trade_demand(Layers(spark, root).trades)
+
+
+def chest_supply(spark: SparkSession, root: str) -> DataFrame:
+    """Per card and day: cards dropped from chests."""
+    return gold.chest_supply(Layers(spark, root).chest_cards)
