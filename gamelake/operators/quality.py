@@ -101,9 +101,11 @@ def dedup_loss_by_day(raw: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def revenue_reconciliation(
-    purchases: DataFrame, daily: DataFrame, ltv: DataFrame, spending: DataFrame
+    days: DataFrame, daily: DataFrame, ltv: DataFrame, spending: DataFrame
 ) -> DataFrame:
-    """Total revenue of the purchases table against the three marts."""
+    """Total revenue of the purchases table against the three marts. Every
+    purchase sits in exactly one row of the player x day summary, so the
+    purchases total is the summary's total spend."""
 
     def total(df: DataFrame, col: str, name: str) -> DataFrame:
         return df.agg(F.coalesce(F.sum(col), F.lit(0)).cast(MONEY).alias("total_revenue")).select(
@@ -111,7 +113,7 @@ def revenue_reconciliation(
         )
 
     parts = [
-        total(purchases, "usd_price", "silver_gem_purchases"),
+        total(days, "spend", "silver_gem_purchases"),
         total(daily, "total_revenue", "daily_revenue"),
         total(ltv, "total_revenue", "ltv_by_segment"),
         total(spending, "total_revenue", "spending_distribution"),

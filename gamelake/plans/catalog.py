@@ -25,17 +25,17 @@ def build_layers(spark: SparkSession, root: str, out: str) -> dict[str, DataFram
     The four silver event tables are written first, partitioned by event
     date; the chest-drop table, the profiles and the gold marts are then
     computed from the written silver tables, so the raw JSON is parsed and
-    deduplicated once.
+    deduplicated once, and the player x day summary behind profiles and the
+    day-based marts is computed once.
     """
     first = Layers(spark, root)
     events = {}
     for k in KINDS:
         events[k.name] = _write_by_day(first.events[k.name], f"{out}/{k.silver_table}", silver_columns(k))
-    layers = Layers(spark, root, events=events)
+    built = Layers(spark, root, events=events).save_days()
     tables = {k.silver_table: events[k.name] for k in KINDS}
-    tables["silver_chest_cards"] = _write_by_day(layers.chest_cards, f"{out}/silver_chest_cards", CHEST_CARD_COLUMNS)
-    tables["player_profiles"] = write_table(layers.profiles, f"{out}/player_profiles")
-    built = Layers(spark, root, events=events)
+    tables["silver_chest_cards"] = _write_by_day(built.chest_cards, f"{out}/silver_chest_cards", CHEST_CARD_COLUMNS)
+    tables["player_profiles"] = write_table(built.profiles, f"{out}/player_profiles")
     built.__dict__["chest_cards"] = tables["silver_chest_cards"]
     built.__dict__["profiles"] = tables["player_profiles"]
     for name in GOLD_TABLES:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gamelake.functions.events import KINDS
 from gamelake.operators import gold, silver
-from gamelake.sources.tables import read_all_raw, read_table, read_topic_records
+from gamelake.sources.tables import read_all_raw, read_table, read_topic_records, shared_dir
 
 
 class Layers:
@@ -87,6 +87,14 @@ class Layers:
     def spending_distribution(self) -> DataFrame:
         return gold.spending_distribution(self.days)
 
+    def save_days(self) -> Layers:
+        """Compute the player x day summary once and keep it in the shared
+        checkpoint folder, for jobs that read it several times. The summary
+        is at most players x days rows, far smaller than the events."""
+        shared_dir(self.spark)
+        self.__dict__["days"] = self.days.checkpoint(eager=True)
+        return self
+
     def table(self, name: str) -> DataFrame:
         """A lookup or log table under the same root."""
         if name == "topic_records":

@@ -111,9 +111,9 @@ def dedup_loss_by_day(spark: SparkSession, root: str) -> DataFrame:
 
 def revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Total revenue of the purchases table against the three marts."""
-    layers = Layers(spark, root)
+    layers = Layers(spark, root).save_days()
     return quality.revenue_reconciliation(
-        layers.purchases, layers.daily_revenue, layers.ltv_by_segment, layers.spending_distribution
+        layers.days, layers.daily_revenue, layers.ltv_by_segment, layers.spending_distribution
     )
 
 

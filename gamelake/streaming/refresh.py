@@ -151,7 +151,7 @@ def stream_profiles(spark: SparkSession, root: str, state: str | None = None) ->
 
 def refresh_marts(spark: SparkSession, events: dict[str, DataFrame], out: str) -> dict[str, DataFrame]:
     """Rebuild the five marts from maintained silver tables into `out`."""
-    layers = Layers(spark, out, events=events)
+    layers = Layers(spark, out, events=events).save_days()
     profiles = write_table(layers.profiles, f"{out}/player_profiles")
     layers.__dict__["profiles"] = profiles
     return {name: write_table(getattr(layers, name), f"{out}/{name}") for name in GOLD_TABLES}
