@@ -162,7 +162,8 @@ def _lacks(name: str):
     """Predicate on a drop element: the key is absent or JSON null."""
 
     def pred(x: Column) -> Column:
-        return F.coalesce(F.is_variant_null(F.try_variant_get(x, f"$.{name}", "variant")), F.lit(True))
+        value = F.try_variant_get(x, f"$.{name}", "variant")
+        return value.isNull() | F.is_variant_null(value)
 
     return pred
 
