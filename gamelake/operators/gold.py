@@ -115,6 +115,28 @@ def retention_cohorts(days: DataFrame, retention_days: Sequence[int] = RETENTION
     return g.select(*cols)
 
 
+def exact_median(df: DataFrame, group: str, value: str) -> DataFrame:
+    """Exact median of an integer column per group, as a double (the mean of
+    the two middle values for an even count).
+
+    Values are first counted per (group, value), so a group of a billion
+    rows with few distinct values stays small; a running count over the
+    sorted distinct values of each group then locates the middle ranks. The
+    window streams through sorted rows and spills, so a group with many
+    distinct values never has to fit in memory.
+    """
+    hist = df.filter(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
+    running = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy(group)
+    ranked = hist.withColumn("_cum", F.sum("_n").over(running)).withColumn("_total", F.sum("_n").over(whole))
+    low_rank = F.floor((F.col("_total") - 1) / 2)
+    high_rank = F.floor(F.col("_total") / 2)
+    return ranked.groupBy(group).agg(
+        F.min(F.when(F.col("_cum") > low_rank, F.col(value))).alias("_low"),
+        F.min(F.when(F.col("_cum") > high_rank, F.col(value))).alias("_high"),
+    ).select(group, ((F.col("_low") + F.col("_high")) / 2).alias("median"))
+
+
 def ltv_by_segment(profiles: DataFrame) -> DataFrame:
     """Lifetime value per spending segment, non-payers included.
 
@@ -125,12 +147,13 @@ def ltv_by_segment(profiles: DataFrame) -> DataFrame:
     g = p.groupBy("player_segment").agg(
         F.count(F.lit(1)).alias("player_count"),
         F.sum("_cents").alias("_sum_cents"),
-        F.median(F.col("_cents").cast(T.DoubleType())).alias("_median_cents"),
         F.max("total_spend_usd").alias("max_ltv"),
         F.sum("active_days").alias("_sum_days"),
         F.sum("total_purchases").alias("_sum_purchases"),
     )
-    med = F.col("_median_cents")
+    medians = exact_median(p, "player_segment", "_cents").withColumnRenamed("player_segment", "_segment")
+    g = g.join(medians, g.player_segment.eqNullSafe(medians._segment), "left")
+    med = F.col("median")
     med_cents = (F.signum(med) * F.floor(F.abs(med) + F.lit(0.5))).cast(T.LongType())
     per_txn = round_ratio(F.col("_sum_cents"), F.col("_sum_purchases") * 100, 2, 22)
     return g.select(

@@ -47,3 +47,19 @@ def test_approximate_dau_within_bound(spark):
                 assert approx[d] == n, (d, n, approx[d])
             else:
                 assert abs(approx[d] - n) <= 0.05 * n, (d, n, approx[d])
+
+
+def test_exact_median_matches_brute_force(spark):
+    import random
+    import statistics
+
+    rng = random.Random(3)
+    rows = []
+    for g, n, spread in [("a", 1, 5), ("b", 2, 5), ("c", 101, 3), ("d", 1000, 100000), ("e", 7, 1)]:
+        rows += [(g, rng.randrange(spread)) for _ in range(n)]
+    rows += [("a", None), (None, 4), (None, 9)]
+    df = spark.createDataFrame(rows, "g STRING, v LONG")
+    got = {r.g: r.median for r in gold.exact_median(df, "g", "v").collect()}
+    for g in {r[0] for r in rows}:
+        vals = [v for k, v in rows if k == g and v is not None]
+        assert got[g] == statistics.median(vals), g
