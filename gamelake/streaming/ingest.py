@@ -15,7 +15,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from gamelake.functions.events import KINDS, EventKind
 from gamelake.operators import ingest

@@ -157,3 +157,16 @@ def test_ingest_stream_restarts_without_loss_or_repeats(spark, scratch):
     assert keys.count() == keys.distinct().count()
     whole = ingest.landed_rows(ingest.decode_events(log)).count()
     assert n_first < keys.count() == whole
+
+
+def test_landed_tables_feed_silver(spark, scratch):
+    root = data_dir("sf0.01")
+    stream_ingest.ingest_topics_to_raw(spark, root, out=scratch)
+    landed = stream_ingest.landed_tables(spark, scratch)
+    decoded = ingest.landed_rows(ingest.decode_events(Layers(spark, root).table("topic_records")))
+    for k in KINDS:
+        want = decoded.filter(F.col("target_table") == k.raw_table).select("event_id").distinct().count()
+        got = Layers(spark, scratch, raw=landed).events[k.name]
+        assert got.count() == want, k.name
+    dead = stream_ingest.read_landed(spark, f"{scratch}/tables").filter(F.col("target_table") == "dead_letters")
+    assert dead.count() == ingest.dead_letters(ingest.decode_events(Layers(spark, root).table("topic_records"))).count()
