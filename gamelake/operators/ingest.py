@@ -48,12 +48,19 @@ def _valid_schema(topic: Column, schema_id: Column) -> Column:
     return cond
 
 
-def target_table(topic: Column) -> Column:
-    """Raw table of a topic (null for any other topic)."""
-    expr = None
-    for k in KINDS:
-        expr = F.when(topic == k.topic, F.lit(k.raw_table)) if expr is None else expr.when(topic == k.topic, k.raw_table)
-    return expr
+DEFAULT_TOPIC_MAP = {k.topic: k.raw_table for k in KINDS}
+
+
+def target_table(topic: Column, topic_map: Mapping[str, str] | None = None) -> Column:
+    """Raw table of a topic through a literal topic -> table map (null for a
+    topic not in the map)."""
+    pairs = [F.lit(x) for kv in (topic_map or DEFAULT_TOPIC_MAP).items() for x in kv]
+    return F.create_map(*pairs)[topic]
+
+
+def route_topics(records: DataFrame, topic_map: Mapping[str, str] | None = None) -> DataFrame:
+    """Add target_table, the raw table each message's topic lands in."""
+    return records.withColumn("target_table", target_table(F.col("topic"), topic_map))
 
 
 def frame_checks(records: DataFrame) -> DataFrame:
@@ -100,11 +107,11 @@ def landed_rows(decoded: DataFrame) -> DataFrame:
             F.col("topic").alias("topic"),
         )
     )
-    return decoded.filter(F.col("error_kind").isNull()).select(
+    return route_topics(decoded.filter(F.col("error_kind").isNull())).select(
         "topic",
         "partition",
         "offset",
-        target_table(F.col("topic")).alias("target_table"),
+        "target_table",
         "create_time_ms",
         "event_id",
         "player_id",

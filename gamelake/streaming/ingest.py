@@ -51,6 +51,22 @@ def read_log_stream(
     return reader.schema(TOPIC_RECORD_SCHEMA).load(source)
 
 
+def read_topics(
+    spark: SparkSession,
+    source: str,
+    topics: list[str] | None = None,
+    fmt: str = "parquet",
+    options: dict[str, str] | None = None,
+) -> DataFrame:
+    """The chosen topics of the log as a stream (all four event topics by
+    default); the topic filter is pushed to the scan."""
+    opts = dict(options or {})
+    wanted = topics or ingest.EVENT_TOPICS
+    if fmt == "kafka":
+        opts.setdefault("subscribe", ",".join(wanted))
+    return read_log_stream(spark, source, fmt, opts).filter(F.col("topic").isin(*wanted))
+
+
 def landing_rows(records: DataFrame) -> DataFrame:
     """Decode a batch or stream of messages into landing-sink rows: landed
     messages under their raw table, undecodable ones under dead_letters.
@@ -118,7 +134,7 @@ def ingest_topics_to_raw(
     """
     out = out or output_root(spark, "landing")
     opts = {"maxFilesPerTrigger": str(max_files_per_trigger)} if max_files_per_trigger else None
-    stream = read_log_stream(spark, table_path(root, "topic_records"), options=opts)
+    stream = read_topics(spark, table_path(root, "topic_records"), options=opts)
     q = start_landing(stream, f"{out}/tables", f"{out}/checkpoint")
     q.awaitTermination()
     return (

@@ -128,25 +128,34 @@ def stream_silver_refresh(spark: SparkSession, root: str, state: str | None = No
     return out
 
 
-def stream_chest_cards(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
-    """Keep the chest-drop table current as chest openings arrive: the drops
-    of each event's winning copy, written as the table's current version."""
+def refresh_chest_cards(spark: SparkSession, events: dict[str, DataFrame], out: str) -> DataFrame:
+    """Rebuild the chest-drop table from maintained silver chests into `out`:
+    the drops of each event's winning copy only."""
     from gamelake.plans.marts import CHEST_CARD_COLUMNS
 
+    layers = Layers(spark, out, events=events)
+    return write_table(layers.chest_cards, f"{out}/silver_chest_cards").select(*CHEST_CARD_COLUMNS)
+
+
+def refresh_profiles(spark: SparkSession, events: dict[str, DataFrame], out: str) -> DataFrame:
+    """Rebuild player profiles from maintained silver tables into `out`, so
+    late events, replaced copies and segment changes all show."""
+    layers = Layers(spark, out, events=events)
+    return write_table(layers.profiles, f"{out}/player_profiles")
+
+
+def stream_chest_cards(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Keep the chest-drop table current as chest openings arrive."""
     state = state or output_root(spark, "chest-cards-stream")
     events = refresh_silver(spark, raw_sources_under(root), state)
-    layers = Layers(spark, root, events=events)
-    return write_table(layers.chest_cards, f"{state}/tables/{_version()}/silver_chest_cards").select(
-        *CHEST_CARD_COLUMNS
-    )
+    return refresh_chest_cards(spark, events, f"{state}/tables/{_version()}")
 
 
 def stream_profiles(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Keep player profiles current as events arrive."""
     state = state or output_root(spark, "profiles-stream")
     events = refresh_silver(spark, raw_sources_under(root), state)
-    layers = Layers(spark, root, events=events)
-    return write_table(layers.profiles, f"{state}/tables/{_version()}/player_profiles")
+    return refresh_profiles(spark, events, f"{state}/tables/{_version()}")
 
 
 def refresh_marts(spark: SparkSession, events: dict[str, DataFrame], out: str) -> dict[str, DataFrame]:
