@@ -19,10 +19,12 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamelake.functions.events import KINDS, EventKind
+from gamelake.operators.rules import broadcast_if_small
 from gamelake.operators.silver import extract_typed, silver_columns
 from gamelake.plans.catalog import GOLD_TABLES
 from gamelake.plans.layers import Layers
@@ -57,7 +59,8 @@ def winner_updates(raw_stream: DataFrame, kind: EventKind) -> DataFrame:
 
 def _log_writer(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.select("w").withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(path)
+        out = batch.select("w").withColumn("batch_id", F.lit(batch_id))
+        out.write.mode("append").partitionBy("batch_id").parquet(path)
 
     return write
 
@@ -74,11 +77,76 @@ def start_silver_stream(raw_stream: DataFrame, kind: EventKind, state: str, trig
     )
 
 
-def maintained_silver(spark: SparkSession, state: str, kind: EventKind) -> DataFrame:
-    """The maintained silver table: the newest logged winner per event_id."""
+def _partition_values(spark: SparkSession, path: str, key: str) -> list[int]:
+    """Values of an integer partition column, from the file listing only."""
+    try:
+        files = spark.read.parquet(path).inputFiles()
+    except AnalysisException:
+        return []
+    found = set()
+    for f in files:
+        for part in f.split("/"):
+            if part.startswith(f"{key}="):
+                found.add(int(part.split("=", 1)[1]))
+    return sorted(found)
+
+
+def _latest_winners(log: DataFrame) -> DataFrame:
+    return log.groupBy(F.col("w.event_id").alias("_id")).agg(F.max("w").alias("w"))
+
+
+def _silver_as_of(spark: SparkSession, state: str, kind: EventKind, snap: int | None, upto: int | None) -> DataFrame:
+    """Newest winner per event_id over the snapshot `snap` (None: no
+    snapshot) and the micro-batches logged after it, up to `upto` (None: all).
+
+    Only the log after the snapshot is deduplicated; the snapshot, already
+    one row per event, is filtered by an anti-join against the changed ids,
+    which are broadcast when few.
+    """
+    cols = silver_columns(kind)
     log = spark.read.parquet(f"{state}/winners/{kind.silver_table}")
-    latest = log.groupBy(F.col("w.event_id").alias("_id")).agg(F.max("w").alias("w"))
-    return latest.select("w.*").select(*silver_columns(kind))
+    if upto is not None:
+        log = log.filter(F.col("batch_id") <= upto)
+    if snap is None:
+        return _latest_winners(log).select("w.*").select(*cols)
+    snapshot = spark.read.parquet(f"{state}/snapshots/{kind.silver_table}/upto={snap}")
+    recent = _latest_winners(log.filter(F.col("batch_id") > snap))
+    changed = broadcast_if_small(recent.select("_id"))
+    kept = snapshot.join(changed, snapshot.event_id.eqNullSafe(changed._id), "left_anti").select(*cols)
+    return kept.unionByName(recent.select("w.*").select(*cols))
+
+
+def _snapshots(spark: SparkSession, state: str, kind: EventKind) -> list[int]:
+    return _partition_values(spark, f"{state}/snapshots/{kind.silver_table}", "upto")
+
+
+def maintained_silver(spark: SparkSession, state: str, kind: EventKind) -> DataFrame:
+    """The maintained silver table: the newest winner per event_id, read as
+    the newest snapshot plus the winners logged since."""
+    snaps = _snapshots(spark, state, kind)
+    return _silver_as_of(spark, state, kind, snaps[-1] if snaps else None, None)
+
+
+def compact_silver(spark: SparkSession, state: str, kind: EventKind) -> int | None:
+    """Write the maintained table as a new snapshot covering every logged
+    micro-batch; returns the last batch it covers (None without a log).
+
+    Each snapshot goes to a folder of its own and nothing is removed; if the
+    folder for that batch already exists the compaction is left out.
+    """
+    batches = _partition_values(spark, f"{state}/winners/{kind.silver_table}", "batch_id")
+    if not batches:
+        return None
+    upto = batches[-1]
+    snaps = _snapshots(spark, state, kind)
+    if snaps and snaps[-1] >= upto:
+        return snaps[-1]
+    current = _silver_as_of(spark, state, kind, snaps[-1] if snaps else None, upto)
+    try:
+        current.write.parquet(f"{state}/snapshots/{kind.silver_table}/upto={upto}")
+    except AnalysisException:
+        return snaps[-1] if snaps else None
+    return upto
 
 
 def refresh_silver(
@@ -86,12 +154,15 @@ def refresh_silver(
     raw_sources: dict[str, str],
     state: str,
     max_files_per_trigger: int | None = None,
+    compact_after: int | None = 20,
 ) -> dict[str, DataFrame]:
     """Run the four winner streams over everything available and return the
     maintained silver tables keyed by event kind name.
 
     raw_sources maps each event kind name to its raw table (a folder that
-    receives new files, or one file).
+    receives new files, or one file). When at least `compact_after`
+    micro-batches were logged since the newest snapshot, a new snapshot is
+    written first, so reads stay proportional to recent changes.
     """
     queries = []
     for k in KINDS:
@@ -99,6 +170,14 @@ def refresh_silver(
         queries.append(start_silver_stream(stream, k, state))
     for q in queries:
         q.awaitTermination()
+    for k in KINDS:
+        if compact_after is None:
+            continue
+        batches = _partition_values(spark, f"{state}/winners/{k.silver_table}", "batch_id")
+        snaps = _partition_values(spark, f"{state}/snapshots/{k.silver_table}", "upto")
+        since = [b for b in batches if not snaps or b > snaps[-1]]
+        if len(since) >= compact_after:
+            compact_silver(spark, state, k)
     return {k.name: maintained_silver(spark, state, k) for k in KINDS}
 
 

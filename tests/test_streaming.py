@@ -56,3 +56,21 @@ def test_marts_stream_equals_batch(spark, scratch):
     assert _rows(profiles) == _rows(Layers(spark, src).profiles)
     cards = refresh.stream_chest_cards(spark, dest, state=f"{scratch}/state")
     assert _rows(cards) == _rows(Layers(spark, src).chest_cards)
+
+
+def test_compacted_silver_equals_batch(spark, scratch):
+    src = data_dir("odd")
+    dest = f"{scratch}/raw"
+    state = f"{scratch}/state"
+    _write_parts(spark, src, dest, 4, [3, 1], seed=4)
+    refresh.refresh_silver(spark, refresh.raw_sources_under(dest), state, max_files_per_trigger=1, compact_after=1)
+    _write_parts(spark, src, dest, 4, [0, 2, 1], seed=5)
+    events = refresh.refresh_silver(
+        spark, refresh.raw_sources_under(dest), state, max_files_per_trigger=1, compact_after=None
+    )
+    whole = Layers(spark, src).events
+    for k in KINDS:
+        assert refresh._snapshots(spark, state, k), k.name
+        assert _rows(events[k.name]) == _rows(whole[k.name]), k.name
+        refresh.compact_silver(spark, state, k)
+        assert _rows(refresh.maintained_silver(spark, state, k)) == _rows(whole[k.name]), k.name
