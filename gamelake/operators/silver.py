@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gamelake.functions.columns import ms_to_ntz, spend_segment
+from gamelake.functions.columns import EPOCH_NTZ, spend_segment
 from gamelake.functions.events import (
     CHESTS,
     KINDS,
@@ -51,6 +51,10 @@ def parse_raw(raw: DataFrame, kind: EventKind) -> DataFrame:
     )
 
 
+def _ms_to_ntz_sql(expr: str) -> str:
+    return f"timestampadd(MILLISECOND, {expr}, {EPOCH_NTZ})"
+
+
 def extract_typed(raw: DataFrame, kind: EventKind) -> DataFrame:
     """Typed rows of a raw table, one per landed copy.
 
@@ -58,20 +62,17 @@ def extract_typed(raw: DataFrame, kind: EventKind) -> DataFrame:
     and CreateTime are lifted from the metadata. Prices are rounded half-up to
     cents as DECIMAL(12,2).
     """
-    parsed = parse_raw(raw, kind)
-    cols: list[Column] = []
+    exprs = []
     for f in kind.fields:
-        c = F.col(f"c.{f.name}")
-        if f.name == "event_timestamp":
-            c = ms_to_ntz(c)
+        src = f"c.`{f.name}`"
         name = "cards_received_raw" if (kind is CHESTS and f.name == "cards_received") else f.name
-        cols.append(c.alias(name))
-    cols += [
-        F.col("m.offset").cast(T.LongType()).alias("kafka_offset"),
-        F.col("m.partition").cast(T.IntegerType()).alias("kafka_partition"),
-        ms_to_ntz(F.col("m.CreateTime")).alias("kafka_ingested_at"),
+        exprs.append(f"{_ms_to_ntz_sql(src) if f.name == 'event_timestamp' else src} AS `{name}`")
+    exprs += [
+        "CAST(m.offset AS BIGINT) AS kafka_offset",
+        "CAST(m.partition AS INT) AS kafka_partition",
+        f"{_ms_to_ntz_sql('m.CreateTime')} AS kafka_ingested_at",
     ]
-    return parsed.select(*cols)
+    return parse_raw(raw, kind).selectExpr(*exprs)
 
 
 def dedup_latest(df: DataFrame, key: str = "event_id", order: list[Column] | None = None) -> DataFrame:
@@ -107,11 +108,6 @@ def player_trades(raw: DataFrame) -> DataFrame:
     return silver_events(raw, TRADES)
 
 
-def all_silver(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Silver tables for the raw tables given, keyed by event kind name."""
-    return {k.name: silver_events(raw[k.name], k) for k in KINDS if k.name in raw}
-
-
 def chest_cards(chests: DataFrame) -> DataFrame:
     """One row per card drop of each chest; empty or missing arrays give no
     row and repeated cards stay separate rows."""

@@ -7,13 +7,33 @@ in only the part of the graph it needs and Catalyst prunes the rest.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gamelake.functions.events import KINDS
 from gamelake.operators import gold, silver
-from gamelake.sources.tables import read_all_raw, read_table, read_topic_records, shared_dir
+from gamelake.sources.tables import read_raw, read_table, read_topic_records, shared_dir
+
+
+class _LazyTables(Mapping):
+    """A mapping whose values are built on first access and then kept."""
+
+    def __init__(self, builders: dict[str, Callable[[], DataFrame]]):
+        self._builders = builders
+        self._built: dict[str, DataFrame] = {}
+
+    def __getitem__(self, key: str) -> DataFrame:
+        if key not in self._built:
+            self._built[key] = self._builders[key]()
+        return self._built[key]
+
+    def __iter__(self):
+        return iter(self._builders)
+
+    def __len__(self) -> int:
+        return len(self._builders)
 
 
 class Layers:
@@ -32,12 +52,17 @@ class Layers:
         self._events = events
 
     @cached_property
-    def raw(self) -> dict[str, DataFrame]:
-        return self._raw if self._raw is not None else read_all_raw(self.spark, self.root)
+    def raw(self) -> Mapping[str, DataFrame]:
+        if self._raw is not None:
+            return self._raw
+        return _LazyTables({k.name: (lambda k=k: read_raw(self.spark, self.root, k)) for k in KINDS})
 
     @cached_property
-    def events(self) -> dict[str, DataFrame]:
-        return self._events if self._events is not None else silver.all_silver(self.raw)
+    def events(self) -> Mapping[str, DataFrame]:
+        """Silver tables by event kind name, each built on first use."""
+        if self._events is not None:
+            return self._events
+        return _LazyTables({k.name: (lambda k=k: silver.silver_events(self.raw[k.name], k)) for k in KINDS})
 
     @property
     def purchases(self) -> DataFrame:

@@ -55,11 +55,6 @@ def read_raw(spark: SparkSession, root: str, kind: EventKind) -> DataFrame:
     return spark.read.schema(RAW_SCHEMA).parquet(table_path(root, kind.raw_table))
 
 
-def read_all_raw(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The four raw landing tables, keyed by event kind name."""
-    return {k.name: read_raw(spark, root, k) for k in KINDS}
-
-
 def read_topic_records(spark: SparkSession, root: str) -> DataFrame:
     """The message log in Spark's Kafka source layout."""
     return spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(table_path(root, "topic_records"))
