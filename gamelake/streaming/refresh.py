@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from gamelake.functions.events import KINDS, EventKind
 from gamelake.operators.rules import broadcast_if_small
-from gamelake.operators.silver import extract_typed, silver_columns
+from gamelake.operators.silver import extract_typed, player_days, silver_columns
 from gamelake.plans.catalog import GOLD_TABLES
 from gamelake.plans.layers import Layers
 from gamelake.sources.tables import RAW_SCHEMA, output_root, table_path, write_table
@@ -216,10 +216,15 @@ def refresh_chest_cards(spark: SparkSession, events: dict[str, DataFrame], out:
     return write_table(layers.chest_cards, f"{out}/silver_chest_cards").select(*CHEST_CARD_COLUMNS)
 
 
-def refresh_profiles(spark: SparkSession, events: dict[str, DataFrame], out: str) -> DataFrame:
-    """Rebuild player profiles from maintained silver tables into `out`, so
-    late events, replaced copies and segment changes all show."""
+def refresh_profiles(
+    spark: SparkSession, events: dict[str, DataFrame], out: str, summary: DataFrame | None = None
+) -> DataFrame:
+    """Rebuild player profiles into `out` from the maintained player x day
+    summary (or the maintained silver tables), so late events, replaced
+    copies and segment changes all show."""
     layers = Layers(spark, out, events=events)
+    if summary is not None:
+        layers.__dict__["days"] = summary
     return write_table(layers.profiles, f"{out}/player_profiles")
 
 
@@ -234,12 +239,97 @@ def stream_profiles(spark: SparkSession, root: str, state: str | None = None) ->
     """Keep player profiles current as events arrive."""
     state = state or output_root(spark, "profiles-stream")
     events = refresh_silver(spark, raw_sources_under(root), state)
-    return refresh_profiles(spark, events, f"{state}/tables/{_version()}")
+    summary = refresh_summary(spark, state, events)
+    return refresh_profiles(spark, events, f"{state}/tables/{_version()}", summary)
 
 
-def refresh_marts(spark: SparkSession, events: dict[str, DataFrame], out: str) -> dict[str, DataFrame]:
-    """Rebuild the five marts from maintained silver tables into `out`."""
-    layers = Layers(spark, out, events=events).save_days()
+def _as_of(spark: SparkSession, state: str, kind: EventKind, upto: int | None) -> DataFrame:
+    """The maintained silver table as it stood after micro-batch `upto`."""
+    snaps = [n for n in _snapshots(spark, state, kind) if upto is None or n <= upto]
+    return _silver_as_of(spark, state, kind, snaps[-1] if snaps else None, upto)
+
+
+def _last_batch(spark: SparkSession, state: str, kind: EventKind) -> int | None:
+    batches = _partition_values(spark, f"{state}/winners/{kind.silver_table}", "batch_id")
+    return batches[-1] if batches else None
+
+
+def _day_keys(events: DataFrame) -> DataFrame:
+    return events.select("player_id", F.to_date("event_timestamp").alias("activity_date"))
+
+
+def _on_keys(left: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """Join on (player_id, activity_date), null matching null."""
+    k = keys.select(F.col("player_id").alias("_p"), F.col("activity_date").alias("_d"))
+    cond = F.col("player_id").eqNullSafe(F.col("_p")) & F.col("activity_date").eqNullSafe(F.col("_d"))
+    return left.join(k, cond, how)
+
+
+def refresh_summary(spark: SparkSession, state: str, events: dict[str, DataFrame]) -> DataFrame:
+    """Bring the player x day summary up to date with the maintained silver
+    tables and return it.
+
+    Only summary rows whose (player, day) an event moved into or out of
+    since the last version are recomputed: the events whose winner changed
+    in micro-batches after the version's marks are looked up as they stood
+    then and as they stand now, their (player, day) keys are recomputed from
+    the current silver rows of those keys, and every other row is carried
+    over. Each version is written to a folder of its own; its marks (the
+    last micro-batch of each table it covers) are written after it and make
+    it current.
+    """
+    versions = _partition_values(spark, f"{state}/summary_marks", "v")
+    now = {k.name: _last_batch(spark, state, k) for k in KINDS}
+    if versions:
+        current = versions[-1]
+        marks = {r.table: r.upto for r in spark.read.parquet(f"{state}/summary_marks/v={current}").collect()}
+        if all(marks.get(k.name) == now[k.name] for k in KINDS):
+            return spark.read.parquet(f"{state}/summary/v={current}")
+        previous = spark.read.parquet(f"{state}/summary/v={current}")
+        touched = []
+        for k in KINDS:
+            before = marks.get(k.name)
+            if now[k.name] is None or before == now[k.name]:
+                continue
+            log = spark.read.parquet(f"{state}/winners/{k.silver_table}")
+            if before is not None:
+                log = log.filter(F.col("batch_id") > before)
+            changed = broadcast_if_small(log.select(F.col("w.event_id").alias("_id")).distinct())
+            sides = [events[k.name]] + ([_as_of(spark, state, k, before)] if before is not None else [])
+            for side in sides:
+                hit = side.join(changed, side.event_id.eqNullSafe(changed._id), "left_semi")
+                touched.append(_day_keys(hit))
+        keys = touched[0]
+        for t in touched[1:]:
+            keys = keys.unionByName(t)
+        keys = broadcast_if_small(keys.distinct())
+        rows = {}
+        for k in KINDS:
+            dated = events[k.name].withColumn("activity_date", F.to_date("event_timestamp"))
+            rows[k.name] = _on_keys(dated, keys, "left_semi").drop("activity_date")
+        fresh = player_days(rows)
+        summary = _on_keys(previous, keys, "left_anti").unionByName(fresh)
+    else:
+        summary = player_days(events)
+    existing = _partition_values(spark, f"{state}/summary", "v")
+    version = max(versions + existing + [0]) + 1
+    summary.write.parquet(f"{state}/summary/v={version}")
+    marks_rows = [(k.name, now[k.name]) for k in KINDS]
+    spark.createDataFrame(marks_rows, "table STRING, upto BIGINT").write.parquet(f"{state}/summary_marks/v={version}")
+    return spark.read.parquet(f"{state}/summary/v={version}")
+
+
+def refresh_marts(
+    spark: SparkSession, events: dict[str, DataFrame], out: str, summary: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """Rebuild the five marts into `out` from maintained silver tables and,
+    when given, the maintained player x day summary (profiles, daily
+    revenue, retention, LTV and spending come from the summary alone)."""
+    layers = Layers(spark, out, events=events)
+    if summary is not None:
+        layers.__dict__["days"] = summary
+    else:
+        layers.save_days()
     profiles = write_table(layers.profiles, f"{out}/player_profiles")
     layers.__dict__["profiles"] = profiles
     return {name: write_table(getattr(layers, name), f"{out}/{name}") for name in GOLD_TABLES}
@@ -247,10 +337,13 @@ def refresh_marts(spark: SparkSession, events: dict[str, DataFrame], out: str) -
 
 def stream_marts(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Keep the five marts current as events arrive; returns the maintained
-    daily revenue mart."""
+    daily revenue mart. The player x day summary is maintained between
+    refreshes, so a refresh recomputes only the player-days late or
+    corrected events touched."""
     state = state or output_root(spark, "marts-stream")
     events = refresh_silver(spark, raw_sources_under(root), state)
-    marts = refresh_marts(spark, events, f"{state}/tables/{_version()}")
+    summary = refresh_summary(spark, state, events)
+    marts = refresh_marts(spark, events, f"{state}/tables/{_version()}", summary)
     return marts["daily_revenue"]
 
 

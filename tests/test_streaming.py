@@ -74,3 +74,22 @@ def test_compacted_silver_equals_batch(spark, scratch):
         assert _rows(events[k.name]) == _rows(whole[k.name]), k.name
         refresh.compact_silver(spark, state, k)
         assert _rows(refresh.maintained_silver(spark, state, k)) == _rows(whole[k.name]), k.name
+
+
+def test_summary_is_maintained_across_refreshes(spark, scratch):
+    src = data_dir("odd")
+    dest = f"{scratch}/raw"
+    state = f"{scratch}/state"
+    _write_parts(spark, src, dest, 5, [4, 2], seed=6)
+    events = refresh.refresh_silver(spark, refresh.raw_sources_under(dest), state, max_files_per_trigger=1)
+    first = refresh.refresh_summary(spark, state, events)
+    assert _rows(first) == _rows(Layers(spark, dest).days)
+    # Late parts, with corrected copies that move events between days, and a replay.
+    _write_parts(spark, src, dest, 5, [0, 3, 1, 2], seed=7)
+    events = refresh.refresh_silver(spark, refresh.raw_sources_under(dest), state, max_files_per_trigger=2)
+    second = refresh.refresh_summary(spark, state, events)
+    assert _rows(second) == _rows(Layers(spark, src).days)
+    again = refresh.refresh_summary(spark, state, events)
+    assert _rows(again) == _rows(second)
+    daily = refresh.stream_marts(spark, dest, state=state)
+    assert _rows(daily) == _rows(Layers(spark, src).daily_revenue)
