@@ -46,7 +46,7 @@ def purchase(eid, player, when, price, gems, first, promo=None, create=None, off
     return _row("game.events.gem_purchases", c, create or when, offset)
 
 
-def upgrade(eid, player, when, card, rarity, gold, offset=0):
+def upgrade(eid, player, when, card, rarity, gold, offset=0, create=None):
     c = _header(eid, player, when) | {
         "card_id": card,
         "card_rarity": rarity,
@@ -56,10 +56,10 @@ def upgrade(eid, player, when, card, rarity, gold, offset=0):
         "cards_consumed": 9,
         "upgrade_source": "MANUAL",
     }
-    return _row("game.events.card_upgrades", c, when, offset)
+    return _row("game.events.card_upgrades", c, create or when, offset)
 
 
-def chest(eid, player, when, drops, offset=0):
+def chest(eid, player, when, drops, offset=0, create=None):
     c = _header(eid, player, when) | {
         "chest_type": "SILVER",
         "chest_source": "BATTLE_REWARD",
@@ -69,7 +69,7 @@ def chest(eid, player, when, drops, offset=0):
         "contained_legendary": False,
         "queue_position": None,
     }
-    return _row("game.events.chest_openings", c, when, offset)
+    return _row("game.events.chest_openings", c, create or when, offset)
 
 
 def trade(eid, player, when, requested, status, counterparty=None, offset=0):
@@ -89,6 +89,21 @@ def trade(eid, player, when, requested, status, counterparty=None, offset=0):
     return _row("game.events.player_trades", c, when, offset)
 
 
+def corrections(spark: SparkSession) -> dict[str, DataFrame]:
+    """Later copies that move events to other days or players."""
+    late = ms(20)
+    return {
+        "purchases": spark.createDataFrame(
+            [purchase("g2", "p1", ms(5), 1.9900000095367432, 200, False, create=late, offset=10)], RAW_SCHEMA
+        ),
+        "upgrades": spark.createDataFrame(
+            [upgrade("u1", "p2", ms(1), "A", "COMMON", 100, offset=10, create=late)], RAW_SCHEMA
+        ),
+        "chests": spark.createDataFrame([chest("c3", "p2", ms(11), [("B", "LEGENDARY", 2)], 10, create=late)], RAW_SCHEMA),
+        "trades": spark.createDataFrame([], RAW_SCHEMA),
+    }
+
+
 def golden_raw(spark: SparkSession) -> dict[str, DataFrame]:
     purchases = [
         purchase("g1", "p1", ms(1, 23, 59), 99.98999786376953, 14000, True, create=1000, offset=0),

@@ -93,3 +93,27 @@ def test_summary_is_maintained_across_refreshes(spark, scratch):
     assert _rows(again) == _rows(second)
     daily = refresh.stream_marts(spark, dest, state=state)
     assert _rows(daily) == _rows(Layers(spark, src).daily_revenue)
+
+
+def test_corrections_move_events_between_days(spark, scratch):
+    from tests.golden import corrections, golden_raw
+
+    dest = f"{scratch}/raw"
+    state = f"{scratch}/state"
+    base, late = golden_raw(spark), corrections(spark)
+    for k in KINDS:
+        base[k.name].write.mode("append").parquet(f"{dest}/{k.raw_table}")
+    events = refresh.refresh_silver(spark, refresh.raw_sources_under(dest), state)
+    refresh.refresh_summary(spark, state, events)
+    for k in KINDS:
+        late[k.name].write.mode("append").parquet(f"{dest}/{k.raw_table}")
+    events = refresh.refresh_silver(spark, refresh.raw_sources_under(dest), state)
+    summary = refresh.refresh_summary(spark, state, events)
+    whole = Layers(spark, dest)
+    for k in KINDS:
+        assert _rows(events[k.name]) == _rows(whole.events[k.name]), k.name
+    assert _rows(summary) == _rows(whole.days)
+    daily = {r.activity_date.day: r for r in refresh.stream_marts(spark, dest, state=state).collect()}
+    # g2 left day 2 for day 5, u1 left day 8 for day 1, c3 moved from p1 to p2.
+    assert daily[2].dau == 1 and daily[5].dau == 1 and 8 not in daily
+    assert _rows(spark.createDataFrame(list(daily.values()))) == _rows(whole.daily_revenue)
