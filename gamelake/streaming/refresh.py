@@ -20,7 +20,7 @@ from __future__ import annotations
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamelake.functions.events import KINDS, EventKind
@@ -49,17 +49,20 @@ def winner_updates(raw_stream: DataFrame, kind: EventKind) -> DataFrame:
 
     The copy is a struct that leads with the order keys, so max() picks the
     newest landed copy; a null key sorts below any value, so nulls lose.
+    Beside it the state keeps the (player, day) keys of every copy seen (a
+    handful per event), which include the key the previous winner sat on.
     """
     typed = extract_typed(raw_stream, kind)
     cols = silver_columns(kind)
     rest = [c for c in cols if c not in ORDER_KEYS]
     copy = F.struct(*[F.col(c) for c in ORDER_KEYS + rest])
-    return typed.groupBy("event_id").agg(F.max(copy).alias("w"))
+    key = F.struct("player_id", F.to_date("event_timestamp").alias("activity_date"))
+    return typed.groupBy("event_id").agg(F.max(copy).alias("w"), F.collect_set(key).alias("keys"))
 
 
 def _log_writer(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = batch.select("w").withColumn("batch_id", F.lit(batch_id))
+        out = batch.select("w", "keys").withColumn("batch_id", F.lit(batch_id))
         out.write.mode("append").partitionBy("batch_id").parquet(path)
 
     return write
@@ -95,25 +98,48 @@ def _latest_winners(log: DataFrame) -> DataFrame:
     return log.groupBy(F.col("w.event_id").alias("_id")).agg(F.max("w").alias("w"))
 
 
-def _silver_as_of(spark: SparkSession, state: str, kind: EventKind, snap: int | None, upto: int | None) -> DataFrame:
+def _on_days(df: DataFrame, day: Column, days: list | None) -> DataFrame:
+    if days is None:
+        return df
+    known = [d for d in days if d is not None]
+    cond = day.isin(*known) if known else F.lit(False)
+    if len(known) < len(days):
+        cond = cond | day.isNull()
+    return df.filter(cond)
+
+
+def _silver_as_of(
+    spark: SparkSession,
+    state: str,
+    kind: EventKind,
+    snap: int | None,
+    upto: int | None,
+    days: list | None = None,
+) -> DataFrame:
     """Newest winner per event_id over the snapshot `snap` (None: no
-    snapshot) and the micro-batches logged after it, up to `upto` (None: all).
+    snapshot) and the micro-batches logged after it, up to `upto` (None: all),
+    optionally only for events on the given UTC days.
 
     Only the log after the snapshot is deduplicated; the snapshot, already
-    one row per event, is filtered by an anti-join against the changed ids,
-    which are broadcast when few.
+    one row per event and partitioned by event day, is pruned to the days
+    asked for and filtered by an anti-join against the changed ids, which
+    are broadcast when few.
     """
     cols = silver_columns(kind)
     log = spark.read.parquet(f"{state}/winners/{kind.silver_table}")
     if upto is not None:
         log = log.filter(F.col("batch_id") <= upto)
     if snap is None:
-        return _latest_winners(log).select("w.*").select(*cols)
-    snapshot = spark.read.parquet(f"{state}/snapshots/{kind.silver_table}/upto={snap}")
+        latest = _latest_winners(log).select("w.*").select(*cols)
+        return _on_days(latest, F.to_date("event_timestamp"), days)
+    snapshot = _on_days(
+        spark.read.parquet(f"{state}/snapshots/{kind.silver_table}/upto={snap}"), F.col("event_date"), days
+    )
     recent = _latest_winners(log.filter(F.col("batch_id") > snap))
     changed = broadcast_if_small(recent.select("_id"))
     kept = snapshot.join(changed, snapshot.event_id.eqNullSafe(changed._id), "left_anti").select(*cols)
-    return kept.unionByName(recent.select("w.*").select(*cols))
+    newer = _on_days(recent.select("w.*").select(*cols), F.to_date("event_timestamp"), days)
+    return kept.unionByName(newer)
 
 
 def _snapshots(spark: SparkSession, state: str, kind: EventKind) -> list[int]:
@@ -142,8 +168,9 @@ def compact_silver(spark: SparkSession, state: str, kind: EventKind) -> int | No
     if snaps and snaps[-1] >= upto:
         return snaps[-1]
     current = _silver_as_of(spark, state, kind, snaps[-1] if snaps else None, upto)
+    path = f"{state}/snapshots/{kind.silver_table}/upto={upto}"
     try:
-        current.write.parquet(f"{state}/snapshots/{kind.silver_table}/upto={upto}")
+        write_table(current.withColumn("event_date", F.to_date("event_timestamp")), path, partition_by="event_date")
     except AnalysisException:
         return snaps[-1] if snaps else None
     return upto
@@ -243,10 +270,11 @@ def stream_profiles(spark: SparkSession, root: str, state: str | None = None) ->
     return refresh_profiles(spark, events, f"{state}/tables/{_version()}", summary)
 
 
-def _as_of(spark: SparkSession, state: str, kind: EventKind, upto: int | None) -> DataFrame:
-    """The maintained silver table as it stood after micro-batch `upto`."""
+def _as_of(spark: SparkSession, state: str, kind: EventKind, upto: int | None, days: list | None = None) -> DataFrame:
+    """The maintained silver table as it stood after micro-batch `upto`,
+    optionally only on the given UTC days."""
     snaps = [n for n in _snapshots(spark, state, kind) if upto is None or n <= upto]
-    return _silver_as_of(spark, state, kind, snaps[-1] if snaps else None, upto)
+    return _silver_as_of(spark, state, kind, snaps[-1] if snaps else None, upto, days)
 
 
 def _last_batch(spark: SparkSession, state: str, kind: EventKind) -> int | None:
@@ -270,13 +298,14 @@ def refresh_summary(spark: SparkSession, state: str, events: dict[str, DataFrame
     tables and return it.
 
     Only summary rows whose (player, day) an event moved into or out of
-    since the last version are recomputed: the events whose winner changed
-    in micro-batches after the version's marks are looked up as they stood
-    then and as they stand now, their (player, day) keys are recomputed from
-    the current silver rows of those keys, and every other row is carried
-    over. Each version is written to a folder of its own; its marks (the
-    last micro-batch of each table it covers) are written after it and make
-    it current.
+    since the last version are recomputed. The winner log entries after the
+    version's marks carry the (player, day) keys of every copy of their
+    event, which cover the old and the new winner; those keys are recomputed
+    from the current silver rows of their days only (the day list is at
+    most the event-time span), and every other row is carried over. Each
+    version is written to a folder of its own; its marks (the last
+    micro-batch of each table it covers) are written after it and make it
+    current.
     """
     versions = _partition_values(spark, f"{state}/summary_marks", "v")
     now = {k.name: _last_batch(spark, state, k) for k in KINDS}
@@ -291,21 +320,21 @@ def refresh_summary(spark: SparkSession, state: str, events: dict[str, DataFrame
             before = marks.get(k.name)
             if now[k.name] is None or before == now[k.name]:
                 continue
-            log = spark.read.parquet(f"{state}/winners/{k.silver_table}")
+            log = spark.read.parquet(f"{state}/winners/{k.silver_table}").filter(F.col("batch_id") <= now[k.name])
             if before is not None:
                 log = log.filter(F.col("batch_id") > before)
-            changed = broadcast_if_small(log.select(F.col("w.event_id").alias("_id")).distinct())
-            sides = [events[k.name]] + ([_as_of(spark, state, k, before)] if before is not None else [])
-            for side in sides:
-                hit = side.join(changed, side.event_id.eqNullSafe(changed._id), "left_semi")
-                touched.append(_day_keys(hit))
+            touched.append(log.select(F.inline("keys")))
         keys = touched[0]
         for t in touched[1:]:
             keys = keys.unionByName(t)
-        keys = broadcast_if_small(keys.distinct())
+        keys = keys.distinct()
+        days = [r.activity_date for r in keys.select("activity_date").distinct().collect()]
+        keys = broadcast_if_small(keys)
         rows = {}
         for k in KINDS:
-            dated = events[k.name].withColumn("activity_date", F.to_date("event_timestamp"))
+            dated = _as_of(spark, state, k, now[k.name], days).withColumn(
+                "activity_date", F.to_date("event_timestamp")
+            )
             rows[k.name] = _on_keys(dated, keys, "left_semi").drop("activity_date")
         fresh = player_days(rows)
         summary = _on_keys(previous, keys, "left_anti").unionByName(fresh)

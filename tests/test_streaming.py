@@ -103,8 +103,9 @@ def test_corrections_move_events_between_days(spark, scratch):
     base, late = golden_raw(spark), corrections(spark)
     for k in KINDS:
         base[k.name].write.mode("append").parquet(f"{dest}/{k.raw_table}")
-    events = refresh.refresh_silver(spark, refresh.raw_sources_under(dest), state)
+    events = refresh.refresh_silver(spark, refresh.raw_sources_under(dest), state, compact_after=1)
     refresh.refresh_summary(spark, state, events)
+    assert all(refresh._snapshots(spark, state, k) for k in KINDS)
     for k in KINDS:
         late[k.name].write.mode("append").parquet(f"{dest}/{k.raw_table}")
     events = refresh.refresh_silver(spark, refresh.raw_sources_under(dest), state)
