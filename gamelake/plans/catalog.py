@@ -36,8 +36,7 @@ def build_layers(spark: SparkSession, root: str, out: str) -> dict[str, DataFram
     tables = {k.silver_table: events[k.name] for k in KINDS}
     tables["silver_chest_cards"] = _write_by_day(built.chest_cards, f"{out}/silver_chest_cards", CHEST_CARD_COLUMNS)
     tables["player_profiles"] = write_table(built.profiles, f"{out}/player_profiles")
-    built.__dict__["chest_cards"] = tables["silver_chest_cards"]
-    built.__dict__["profiles"] = tables["player_profiles"]
+    built.using(chest_cards=tables["silver_chest_cards"], profiles=tables["player_profiles"])
     for name in GOLD_TABLES:
         tables[name] = write_table(getattr(built, name), f"{out}/{name}")
     return tables

@@ -112,13 +112,22 @@ class Layers:
     def spending_distribution(self) -> DataFrame:
         return gold.spending_distribution(self.days)
 
+    def using(self, **tables: DataFrame) -> Layers:
+        """Use the given frames (for example tables already written) in place
+        of the ones this object would build: days, chest_cards, profiles or
+        any mart name. Later frames are built on top of them."""
+        for name, df in tables.items():
+            if not isinstance(getattr(type(self), name, None), cached_property):
+                raise AttributeError(name)
+            self.__dict__[name] = df
+        return self
+
     def save_days(self) -> Layers:
         """Compute the player x day summary once and keep it in the shared
         checkpoint folder, for jobs that read it several times. The summary
         is at most players x days rows, far smaller than the events."""
         shared_dir(self.spark)
-        self.__dict__["days"] = self.days.checkpoint(eager=True)
-        return self
+        return self.using(days=self.days.checkpoint(eager=True))
 
     def table(self, name: str) -> DataFrame:
         """A lookup or log table under the same root."""

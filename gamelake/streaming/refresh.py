@@ -251,7 +251,7 @@ def refresh_profiles(
     copies and segment changes all show."""
     layers = Layers(spark, out, events=events)
     if summary is not None:
-        layers.__dict__["days"] = summary
+        layers.using(days=summary)
     return write_table(layers.profiles, f"{out}/player_profiles")
 
 
@@ -356,11 +356,10 @@ def refresh_marts(
     revenue, retention, LTV and spending come from the summary alone)."""
     layers = Layers(spark, out, events=events)
     if summary is not None:
-        layers.__dict__["days"] = summary
+        layers.using(days=summary)
     else:
         layers.save_days()
-    profiles = write_table(layers.profiles, f"{out}/player_profiles")
-    layers.__dict__["profiles"] = profiles
+    layers.using(profiles=write_table(layers.profiles, f"{out}/player_profiles"))
     return {name: write_table(getattr(layers, name), f"{out}/{name}") for name in GOLD_TABLES}
 
 
