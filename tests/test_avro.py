@@ -170,3 +170,21 @@ def test_landed_tables_feed_silver(spark, scratch):
         assert got.count() == want, k.name
     dead = stream_ingest.read_landed(spark, f"{scratch}/tables").filter(F.col("target_table") == "dead_letters")
     assert dead.count() == ingest.dead_letters(ingest.decode_events(Layers(spark, root).table("topic_records"))).count()
+
+
+def test_dead_letter_summary_matches_records(spark, scratch):
+    import datetime as dt
+    from collections import defaultdict
+
+    root = data_dir("odd")
+    records = ingest_jobs.dead_letter_records(spark, root, out=scratch).collect()
+    want = defaultdict(list)
+    for r in records:
+        want[(r.topic, r.error_kind)].append(r.create_time_ms)
+    got = {(r.topic, r.error_kind): r for r in ingest_jobs.dead_letter_summary(spark, root).collect()}
+    assert set(got) == set(want)
+    for key, times in want.items():
+        row = got[key]
+        assert row.message_count == len(times)
+        first = row.first_record_time.replace(tzinfo=dt.timezone.utc) if row.first_record_time.tzinfo is None else row.first_record_time
+        assert int(first.timestamp() * 1000) == min(times)
