@@ -18,14 +18,16 @@ events restate old days, cohorts and segments.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamelake.functions.events import KINDS, EventKind
+from gamelake.functions.events import CHESTS, DROPS_TYPE, KINDS, TRADES, UPGRADES, EventKind
+from gamelake.operators.gold import card_economy
 from gamelake.operators.rules import broadcast_if_small
-from gamelake.operators.silver import extract_typed, player_days, silver_columns
+from gamelake.operators.silver import chest_cards, extract_typed, player_days, silver_columns
 from gamelake.plans.catalog import GOLD_TABLES
 from gamelake.plans.layers import Layers
 from gamelake.sources.tables import RAW_SCHEMA, output_root, table_path, write_table
@@ -57,12 +59,30 @@ def winner_updates(raw_stream: DataFrame, kind: EventKind) -> DataFrame:
     rest = [c for c in cols if c not in ORDER_KEYS]
     copy = F.struct(*[F.col(c) for c in ORDER_KEYS + rest])
     key = F.struct("player_id", F.to_date("event_timestamp").alias("activity_date"))
-    return typed.groupBy("event_id").agg(F.max(copy).alias("w"), F.collect_set(key).alias("keys"))
+    return typed.groupBy("event_id").agg(
+        F.max(copy).alias("w"),
+        F.collect_set(key).alias("keys"),
+        F.collect_set(_card_days(kind)).alias("card_keys"),
+    )
+
+
+def _card_days(kind: EventKind) -> Column:
+    """The (card, day) keys one copy of an event feeds in the card economy:
+    the upgraded card, the requested card, or every dropped card."""
+    day = F.to_date("event_timestamp").alias("activity_date")
+    if kind is UPGRADES:
+        return F.array(F.struct(F.col("card_id"), day))
+    if kind is TRADES:
+        return F.array(F.struct(F.col("requested_card_id").alias("card_id"), day))
+    if kind is CHESTS:
+        drops = F.coalesce(F.col("cards_received_raw"), F.array().cast(DROPS_TYPE))
+        return F.transform(drops, lambda d: F.struct(d["card_id"].alias("card_id"), day))
+    return F.array().cast("array<struct<card_id:string,activity_date:date>>")
 
 
 def _log_writer(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = batch.select("w", "keys").withColumn("batch_id", F.lit(batch_id))
+        out = batch.select("w", "keys", "card_keys").withColumn("batch_id", F.lit(batch_id))
         out.write.mode("append").partitionBy("batch_id").parquet(path)
 
     return write
@@ -286,36 +306,41 @@ def _day_keys(events: DataFrame) -> DataFrame:
     return events.select("player_id", F.to_date("event_timestamp").alias("activity_date"))
 
 
-def _on_keys(left: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """Join on (player_id, activity_date), null matching null."""
-    k = keys.select(F.col("player_id").alias("_p"), F.col("activity_date").alias("_d"))
-    cond = F.col("player_id").eqNullSafe(F.col("_p")) & F.col("activity_date").eqNullSafe(F.col("_d"))
+def _on_keys(left: DataFrame, keys: DataFrame, how: str, key: str = "player_id") -> DataFrame:
+    """Join on (key, activity_date), null matching null."""
+    k = keys.select(F.col(key).alias("_k"), F.col("activity_date").alias("_d"))
+    cond = F.col(key).eqNullSafe(F.col("_k")) & F.col("activity_date").eqNullSafe(F.col("_d"))
     return left.join(k, cond, how)
 
 
-def refresh_summary(spark: SparkSession, state: str, events: dict[str, DataFrame]) -> DataFrame:
-    """Bring the player x day summary up to date with the maintained silver
-    tables and return it.
-
-    Only summary rows whose (player, day) an event moved into or out of
-    since the last version are recomputed. The winner log entries after the
-    version's marks carry the (player, day) keys of every copy of their
-    event, which cover the old and the new winner; those keys are recomputed
-    from the current silver rows of their days only (the day list is at
-    most the event-time span), and every other row is carried over. Each
-    version is written to a folder of its own; its marks (the last
-    micro-batch of each table it covers) are written after it and make it
-    current.
+def _versioned_refresh(
+    spark: SparkSession,
+    state: str,
+    name: str,
+    key: str,
+    touched: Callable[[DataFrame], DataFrame],
+    recompute: Callable[[list, DataFrame, dict], DataFrame],
+    full: Callable[[], DataFrame],
+) -> DataFrame:
+    """Keep a table keyed by (key, activity_date) current with the winner
+    logs, recomputing only the keys changed events touched.
+
+    `touched(log)` gives the keys a slice of a winner log touches;
+    `recompute(days, keys, now)` rebuilds the rows of those keys from the
+    maintained silver tables of those days as of the micro-batches `now`;
+    `full()` builds the whole table. Each version is written to a folder of
+    its own; its marks (the last micro-batch of each table it covers) are
+    written after it and make it current.
     """
-    versions = _partition_values(spark, f"{state}/summary_marks", "v")
+    versions = _partition_values(spark, f"{state}/{name}_marks", "v")
     now = {k.name: _last_batch(spark, state, k) for k in KINDS}
     if versions:
         current = versions[-1]
-        marks = {r.table: r.upto for r in spark.read.parquet(f"{state}/summary_marks/v={current}").collect()}
+        marks = {r.table: r.upto for r in spark.read.parquet(f"{state}/{name}_marks/v={current}").collect()}
         if all(marks.get(k.name) == now[k.name] for k in KINDS):
-            return spark.read.parquet(f"{state}/summary/v={current}")
-        previous = spark.read.parquet(f"{state}/summary/v={current}")
-        touched = []
+            return spark.read.parquet(f"{state}/{name}/v={current}")
+        previous = spark.read.parquet(f"{state}/{name}/v={current}")
+        slices = []
         for k in KINDS:
             before = marks.get(k.name)
             if now[k.name] is None or before == now[k.name]:
@@ -323,42 +348,104 @@ def refresh_summary(spark: SparkSession, state: str, events: dict[str, DataFrame
             log = spark.read.parquet(f"{state}/winners/{k.silver_table}").filter(F.col("batch_id") <= now[k.name])
             if before is not None:
                 log = log.filter(F.col("batch_id") > before)
-            touched.append(log.select(F.inline("keys")))
-        keys = touched[0]
-        for t in touched[1:]:
+            slices.append(touched(log))
+        keys = slices[0]
+        for t in slices[1:]:
             keys = keys.unionByName(t)
         keys = keys.distinct()
         days = [r.activity_date for r in keys.select("activity_date").distinct().collect()]
         keys = broadcast_if_small(keys)
+        result = _on_keys(previous, keys, "left_anti", key).unionByName(recompute(days, keys, now))
+    else:
+        result = full()
+    existing = _partition_values(spark, f"{state}/{name}", "v")
+    version = max(versions + existing + [0]) + 1
+    result.write.parquet(f"{state}/{name}/v={version}")
+    marks_rows = [(k.name, now[k.name]) for k in KINDS]
+    spark.createDataFrame(marks_rows, "table STRING, upto BIGINT").write.parquet(f"{state}/{name}_marks/v={version}")
+    return spark.read.parquet(f"{state}/{name}/v={version}")
+
+
+def refresh_summary(spark: SparkSession, state: str, events: dict[str, DataFrame]) -> DataFrame:
+    """Bring the player x day summary up to date with the maintained silver
+    tables and return it.
+
+    Only rows whose (player, day) an event moved into or out of since the
+    last version are recomputed: the winner log entries carry the keys of
+    every copy of their event, which cover the old and the new winner, and
+    those keys are rebuilt from the current silver rows of their days only
+    (at most the event-time span of days).
+    """
+
+    def recompute(days: list, keys: DataFrame, now: dict) -> DataFrame:
         rows = {}
         for k in KINDS:
-            dated = _as_of(spark, state, k, now[k.name], days).withColumn(
+            dated = _as_of(spark, state, k, now[k.name], days).withColumn("activity_date", F.to_date("event_timestamp"))
+            rows[k.name] = _on_keys(dated, keys, "left_semi").drop("activity_date")
+        return player_days(rows)
+
+    return _versioned_refresh(
+        spark,
+        state,
+        "summary",
+        "player_id",
+        lambda log: log.select(F.inline("keys")),
+        recompute,
+        lambda: player_days(events),
+    )
+
+
+def refresh_card_economy(spark: SparkSession, state: str, events: dict[str, DataFrame]) -> DataFrame:
+    """Bring the card economy mart up to date with the maintained silver
+    tables and return it. A card-day's rows depend on that card-day's
+    upgrades, requests and drops only, so only the (card, day) keys changed
+    events touched are rebuilt, from the silver rows of their days."""
+
+    def recompute(days: list, keys: DataFrame, now: dict) -> DataFrame:
+        def on_days(kind):
+            return _as_of(spark, state, kind, now[kind.name], days).withColumn(
                 "activity_date", F.to_date("event_timestamp")
             )
-            rows[k.name] = _on_keys(dated, keys, "left_semi").drop("activity_date")
-        fresh = player_days(rows)
-        summary = _on_keys(previous, keys, "left_anti").unionByName(fresh)
-    else:
-        summary = player_days(events)
-    existing = _partition_values(spark, f"{state}/summary", "v")
-    version = max(versions + existing + [0]) + 1
-    summary.write.parquet(f"{state}/summary/v={version}")
-    marks_rows = [(k.name, now[k.name]) for k in KINDS]
-    spark.createDataFrame(marks_rows, "table STRING, upto BIGINT").write.parquet(f"{state}/summary_marks/v={version}")
-    return spark.read.parquet(f"{state}/summary/v={version}")
+
+        upgrades = _on_keys(on_days(UPGRADES), keys, "left_semi", "card_id").drop("activity_date")
+        trades = on_days(TRADES).withColumnRenamed("requested_card_id", "card_id")
+        trades = _on_keys(trades, keys, "left_semi", "card_id").drop("activity_date")
+        trades = trades.withColumnRenamed("card_id", "requested_card_id")
+        drops = chest_cards(on_days(CHESTS).drop("activity_date")).withColumn(
+            "activity_date", F.to_date("event_timestamp")
+        )
+        drops = _on_keys(drops, keys, "left_semi", "card_id").drop("activity_date")
+        return card_economy(upgrades, trades, drops)
+
+    return _versioned_refresh(
+        spark,
+        state,
+        "card_economy",
+        "card_id",
+        lambda log: log.select(F.inline(F.flatten("card_keys"))),
+        recompute,
+        lambda: card_economy(events[UPGRADES.name], events[TRADES.name], chest_cards(events[CHESTS.name])),
+    )
 
 
 def refresh_marts(
-    spark: SparkSession, events: dict[str, DataFrame], out: str, summary: DataFrame | None = None
+    spark: SparkSession,
+    events: dict[str, DataFrame],
+    out: str,
+    summary: DataFrame | None = None,
+    economy: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
-    """Rebuild the five marts into `out` from maintained silver tables and,
+    """Write the five marts into `out` from maintained silver tables and,
     when given, the maintained player x day summary (profiles, daily
-    revenue, retention, LTV and spending come from the summary alone)."""
+    revenue, retention, LTV and spending come from it alone) and the
+    maintained card economy."""
     layers = Layers(spark, out, events=events)
     if summary is not None:
         layers.using(days=summary)
     else:
         layers.save_days()
+    if economy is not None:
+        layers.using(card_economy=economy)
     layers.using(profiles=write_table(layers.profiles, f"{out}/player_profiles"))
     return {name: write_table(getattr(layers, name), f"{out}/{name}") for name in GOLD_TABLES}
 
@@ -371,7 +458,8 @@ def stream_marts(spark: SparkSession, root: str, state: str | None = None) -> Da
     state = state or output_root(spark, "marts-stream")
     events = refresh_silver(spark, raw_sources_under(root), state)
     summary = refresh_summary(spark, state, events)
-    marts = refresh_marts(spark, events, f"{state}/tables/{_version()}", summary)
+    economy = refresh_card_economy(spark, state, events)
+    marts = refresh_marts(spark, events, f"{state}/tables/{_version()}", summary, economy)
     return marts["daily_revenue"]
 
 
