@@ -10,9 +10,13 @@ newer copy replaces the older one, an event that moved to another date
 leaves its old date, and a replayed micro-batch only logs the same winners
 again. Restarting with the same state folder resumes from the checkpoints.
 
-The chest-drop table, the profiles and the marts are functions of the
-maintained silver tables; a refresh rebuilds them from there, so late
-events restate old days, cohorts and segments.
+The chest-drop table, the player x day summary and the card economy are
+versioned tables kept current incrementally: a refresh recomputes only the
+events, (player, day) or (card, day) keys that changed events touched,
+looked up through the keys the winner log carries for every copy, and
+writes a new version beside the old one. Profiles and the other marts are
+aggregates of the summary, so late events restate old days, cohorts and
+segments.
 """
 
 from __future__ import annotations
@@ -254,13 +258,35 @@ def stream_silver_refresh(spark: SparkSession, root: str, state: str | None = No
     return out
 
 
-def refresh_chest_cards(spark: SparkSession, events: dict[str, DataFrame], out: str) -> DataFrame:
-    """Rebuild the chest-drop table from maintained silver chests into `out`:
-    the drops of each event's winning copy only."""
+def refresh_chest_cards(spark: SparkSession, state: str, events: dict[str, DataFrame]) -> DataFrame:
+    """Bring the chest-drop table up to date and return it.
+
+    The drops of a chest change only when its winner changes, and the
+    newest logged winner of an event is its current winner, so the rows of
+    chests changed since the last version are replaced by the drops of
+    their newest logged winners; the silver tables are not read at all.
+    """
     from gamelake.plans.marts import CHEST_CARD_COLUMNS
 
-    layers = Layers(spark, out, events=events)
-    return write_table(layers.chest_cards, f"{out}/silver_chest_cards").select(*CHEST_CARD_COLUMNS)
+    def recompute(days: list, keys: DataFrame, now: dict, marks: dict) -> DataFrame:
+        log = spark.read.parquet(f"{state}/winners/{CHESTS.silver_table}").filter(
+            F.col("batch_id") <= now[CHESTS.name]
+        )
+        if marks.get(CHESTS.name) is not None:
+            log = log.filter(F.col("batch_id") > marks[CHESTS.name])
+        winners = _latest_winners(log).select("w.*").select(*silver_columns(CHESTS))
+        return chest_cards(winners).select(*CHEST_CARD_COLUMNS)
+
+    return _versioned_refresh(
+        spark,
+        state,
+        "chest_cards",
+        "event_id",
+        lambda log: log.select(F.col("w.event_id").alias("event_id")),
+        recompute,
+        lambda: chest_cards(events[CHESTS.name]).select(*CHEST_CARD_COLUMNS),
+        kinds=(CHESTS,),
+    )
 
 
 def refresh_profiles(
@@ -279,7 +305,7 @@ def stream_chest_cards(spark: SparkSession, root: str, state: str | None = None)
     """Keep the chest-drop table current as chest openings arrive."""
     state = state or output_root(spark, "chest-cards-stream")
     events = refresh_silver(spark, raw_sources_under(root), state)
-    return refresh_chest_cards(spark, events, f"{state}/tables/{_version()}")
+    return refresh_chest_cards(spark, state, events)
 
 
 def stream_profiles(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
@@ -302,14 +328,15 @@ def _last_batch(spark: SparkSession, state: str, kind: EventKind) -> int | None:
     return batches[-1] if batches else None
 
 
-def _day_keys(events: DataFrame) -> DataFrame:
-    return events.select("player_id", F.to_date("event_timestamp").alias("activity_date"))
-
-
 def _on_keys(left: DataFrame, keys: DataFrame, how: str, key: str = "player_id") -> DataFrame:
-    """Join on (key, activity_date), null matching null."""
-    k = keys.select(F.col(key).alias("_k"), F.col("activity_date").alias("_d"))
-    cond = F.col(key).eqNullSafe(F.col("_k")) & F.col("activity_date").eqNullSafe(F.col("_d"))
+    """Join on (key, activity_date), or on key alone when the keys carry no
+    day, null matching null."""
+    cols = [key] + (["activity_date"] if "activity_date" in keys.columns else [])
+    k = keys.select(*[F.col(c).alias(f"_k_{c}") for c in cols])
+    cond = None
+    for c in cols:
+        part = F.col(c).eqNullSafe(F.col(f"_k_{c}"))
+        cond = part if cond is None else cond & part
     return left.join(k, cond, how)
 
 
@@ -319,29 +346,32 @@ def _versioned_refresh(
     name: str,
     key: str,
     touched: Callable[[DataFrame], DataFrame],
-    recompute: Callable[[list, DataFrame, dict], DataFrame],
+    recompute: Callable[[list, DataFrame, dict, dict], DataFrame],
     full: Callable[[], DataFrame],
+    kinds: tuple[EventKind, ...] = KINDS,
 ) -> DataFrame:
-    """Keep a table keyed by (key, activity_date) current with the winner
-    logs, recomputing only the keys changed events touched.
+    """Keep a table keyed by (key, activity_date), or by key alone, current
+    with the winner logs of `kinds`, recomputing only the keys changed
+    events touched.
 
     `touched(log)` gives the keys a slice of a winner log touches;
-    `recompute(days, keys, now)` rebuilds the rows of those keys from the
-    maintained silver tables of those days as of the micro-batches `now`;
-    `full()` builds the whole table. Each version is written to a folder of
-    its own; its marks (the last micro-batch of each table it covers) are
-    written after it and make it current.
+    `recompute(days, keys, now, marks)` rebuilds the rows of those keys as
+    of the micro-batches `now` (days lists the keys' days, when they have
+    one; marks are the batches the previous version covers); `full()` builds
+    the whole table. Each version is written to a folder of its own; its
+    marks (the last micro-batch of each table it covers) are written after
+    it and make it current.
     """
     versions = _partition_values(spark, f"{state}/{name}_marks", "v")
     now = {k.name: _last_batch(spark, state, k) for k in KINDS}
     if versions:
         current = versions[-1]
         marks = {r.table: r.upto for r in spark.read.parquet(f"{state}/{name}_marks/v={current}").collect()}
-        if all(marks.get(k.name) == now[k.name] for k in KINDS):
+        if all(marks.get(k.name) == now[k.name] for k in kinds):
             return spark.read.parquet(f"{state}/{name}/v={current}")
         previous = spark.read.parquet(f"{state}/{name}/v={current}")
         slices = []
-        for k in KINDS:
+        for k in kinds:
             before = marks.get(k.name)
             if now[k.name] is None or before == now[k.name]:
                 continue
@@ -353,9 +383,11 @@ def _versioned_refresh(
         for t in slices[1:]:
             keys = keys.unionByName(t)
         keys = keys.distinct()
-        days = [r.activity_date for r in keys.select("activity_date").distinct().collect()]
+        days = []
+        if "activity_date" in keys.columns:
+            days = [r.activity_date for r in keys.select("activity_date").distinct().collect()]
         keys = broadcast_if_small(keys)
-        result = _on_keys(previous, keys, "left_anti", key).unionByName(recompute(days, keys, now))
+        result = _on_keys(previous, keys, "left_anti", key).unionByName(recompute(days, keys, now, marks))
     else:
         result = full()
     existing = _partition_values(spark, f"{state}/{name}", "v")
@@ -377,7 +409,7 @@ def refresh_summary(spark: SparkSession, state: str, events: dict[str, DataFrame
     (at most the event-time span of days).
     """
 
-    def recompute(days: list, keys: DataFrame, now: dict) -> DataFrame:
+    def recompute(days: list, keys: DataFrame, now: dict, marks: dict) -> DataFrame:
         rows = {}
         for k in KINDS:
             dated = _as_of(spark, state, k, now[k.name], days).withColumn("activity_date", F.to_date("event_timestamp"))
@@ -401,7 +433,7 @@ def refresh_card_economy(spark: SparkSession, state: str, events: dict[str, Data
     upgrades, requests and drops only, so only the (card, day) keys changed
     events touched are rebuilt, from the silver rows of their days."""
 
-    def recompute(days: list, keys: DataFrame, now: dict) -> DataFrame:
+    def recompute(days: list, keys: DataFrame, now: dict, marks: dict) -> DataFrame:
         def on_days(kind):
             return _as_of(spark, state, kind, now[kind.name], days).withColumn(
                 "activity_date", F.to_date("event_timestamp")

@@ -85,6 +85,7 @@ def test_summary_is_maintained_across_refreshes(spark, scratch):
     first = refresh.refresh_summary(spark, state, events)
     assert _rows(first) == _rows(Layers(spark, dest).days)
     assert _rows(refresh.refresh_card_economy(spark, state, events)) == _rows(Layers(spark, dest).card_economy)
+    assert _rows(refresh.refresh_chest_cards(spark, state, events)) == _rows(Layers(spark, dest).chest_cards)
     # Late parts, with corrected copies that move events between days, and a replay.
     _write_parts(spark, src, dest, 5, [0, 3, 1, 2], seed=7)
     events = refresh.refresh_silver(spark, refresh.raw_sources_under(dest), state, max_files_per_trigger=2)
@@ -93,6 +94,7 @@ def test_summary_is_maintained_across_refreshes(spark, scratch):
     again = refresh.refresh_summary(spark, state, events)
     assert _rows(again) == _rows(second)
     assert _rows(refresh.refresh_card_economy(spark, state, events)) == _rows(Layers(spark, src).card_economy)
+    assert _rows(refresh.refresh_chest_cards(spark, state, events)) == _rows(Layers(spark, src).chest_cards)
     daily = refresh.stream_marts(spark, dest, state=state)
     assert _rows(daily) == _rows(Layers(spark, src).daily_revenue)
 
@@ -108,6 +110,7 @@ def test_corrections_move_events_between_days(spark, scratch):
     events = refresh.refresh_silver(spark, refresh.raw_sources_under(dest), state, compact_after=1)
     refresh.refresh_summary(spark, state, events)
     refresh.refresh_card_economy(spark, state, events)
+    refresh.refresh_chest_cards(spark, state, events)
     assert all(refresh._snapshots(spark, state, k) for k in KINDS)
     for k in KINDS:
         late[k.name].write.mode("append").parquet(f"{dest}/{k.raw_table}")
@@ -119,6 +122,7 @@ def test_corrections_move_events_between_days(spark, scratch):
     assert _rows(summary) == _rows(whole.days)
     economy = refresh.refresh_card_economy(spark, state, events)
     assert _rows(economy) == _rows(whole.card_economy)
+    assert _rows(refresh.refresh_chest_cards(spark, state, events)) == _rows(whole.chest_cards)
     daily = {r.activity_date.day: r for r in refresh.stream_marts(spark, dest, state=state).collect()}
     # g2 left day 2 for day 5, u1 left day 8 for day 1, c3 moved from p1 to p2.
     assert daily[2].dau == 1 and daily[5].dau == 1 and 8 not in daily
