@@ -11,10 +11,11 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from gamelake.functions.events import KINDS, EventKind
+from gamelake.functions.events import EventKind
 
 RAW_SCHEMA = T.StructType(
     [T.StructField("record_content", T.StringType()), T.StructField("record_metadata", T.StringType())]
@@ -36,28 +37,41 @@ LOOKUPS = ("card_catalog", "upgrade_costs", "chest_types", "gem_packs")
 
 
 def table_path(root: str, name: str) -> str:
-    """Location of a table under a root folder; a bare name or name.parquet."""
-    plain = os.path.join(root, name)
+    """Location of a table under a root folder: a folder named after the
+    table, or a `<name>.parquet` file or folder when only that exists. On a
+    remote file system the plain name is taken; readers fall back to the
+    other form."""
+    plain = f"{root.rstrip('/')}/{name}"
     with_ext = plain + ".parquet"
     if "://" not in root and not os.path.exists(plain) and os.path.exists(with_ext):
         return with_ext
-    if "://" in root and not name.endswith(".parquet"):
-        return with_ext
     return plain
 
 
+def _read_parquet(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    path = table_path(root, name)
+    try:
+        return reader.parquet(path)
+    except AnalysisException:
+        if path.endswith(".parquet"):
+            raise
+        return reader.parquet(path + ".parquet")
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(root, name))
+    """A lookup or other table under the root folder."""
+    return _read_parquet(spark, root, name)
 
 
 def read_raw(spark: SparkSession, root: str, kind: EventKind) -> DataFrame:
     """One raw landing table: record_content and record_metadata as JSON text."""
-    return spark.read.schema(RAW_SCHEMA).parquet(table_path(root, kind.raw_table))
+    return _read_parquet(spark, root, kind.raw_table, RAW_SCHEMA)
 
 
 def read_topic_records(spark: SparkSession, root: str) -> DataFrame:
     """The message log in Spark's Kafka source layout."""
-    return spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(table_path(root, "topic_records"))
+    return _read_parquet(spark, root, "topic_records", TOPIC_RECORD_SCHEMA)
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -60,3 +60,15 @@ def test_epoch_ms_round_trip_ignores_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", old)
     assert rows[0].t.isoformat() == "2026-03-02T00:08:47.927000"
     assert all(r.ms == r.back for r in rows)
+
+
+def test_tables_found_as_folders_or_parquet_names(spark, scratch):
+    from gamelake.sources.tables import RAW_SCHEMA, read_raw, read_table
+    from gamelake.functions.events import PURCHASES
+
+    # Made-up rows; one table stored as <name>.parquet, the other as a plain folder.
+    spark.createDataFrame([("{}", "{}")], RAW_SCHEMA).write.parquet(f"{scratch}/raw_gem_purchases.parquet")
+    spark.createDataFrame([("x", 1)], "card_id STRING, n INT").write.parquet(f"{scratch}/card_catalog")
+    for root in (scratch, f"file://{scratch}"):
+        assert read_raw(spark, root, PURCHASES).count() == 1
+        assert read_table(spark, root, "card_catalog").count() == 1
