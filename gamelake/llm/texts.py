@@ -31,6 +31,19 @@ def keyed_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     return docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), *keep)
 
 
+def piece_bounds(values: pa.Array) -> Iterator[tuple[int, int]]:
+    """Start and length of consecutive runs of at most PIECE_BYTES, or of one
+    value that is longer."""
+    lengths, at = pc.fill_null(pc.binary_length(values), 0).to_pylist(), 0
+    while at < len(lengths):
+        n, size = 1, lengths[at]
+        while at + n < len(lengths) and size + lengths[at + n] <= PIECE_BYTES:
+            size += lengths[at + n]
+            n += 1
+        yield at, n
+        at += n
+
+
 def map_pieces(df: DataFrame, column: str, start: Callable[[], PieceFunction], schema: str) -> DataFrame:
     """Apply a function to every value of a text or binary column.
 
@@ -46,15 +59,9 @@ def map_pieces(df: DataFrame, column: str, start: Callable[[], PieceFunction], s
         call = start()
         for batch in batches:
             values = batch.column(column)
-            lengths, at = pc.fill_null(pc.binary_length(values), 0).to_pylist(), 0
-            while at < len(lengths):
-                n, size = 1, lengths[at]
-                while at + n < len(lengths) and size + lengths[at + n] <= PIECE_BYTES:
-                    size += lengths[at + n]
-                    n += 1
+            for at, n in piece_bounds(values):
                 made = call(values.slice(at, n).to_pylist())
                 arrays = [v if isinstance(v, pa.Array) else pa.array(v) for v in made.values()]
                 yield pa.RecordBatch.from_arrays([*(batch.column(k).slice(at, n) for k in keys), *arrays], [*keys, *made])
-                at += n
 
     return df.select(*keys, column).mapInArrow(run, f"{fields}, {schema}")
