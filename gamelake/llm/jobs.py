@@ -6,11 +6,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamelake.llm import byte_bpe
+from gamelake.llm import byte_bpe, quality_rules, simhash, token_files
 from gamelake.llm.texts import tokenizer_file
-from gamelake.sources.tables import read_table
+from gamelake.sources.tables import output_root, read_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
+WORD_FILE = "word_bpe_49k.json"
+PIECE_FILE = "piece_bpe_32k.model"
+#: Written behind the ids of every document.
+END_ID = 1
+
+#: Near duplicates: words in a shingle, and bits in which linked ones differ.
+SHINGLE_WORDS, MAX_BITS = 3, 3
 
 
 def encode_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -24,3 +31,28 @@ def encode_documents(spark: SparkSession, root: str) -> DataFrame:
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def write_and_read_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Write the ids of all documents as token files in document order, and
+    report from the files where each document starts and a checksum of its ids."""
+    path = f"{output_root(spark, 'tokens')}/documents"
+    token_files.write_token_files(read_table(spark, root, "documents"), tokenizer_file(WORD_FILE), END_ID, path)
+    read = token_files.read_token_files(spark, path)
+    return read.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Counts, tokeniser fertility and verdict of the quality rules for every
+    document."""
+    measured = quality_rules.measure(read_table(spark, root, "documents"), tokenizer_file(PIECE_FILE))
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return quality_rules.judge(measured).select(*first, "lang", "chars_per_token", "byte_share", "token_entropy")
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """SimHash fingerprint of every document and the smallest id in its group
+    of near duplicates."""
+    found = simhash.near_duplicates(read_table(spark, root, "documents"), SHINGLE_WORDS, MAX_BITS)
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return found.select("doc_id", digits.alias("fingerprint"), "component_id")
