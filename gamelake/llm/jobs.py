@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamelake.llm import byte_bpe, quality_rules, simhash, token_files
+from gamelake.llm import byte_bpe, licence_scan, personal_data, quality_rules, simhash, token_files
 from gamelake.llm.texts import tokenizer_file
 from gamelake.sources.tables import output_root, read_table
 
@@ -16,6 +16,9 @@ PIECE_FILE = "piece_bpe_32k.model"
 #: Written behind the ids of every document.
 END_ID = 1
 
+#: Personal data that is counted by itself.
+SETTLED_KINDS = ("email", "ip", "card", "phone")
+
 #: Near duplicates: words in a shingle, and bits in which linked ones differ.
 SHINGLE_WORDS, MAX_BITS = 3, 3
 
@@ -56,3 +59,32 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     found = simhash.near_duplicates(read_table(spark, root, "documents"), SHINGLE_WORDS, MAX_BITS)
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return found.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def licence_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Licences that every document names or quotes."""
+    found = licence_scan.scan_licences(read_table(spark, root, "documents"))
+    named = F.filter("notices", lambda n: n.key.isin([n.key for n in licence_scan.NAMES]))
+    starts = F.transform("named", lambda n: n.start)
+    label = lambda notices: F.array_join(F.array_sort(F.array_distinct(F.transform(notices, lambda n: n.label))), ",")
+    return found.withColumn("named", named).select(
+        "doc_id",
+        "n_words",
+        F.size("named").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        label("named").alias("base_labels"),
+        label("notices").alias("labels"),
+        F.coalesce(F.array_max(F.transform("notices", lambda n: n.share)), F.lit(0.0)).alias("score"),
+    )
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of the kinds that
+    patterns and checksums settle, and all spans."""
+    found = personal_data.find_personal_data(read_table(spark, root, "documents"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    settled = F.filter("spans", lambda s: s.kind.isin(*SETTLED_KINDS))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+    digest = F.sha2(listed(settled), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, SETTLED_KINDS), digest, listed("spans").alias("spans"))
