@@ -6,7 +6,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamelake.llm import byte_bpe, licence_scan, personal_data, quality_rules, simhash, token_files
+from gamelake.llm import (
+    byte_bpe,
+    decontamination,
+    language_model,
+    licence_scan,
+    personal_data,
+    quality_rules,
+    simhash,
+    token_files,
+)
 from gamelake.llm.texts import tokenizer_file
 from gamelake.sources.tables import output_root, read_table
 
@@ -88,3 +97,17 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
     digest = F.sha2(listed(settled), 256).alias("base_sha256")
     return found.select("doc_id", *map(count, SETTLED_KINDS), digest, listed("spans").alias("spans"))
+
+
+def model_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Perplexity of every document under a model of the trusted ones, and
+    whether it is usual for its language."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text", "lang")
+    scored = language_model.classify(docs, read_table(spark, root, "labels"))
+    perplexity, limit = F.exp("surprise").alias("perplexity"), F.exp("surprise_limit").alias("perplexity_limit")
+    return scored.select("doc_id", "lang", "n_scored", perplexity, limit, "kept")
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents with passages of the benchmark: a row for each place."""
+    return decontamination.find_leaks(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
