@@ -11,8 +11,10 @@ from gamelake.llm import (
     decontamination,
     language_model,
     licence_scan,
+    main_text,
     personal_data,
     quality_rules,
+    repeated_text,
     simhash,
     token_files,
 )
@@ -111,3 +113,16 @@ def model_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Documents with passages of the benchmark: a row for each place."""
     return decontamination.find_leaks(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = read_table(spark, root, "pages").select("page_id", "url", "html")
+    return main_text.extract_main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without long strings that the corpus has
+    earlier, as counts and a digest."""
+    found = repeated_text.remove_repeats(read_table(spark, root, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -169,3 +169,13 @@ def near_duplicates(
     least = grouped.groupBy("root").agg(F.min("least").alias("component_id"))
     component = grouped.join(least, "root").select("fingerprint", "component_id")
     return found.join(component, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3, text_col: str = "text") -> DataFrame:
+    """`docs` (doc_id, a text and any others) with one document of each group
+    of near duplicates: the one with the smallest id. Of repeated rows one
+    stays; different texts of one id are documents of their own."""
+    keyed = docs.withColumn("_key", F.struct("doc_id", F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))).alias("text_hash")))
+    found = near_duplicates(keyed, shingle_words, max_bits, "_key", text_col)
+    first = found.filter("doc_id = component_id").select(F.col("doc_id").alias("_key"))
+    return keyed.join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
