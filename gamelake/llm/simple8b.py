@@ -16,11 +16,15 @@ BLOCK = 128
 #: escape: the low 60 bits of an integer, then its high 4 bits.
 COUNTS = np.array([1, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1, 0])
 WIDTHS = np.array([60, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60, 0])
+#: Bits of the integers that most vocabularies stay within.
+SHORT = np.array([i.bit_length() for i in range(1 << 16)], dtype=np.uint8)
 LOW_60 = np.uint64((1 << 60) - 1)
 
 
 def bit_lengths(values: np.ndarray) -> np.ndarray:
     """Bits that each unsigned integer needs; 0 for 0."""
+    if values.max(initial=0) < len(SHORT):
+        return SHORT[values]
     v = values.copy()
     for shift in (1, 2, 4, 8, 16, 32):
         v |= v >> np.uint64(shift)

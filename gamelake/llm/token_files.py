@@ -9,6 +9,7 @@ repeated tasks leave no traces.
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 from collections.abc import Callable, Iterable, Iterator
@@ -18,13 +19,14 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from gamelake.llm.simple8b import pack, unpack
 from gamelake.llm.texts import keyed_texts, piece_bounds
 
-#: Words that a Python worker keeps with their ids (about 100 MB).
-KEPT_WORDS = 500_000
+#: Words, and words with their capitals and signs, that a Python worker keeps
+#: with their ids (about 80 MB each).
+KEPT_WORDS = 400_000
 
 #: A Latin word and the ASCII signs behind it. The tokenizer lowers words and
 #: parts them from signs, so both can be looked up alone. An apostrophe can
@@ -39,31 +41,44 @@ def word_encoder(tokenizer: Tokenizer) -> Callable[[list[str]], list[np.ndarray]
     ends = np.zeros(tokenizer.get_vocab_size(), dtype=bool)
     ends[[i for token, i in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
     known: dict[bytes, bytes] = {}
-    words: dict[str, bytes] = {"": b""}
-    plain: dict[str, bytes] = {"": b""}
+    words: dict[str, bytes] = {}
+    plain: dict[str, bytes] = {}
 
-    def ids_of(text: str) -> np.ndarray:
-        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+    # Lowered Latin words need no normalising, and only white space parts them.
+    words_only = Tokenizer.from_str(tokenizer.to_str())
+    words_only.normalizer = normalizers.Sequence([])
+    bytewise = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    words_only.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), bytewise])
+
+    def ids_of(text: str, by: Tokenizer = tokenizer) -> np.ndarray:
+        return np.array(by.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=np.uint32)
 
     def learn(new: set[bytes]) -> None:
-        parts = {x: m.groups() if (m := WORD_AND_SIGNS.fullmatch(s := x.decode())) else ("", s) for x in new}
-        lower = {x: (word.lower(), signs) for x, (word, signs) in parts.items()}
-        missing = list({word for word, _ in lower.values()}.difference(words))
+        parts = []
+        for x in new:
+            if match := WORD_AND_SIGNS.fullmatch(s := x.decode()):
+                parts.append((x, match[1].lower(), match[2]))
+            else:
+                parts.append((x, "", s))
+        if len(words) > KEPT_WORDS:
+            words.clear()
+        missing = list({word for _, word, _ in parts if word and word not in words})
         if missing:
-            ids = ids_of(" ".join(missing))
+            ids = ids_of(" ".join(missing), words_only)
             stops = (np.flatnonzero(ends[ids]) + 1) * 4
             content = ids.tobytes()
             words.update((w, content[a:b]) for w, a, b in zip(missing, [0, *stops[:-1].tolist()], stops.tolist(), strict=True))
-        for signs in {signs for _, signs in lower.values()}.difference(plain):
-            plain[signs] = ids_of(signs).tobytes()
-        known.update((x, words[word] + plain[signs]) for x, (word, signs) in lower.items())
+        if len(plain) > KEPT_WORDS // 4:
+            plain.clear()
+        for x, word, signs in parts:
+            tail = plain.get(signs)
+            if tail is None:
+                tail = plain[signs] = ids_of(signs).tobytes() if signs else b""
+            known[x] = words[word] + tail if word else tail
 
     def encode(texts: list[str]) -> list[np.ndarray]:
-        if len(known) + len(words) + len(plain) > KEPT_WORDS:
+        if len(known) > KEPT_WORDS:
             known.clear()
-            words.clear()
-            plain.clear()
-            words[""] = plain[""] = b""
         split = [t.encode().split() for t in texts]
         learn({w for ws in split for w in ws}.difference(known))
         return [np.frombuffer(b"".join(map(known.__getitem__, ws)), dtype=np.uint32) for ws in split]
@@ -86,6 +101,7 @@ def write_token_files(
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        gc.disable()  # many short-lived objects and no cycles
         encode = word_encoder(Tokenizer.from_str(tokenizer.decode()))
         part, first = TaskContext.get().partitionId(), 0
         for batch in batches:
