@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,13 +35,13 @@ KEPT_WORDS = 400_000
 WORD_AND_SIGNS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-@\[-`{-~]*)")
 
 
-def word_encoder(tokenizer: Tokenizer) -> Callable[[list[str]], list[np.ndarray]]:
-    """A function from texts to token ids for tokenizers that drop white space,
-    lower all letters and mark the end of each word by </w>. Every distinct
-    word is encoded by the library once."""
+def word_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+    """A function from texts to the token ids of all and their number in each,
+    for tokenizers that drop white space, lower all letters and mark the end of
+    each word by </w>. Every distinct word is encoded by the library once."""
     ends = np.zeros(tokenizer.get_vocab_size(), dtype=bool)
     ends[[i for token, i in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
-    known: dict[bytes, bytes] = {}
+    known: dict[str, bytes] = {}
     words: dict[str, bytes] = {}
     plain: dict[str, bytes] = {}
 
@@ -53,13 +54,13 @@ def word_encoder(tokenizer: Tokenizer) -> Callable[[list[str]], list[np.ndarray]
     def ids_of(text: str, by: Tokenizer = tokenizer) -> np.ndarray:
         return np.array(by.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=np.uint32)
 
-    def learn(new: set[bytes]) -> None:
+    def learn(new: set[str]) -> None:
         parts = []
         for x in new:
-            if match := WORD_AND_SIGNS.fullmatch(s := x.decode()):
+            if match := WORD_AND_SIGNS.fullmatch(x):
                 parts.append((x, match[1].lower(), match[2]))
             else:
-                parts.append((x, "", s))
+                parts.append((x, "", x))
         if len(words) > KEPT_WORDS:
             words.clear()
         missing = list({word for _, word, _ in parts if word and word not in words})
@@ -76,12 +77,26 @@ def word_encoder(tokenizer: Tokenizer) -> Callable[[list[str]], list[np.ndarray]
                 tail = plain[signs] = ids_of(signs).tobytes() if signs else b""
             known[x] = words[word] + tail if word else tail
 
-    def encode(texts: list[str]) -> list[np.ndarray]:
+    def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if len(known) > KEPT_WORDS:
             known.clear()
-        split = [t.encode().split() for t in texts]
-        learn({w for ws in split for w in ws}.difference(known))
-        return [np.frombuffer(b"".join(map(known.__getitem__, ws)), dtype=np.uint32) for ws in split]
+        # With A-Z lowered fewer words differ. Where accents stand apart from
+        # their letters, some merge with one in one case only.
+        if not pc.any(pc.match_substring_regex(texts, r"[\x{300}-\x{36F}]")).as_py():
+            texts = pc.ascii_lower(texts)
+        split = pc.ascii_split_whitespace(texts)
+        offsets = split.offsets.to_numpy()
+        words = split.values.dictionary_encode()
+        distinct, index = words.dictionary.to_pylist(), words.indices.to_numpy()
+        learn(set(distinct).difference(known))
+
+        contents = [known[w] for w in distinct]
+        ids = np.frombuffer(b"".join(contents), dtype=np.uint32)
+        sizes = np.fromiter(map(len, contents), dtype=np.int64, count=len(contents)) // 4
+        size = sizes[index]
+        stops = np.append(0, np.cumsum(size))
+        source = np.repeat((np.cumsum(sizes) - sizes)[index] - stops[:-1], size) + np.arange(stops[-1])
+        return ids[source], stops[offsets[1:]] - stops[offsets[:-1]]
 
     return encode
 
@@ -106,16 +121,16 @@ def write_token_files(
         part, first = TaskContext.get().partitionId(), 0
         for batch in batches:
             for at, n in piece_bounds(batch.column("text")):
-                ids = encode(batch.column("text").slice(at, n).to_pylist())
-                sizes = np.fromiter((len(x) + 1 for x in ids), dtype=np.int32, count=n)
-                stream = np.concatenate([y for x in ids for y in (x, np.array([end_id], dtype=np.uint32))])
+                ids, sizes = encode(batch.column("text").slice(at, n))
+                stream = np.full(len(ids) + n, end_id, dtype=np.uint32)
+                stream[np.arange(len(ids)) + np.repeat(np.arange(n), sizes)] = ids
                 words, offsets = pack(stream)
                 columns = {
                     "part": [part],
                     "first": [first],
                     "n_ids": [len(stream)],
                     "doc_ids": pa.ListArray.from_arrays(pa.array([0, n], pa.int32()), batch.column("doc_id").slice(at, n)),
-                    "sizes": [sizes.tobytes()],
+                    "sizes": [(sizes + 1).astype(np.int32).tobytes()],
                     "offsets": [offsets.tobytes()],
                     "words": [words.tobytes()],
                 }

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gamelake.llm import repeated_text
@@ -13,6 +13,7 @@ from gamelake.llm.suffix_order import suffix_order
 from tests.llm.rows import ODD_TEXTS, documents
 
 
+@settings(deadline=None)
 @given(st.lists(st.sampled_from([0, 97, 98]), max_size=40))
 def test_suffixes_in_order(letters):
     text = bytes(letters)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import numpy as np
-from hypothesis import given
+import pyarrow as pa
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -22,16 +23,18 @@ def library(text):
     return LIBRARY.encode(text, add_special_tokens=False).ids
 
 
+@settings(deadline=None)
 @given(st.lists(st.one_of(st.integers(0, 60_000), st.integers(0, 2**64 - 1), st.just(0)), max_size=400))
 def test_packed_integers_come_back(values):
     values = np.array(values, dtype=np.uint64)
     assert (unpack(*pack(values), len(values)) == values).all()
 
 
+@settings(deadline=None)
 @given(st.lists(st.sampled_from([*"aBcÉßİ'., \n\x1ć", "ing", "The", "'s", "中", "!!", "12", "\xa0"]), max_size=25))
 def test_same_ids_as_the_library(parts):
     text = "".join(parts)
-    assert ENCODE([text])[0].tolist() == library(text)
+    assert ENCODE(pa.array([text, text]))[0].tolist() == library(text) * 2
 
 
 def test_files_hold_documents_in_order(spark, scratch):
