@@ -21,7 +21,7 @@ from gamelake.llm.suffix_order import suffix_order
 from gamelake.llm.texts import piece_bounds
 from gamelake.sources.tables import output_root, write_table
 
-LENGTH, GRAM = 100, 20
+LENGTH, GRAM = 100, 32
 #: Bytes of runs whose suffixes are put in order at a time.
 CHUNK = 100_000
 
