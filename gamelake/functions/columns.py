@@ -43,8 +43,8 @@ def round_ratio(num: Column, den: Column, scale: int, precision: int) -> Column:
     """
     n = num.cast(T.LongType())
     d = den.cast(T.LongType())
-    q = F.try_divide(F.abs(n) * (2 * 10**scale) + d, d * 2).cast(T.LongType())
-    q = F.when(d > 0, F.signum(n).cast(T.LongType()) * q)
+    whole = F.call_function("div", F.abs(n) * (2 * 10**scale) + d, d * 2)
+    q = F.when(d > 0, F.signum(n).cast(T.LongType()) * whole)
     return unscaled(q, scale, precision)
 
 

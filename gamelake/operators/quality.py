@@ -101,11 +101,10 @@ def dedup_loss_by_day(raw: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def revenue_reconciliation(
-    days: DataFrame, daily: DataFrame, ltv: DataFrame, spending: DataFrame
+    purchases: DataFrame, daily: DataFrame, ltv: DataFrame, spending: DataFrame
 ) -> DataFrame:
-    """Total revenue of the purchases table against the three marts. Every
-    purchase sits in exactly one row of the player x day summary, so the
-    purchases total is the summary's total spend."""
+    """Total revenue of the purchases table against the three marts,
+    which are built through the player x day summary."""
 
     def total(df: DataFrame, col: str, name: str) -> DataFrame:
         return df.agg(F.coalesce(F.sum(col), F.lit(0)).cast(MONEY).alias("total_revenue")).select(
@@ -113,7 +112,7 @@ def revenue_reconciliation(
         )
 
     parts = [
-        total(days, "spend", "silver_gem_purchases"),
+        total(purchases, "usd_price", "silver_gem_purchases"),
         total(daily, "total_revenue", "daily_revenue"),
         total(ltv, "total_revenue", "ltv_by_segment"),
         total(spending, "total_revenue", "spending_distribution"),
@@ -185,8 +184,8 @@ def _field_checks(f: Field) -> list[Column]:
         checks.append(F.when(typed_ok & ~s.isin(*f.symbols), F.lit(f"domain:{f.name}")))
     if f.name in RANGES:
         lo, hi = RANGES[f.name]
-        n = F.try_variant_get(v, f"$.{f.name}", "bigint")
-        checks.append(F.when(typed_ok & ~n.between(lo, hi), F.lit(f"range:{f.name}")))
+        n = F.try_variant_get(v, f"$.{f.name}", "bigint")  # null beyond 64 bits
+        checks.append(F.when(typed_ok & ~F.coalesce(n.between(lo, hi), F.lit(False)), F.lit(f"range:{f.name}")))
     if f.kind == "drops":
         arr = F.try_variant_get(v, f"$.{f.name}", "array<variant>")
         for sub in ("card_id", "card_rarity", "quantity"):

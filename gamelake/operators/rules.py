@@ -15,21 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gamelake.functions.columns import arena_level, declared_segment, round_ratio
-from gamelake.functions.events import RARITIES
-
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark a lookup for broadcast when its row count is within max_rows;
-    otherwise leave the join strategy to the planner."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+from gamelake.functions.events import DROPS_TYPE, RARITIES
 
 
 def audit_upgrade_costs(upgrades: DataFrame, costs: DataFrame) -> DataFrame:
     """Each upgrade against the listed gold and card cost of its rarity and
     starting level, and whether it raises the level by one."""
-    c = broadcast_if_small(
+    c = (
         costs.select(
             F.col("card_rarity").alias("_rarity"),
             F.col("level").alias("_level"),
@@ -55,7 +47,7 @@ def audit_upgrade_costs(upgrades: DataFrame, costs: DataFrame) -> DataFrame:
 
 def audit_gem_prices(purchases: DataFrame, packs: DataFrame) -> DataFrame:
     """Each purchase against the pack list: known pack, gems and price."""
-    p = broadcast_if_small(
+    p = (
         packs.select(
             F.col("gem_package_id").alias("_pack"),
             F.col("gem_amount").alias("_gems"),
@@ -154,14 +146,14 @@ def eligible_cards(roster: DataFrame, catalog: DataFrame) -> DataFrame:
     players = roster.select("player_id", arena_level("trophy_count").alias("arena_level")).filter(
         F.col("arena_level").isNotNull()
     )
-    unlocks = broadcast_if_small(_unlocks_by_arena(catalog))
+    unlocks = _unlocks_by_arena(catalog)
     return players.join(unlocks, "arena_level").select("player_id", "card_id", "card_rarity", "arena_unlock")
 
 
 def audit_chests(chests: DataFrame, chest_types: DataFrame) -> DataFrame:
     """Each chest against its type: drop count, gold range, drop quantities
     (1-8 common, else 1-3) and the legendary flag; one flag per rule."""
-    t = broadcast_if_small(
+    t = (
         chest_types.select(
             F.col("chest_type").alias("_type"),
             F.col("gold_min").alias("_gmin"),
@@ -171,8 +163,9 @@ def audit_chests(chests: DataFrame, chest_types: DataFrame) -> DataFrame:
     )
     j = chests.join(t, chests.chest_type == t._type, "left")
     known = F.col("_type").isNotNull()
-    drops = F.col("cards_received_raw")
-    n_drops = F.when(drops.isNotNull(), F.size(drops))
+    received = F.col("cards_received_raw")
+    n_drops = F.when(received.isNotNull(), F.size(received))
+    drops = F.coalesce(received, F.array().cast(DROPS_TYPE))  # nothing received breaks no rule on drops
     q_ok = F.forall(
         drops,
         lambda d: F.coalesce(
@@ -201,7 +194,7 @@ def chest_drop_rates(cards: DataFrame, chest_types: DataFrame) -> DataFrame:
         F.col("_s.card_rarity").alias("card_rarity"),
         F.try_element_at(F.col("rarity_weights"), F.col("_s.pos")).alias("declared_pct"),
     )
-    listed = broadcast_if_small(chest_types.select(F.col("chest_type").alias("_t")))
+    listed = chest_types.select(F.col("chest_type").alias("_t"))
     counts = (
         cards.join(listed, cards.chest_type == listed._t, "left_semi")
         .groupBy("chest_type", "card_rarity")
@@ -338,7 +331,7 @@ def card_unlock_audit(
     arenas = roster.select(F.col("player_id").alias("_pid"), arena_level("trophy_count").alias("arena_level")).filter(
         F.col("arena_level").isNotNull()
     )
-    cards = broadcast_if_small(catalog.select(F.col("card_id").alias("_cid"), "arena_unlock"))
+    cards = catalog.select(F.col("card_id").alias("_cid"), "arena_unlock")
     j = used.join(arenas, used.player_id == arenas._pid).join(cards, F.col("card_id") == F.col("_cid"), "left")
     locked = F.col("arena_unlock").isNull() | (F.col("arena_unlock") > F.col("arena_level"))
     return (

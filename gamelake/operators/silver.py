@@ -139,7 +139,7 @@ def _activity_rows(events: dict[str, DataFrame]) -> DataFrame:
         F.lit(1).alias("_purchase"),
         "usd_price",
         "gem_amount",
-        F.col("is_first_purchase").cast(T.IntegerType()).alias("_first"),
+        F.coalesce("is_first_purchase", F.lit(False)).cast(T.IntegerType()).alias("_first"),
         F.col("promotion_id").isNotNull().cast(T.IntegerType()).alias("_promo"),
     )
     parts = [p]

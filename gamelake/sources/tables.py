@@ -106,8 +106,11 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> Da
     file per input task.
     """
     spark = df.sparkSession
+    # Read with the schema that was written: a table without rows has no files
+    # when it is partitioned.
+    schema = T.StructType(sorted(df.schema.fields, key=lambda f: f.name == partition_by))
     if partition_by:
         df.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
     else:
         df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(path)

@@ -30,7 +30,6 @@ from pyspark.sql import functions as F
 
 from gamelake.functions.events import CHESTS, DROPS_TYPE, KINDS, TRADES, UPGRADES, EventKind
 from gamelake.operators.gold import card_economy
-from gamelake.operators.rules import broadcast_if_small
 from gamelake.operators.silver import chest_cards, extract_typed, player_days, silver_columns
 from gamelake.plans.catalog import GOLD_TABLES
 from gamelake.plans.layers import Layers
@@ -118,6 +117,18 @@ def _partition_values(spark: SparkSession, path: str, key: str) -> list[int]:
     return sorted(found)
 
 
+def _winner_log(spark: SparkSession, state: str, kind: EventKind) -> DataFrame:
+    """The logged winners of one event kind; no rows before the first one."""
+    updates = winner_updates(spark.createDataFrame([], RAW_SCHEMA), kind).select("w", "keys", "card_keys")
+    schema = updates.schema.add("batch_id", "integer")
+    try:
+        return spark.read.schema(schema).parquet(f"{state}/winners/{kind.silver_table}")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def _latest_winners(log: DataFrame) -> DataFrame:
     return log.groupBy(F.col("w.event_id").alias("_id")).agg(F.max("w").alias("w"))
 
@@ -150,7 +161,7 @@ def _silver_as_of(
     are broadcast when few.
     """
     cols = silver_columns(kind)
-    log = spark.read.parquet(f"{state}/winners/{kind.silver_table}")
+    log = _winner_log(spark, state, kind)
     if upto is not None:
         log = log.filter(F.col("batch_id") <= upto)
     if snap is None:
@@ -160,7 +171,7 @@ def _silver_as_of(
         spark.read.parquet(f"{state}/snapshots/{kind.silver_table}/upto={snap}"), F.col("event_date"), days
     )
     recent = _latest_winners(log.filter(F.col("batch_id") > snap))
-    changed = broadcast_if_small(recent.select("_id"))
+    changed = recent.select("_id")
     kept = snapshot.join(changed, snapshot.event_id.eqNullSafe(changed._id), "left_anti").select(*cols)
     newer = _on_days(recent.select("w.*").select(*cols), F.to_date("event_timestamp"), days)
     return kept.unionByName(newer)
@@ -269,7 +280,7 @@ def refresh_chest_cards(spark: SparkSession, state: str, events: dict[str, DataF
     from gamelake.plans.marts import CHEST_CARD_COLUMNS
 
     def recompute(days: list, keys: DataFrame, now: dict, marks: dict) -> DataFrame:
-        log = spark.read.parquet(f"{state}/winners/{CHESTS.silver_table}").filter(
+        log = _winner_log(spark, state, CHESTS).filter(
             F.col("batch_id") <= now[CHESTS.name]
         )
         if marks.get(CHESTS.name) is not None:
@@ -375,7 +386,7 @@ def _versioned_refresh(
             before = marks.get(k.name)
             if now[k.name] is None or before == now[k.name]:
                 continue
-            log = spark.read.parquet(f"{state}/winners/{k.silver_table}").filter(F.col("batch_id") <= now[k.name])
+            log = _winner_log(spark, state, k).filter(F.col("batch_id") <= now[k.name])
             if before is not None:
                 log = log.filter(F.col("batch_id") > before)
             slices.append(touched(log))
@@ -386,7 +397,6 @@ def _versioned_refresh(
         days = []
         if "activity_date" in keys.columns:
             days = [r.activity_date for r in keys.select("activity_date").distinct().collect()]
-        keys = broadcast_if_small(keys)
         result = _on_keys(previous, keys, "left_anti", key).unionByName(recompute(days, keys, now, marks))
     else:
         result = full()
