@@ -13,6 +13,7 @@ import gc
 import os
 import re
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -101,6 +102,13 @@ def word_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], tuple[np.ndarray,
     return encode
 
 
+@lru_cache(maxsize=1)
+def encoder_from(content: bytes) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+    """The encoder for a tokenizers JSON file; a Python worker keeps it, and the
+    words that it has seen, from task to task."""
+    return word_encoder(Tokenizer.from_str(content.decode()))
+
+
 def write_token_files(
     docs: DataFrame, tokenizer: bytes, end_id: int, path: str, id_col: str = "doc_id", text_col: str = "text"
 ) -> None:
@@ -117,7 +125,7 @@ def write_token_files(
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         gc.disable()  # many short-lived objects and no cycles
-        encode = word_encoder(Tokenizer.from_str(tokenizer.decode()))
+        encode = encoder_from(tokenizer)
         part, first = TaskContext.get().partitionId(), 0
         for batch in batches:
             for at, n in piece_bounds(batch.column("text")):
