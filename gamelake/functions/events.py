@@ -179,23 +179,22 @@ def writer_fields(kind: EventKind, schema_id: int) -> tuple[Field, ...]:
     return kind.fields
 
 
-def json_type(field: Field) -> T.DataType:
-    """Spark type used to read a field from the landed JSON document."""
-    return {
-        "string": T.StringType(),
-        "enum": T.StringType(),
-        "long": T.LongType(),
-        "int": T.IntegerType(),
-        # Prices are read as the exact JSON number and rounded half-up to cents.
-        "float": T.DecimalType(12, 2),
-        "boolean": T.BooleanType(),
-        "drops": DROPS_TYPE,
-    }[field.kind]
-
-
-def content_schema(kind: EventKind) -> T.StructType:
-    """Schema of the record_content document of a raw table."""
-    return T.StructType([T.StructField(f.name, json_type(f)) for f in kind.fields])
+# Text and prices are read as variants, which keep their JSON type: read as
+# strings or decimals, a number would pass for text and text for a number.
+JSON_TYPES = {
+    "string": "variant",
+    "enum": "variant",
+    "long": "bigint",
+    "int": "int",
+    "float": "variant",
+    "boolean": "boolean",
+    "drops": "array<struct<card_id: variant, card_rarity: variant, quantity: int>>",
+}
+
+
+def content_schema(kind: EventKind) -> str:
+    """Schema in which the record_content document of a raw table is read."""
+    return ", ".join(f"`{f.name}` {JSON_TYPES[f.kind]}" for f in kind.fields)
 
 
 METADATA_SCHEMA = T.StructType(

@@ -258,9 +258,42 @@ def validate_events(raw: Mapping[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
+STORED_AS = {"long": "bigint", "int": "int", "float": "decimal(12,2)"}
+DROP_VALUES = [("card_id", "STRING", "string"), ("card_rarity", "STRING", "string"), ("quantity", "BIGINT", "int")]
+
+
+def _unfit(name: str, json_type: str, stored: str):
+    """Predicate on a drop element: the value has another JSON type or does
+    not fit its column."""
+
+    def pred(drop: Column) -> Column:
+        right_type = F.schema_of_variant(F.try_variant_get(drop, f"$.{name}", "variant")) == json_type
+        return ~(right_type & F.try_variant_get(drop, f"$.{name}", stored).isNotNull())
+
+    return pred
+
+
+def _unstorable(kind: EventKind) -> Column:
+    """Codes for values that break no rule but do not fit the silver columns:
+    numbers that are too large, and drops with values of another JSON type."""
+    doc = F.try_parse_json("record_content")
+    codes = []
+    for f in kind.fields:
+        if f.kind in STORED_AS:
+            value = F.try_variant_get(doc, f"$.{f.name}", "variant")
+            fits = F.try_variant_get(doc, f"$.{f.name}", STORED_AS[f.kind]).isNotNull()
+            codes.append(F.when(value.isNotNull() & ~F.is_variant_null(value) & ~fits, F.lit(f"range:{f.name}")))
+        if f.kind == "drops":
+            drops = F.try_variant_get(doc, f"$.{f.name}", "array<variant>")
+            for name, json_type, stored in DROP_VALUES:
+                codes.append(F.when(F.exists(drops, _unfit(name, json_type, stored)), F.lit(f"drop:{name}")))
+    return F.array_sort(F.array_compact(F.array(*codes)))
+
+
 def winning_copies(raw: DataFrame, kind: EventKind) -> DataFrame:
     """The copy of each event that the silver table keeps, as landed JSON,
-    with its violation codes."""
+    with its violation codes. A copy that breaks no rule but does not fit the
+    silver columns has codes too."""
     meta = F.from_json("record_metadata", "CreateTime BIGINT, partition INT, offset BIGINT")
     keyed = raw.select(
         "record_content",
@@ -270,4 +303,6 @@ def winning_copies(raw: DataFrame, kind: EventKind) -> DataFrame:
         meta.getField("partition").alias("kafka_partition"),
         meta.getField("offset").alias("kafka_offset"),
     )
-    return with_violations(dedup_latest(keyed, "event_id", latest_first()), kind)
+    checked = with_violations(dedup_latest(keyed, "event_id", latest_first()), kind)
+    codes = F.when(F.size("violations") == 0, _unstorable(kind)).otherwise(F.col("violations"))
+    return checked.withColumn("violations", codes)

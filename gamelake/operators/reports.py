@@ -227,3 +227,31 @@ def live_feed(events: dict[str, DataFrame], kinds: Sequence[str] = FEED_KINDS, n
         return spark.createDataFrame([], FEED_SCHEMA)
     order = [F.col("event_timestamp").desc_nulls_last(), F.col("event_id").asc_nulls_last()]
     return _ranked(rows, order, n).select("rank", "event_timestamp", "player_id", "event_type", "summary")
+
+
+def daily_scorecard(daily: DataFrame, cohorts: DataFrame, spending: DataFrame) -> DataFrame:
+    """One row for each day of the daily revenue mart: active, new, returning
+    and paying players, first-time buyers, revenue, revenue of the last seven
+    calendar days and the change against the same weekday a week earlier
+    (null if that day has no row)."""
+    new = cohorts.select(F.col("cohort_date").alias("activity_date"), F.col("cohort_size").alias("new_players"))
+    first = spending.groupBy(F.col("purchase_date").alias("activity_date")).agg(
+        F.sum("first_time_buyers").alias("first_time_buyers")
+    )
+    joined = daily.join(new, "activity_date", "left").join(first, "activity_date", "left")
+    # The mart has one row for each calendar day, so one window over it stays small.
+    by_day = Window.orderBy(F.unix_date("activity_date"))
+    revenue = F.sum("total_revenue")
+    money = T.DecimalType(22, 2)
+    newcomers = F.coalesce("new_players", F.lit(0)).cast("long")
+    return joined.select(
+        "activity_date",
+        "dau",
+        newcomers.alias("new_players"),
+        (F.col("dau") - newcomers).alias("returning_players"),
+        "paying_users",
+        F.coalesce("first_time_buyers", F.lit(0)).cast("long").alias("first_time_buyers"),
+        "total_revenue",
+        revenue.over(by_day.rangeBetween(-6, 0)).cast(money).alias("revenue_7d"),
+        (F.col("total_revenue") - revenue.over(by_day.rangeBetween(-7, -7))).cast(money).alias("revenue_change"),
+    )

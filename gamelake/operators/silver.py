@@ -16,6 +16,7 @@ from gamelake.functions.events import (
     TRADES,
     UPGRADES,
     EventKind,
+    Field,
     content_schema,
 )
 
@@ -41,8 +42,8 @@ def silver_columns(kind: EventKind) -> list[str]:
 def parse_raw(raw: DataFrame, kind: EventKind) -> DataFrame:
     """Parse the two JSON columns of a raw table into structs `c` and `m`.
 
-    Fields are read by exact name; a missing key or JSON null gives null and
-    extra keys are ignored. A value of the wrong JSON type fails the job.
+    Fields are read by exact name and extra keys are ignored. Text and prices
+    are still variants here.
     """
     strict = {"mode": "FAILFAST"}
     return raw.select(
@@ -55,8 +56,30 @@ def _ms_to_ntz_sql(expr: str) -> str:
     return f"timestampadd(MILLISECOND, {expr}, {EPOCH_NTZ})"
 
 
+def _typed_value(value: str, name: str, kind: str) -> str:
+    """SQL for a text or price held in a variant; any other JSON type fails."""
+    as_type, json_types = ("DECIMAL(12,2)", "BIGINT|DECIMAL.*|DOUBLE") if kind == "float" else ("STRING", "STRING")
+    return (
+        f"CASE WHEN {value} IS NULL OR is_variant_null({value}) THEN NULL"
+        f" WHEN schema_of_variant({value}) RLIKE '^({json_types})$' THEN CAST({value} AS {as_type})"
+        f" ELSE CAST(raise_error('wrong JSON type of {name}') AS {as_type}) END"
+    )
+
+
+def _field_sql(f: Field) -> str:
+    """SQL for the typed value of one field of the parsed document `c`."""
+    src = f"c.`{f.name}`"
+    if f.name == "event_timestamp":
+        return _ms_to_ntz_sql(src)
+    if f.kind == "drops":
+        card, rarity = (_typed_value(f"d.{n}", n, "string") for n in ("card_id", "card_rarity"))
+        return f"transform({src}, d -> named_struct('card_id', {card}, 'card_rarity', {rarity}, 'quantity', d.quantity))"
+    return _typed_value(src, f.name, f.kind) if f.kind in ("string", "enum", "float") else src
+
+
 def extract_typed(raw: DataFrame, kind: EventKind) -> DataFrame:
-    """Typed rows of a raw table, one per landed copy.
+    """Typed rows of a raw table, one per landed copy. A missing key or JSON
+    null gives null; a value of the wrong JSON type fails the job.
 
     Epoch milliseconds become UTC wall-clock TIMESTAMP_NTZ; offset, partition
     and CreateTime are lifted from the metadata. Prices are rounded half-up to
@@ -64,9 +87,8 @@ def extract_typed(raw: DataFrame, kind: EventKind) -> DataFrame:
     """
     exprs = []
     for f in kind.fields:
-        src = f"c.`{f.name}`"
         name = "cards_received_raw" if (kind is CHESTS and f.name == "cards_received") else f.name
-        exprs.append(f"{_ms_to_ntz_sql(src) if f.name == 'event_timestamp' else src} AS `{name}`")
+        exprs.append(f"{_field_sql(f)} AS `{name}`")
     exprs += [
         "CAST(m.offset AS BIGINT) AS kafka_offset",
         "CAST(m.partition AS INT) AS kafka_partition",

@@ -3,19 +3,19 @@ quarantine split of the silver tables."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gamelake.functions.events import KINDS
-from gamelake.operators import quality
+from gamelake.operators import quality, reports
 from gamelake.operators.silver import extract_typed, silver_columns
-from gamelake.plans.layers import Layers
+from gamelake.plans.layers import GOLD_TABLES, SILVER_TABLES, Layers, layer_versions, open_layers
 from gamelake.plans.marts import CHEST_CARD_COLUMNS, _write_by_day
-from gamelake.sources.tables import output_root, write_table
-
-SILVER_TABLES = [k.silver_table for k in KINDS] + ["silver_chest_cards", "player_profiles"]
-GOLD_TABLES = ["daily_revenue", "retention_cohorts", "ltv_by_segment", "card_economy", "spending_distribution"]
+from gamelake.sources.tables import completed, mark_complete, output_root, write_table
+from gamelake.streaming.ingest import ingest_topics_to_raw
 
 
 def build_layers(spark: SparkSession, root: str, out: str) -> dict[str, DataFrame]:
@@ -49,15 +49,20 @@ def register(tables: dict[str, DataFrame]) -> None:
 
 
 def materialize_layers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Build and write the eleven derived tables into a fresh folder, register
+    """Build the eleven derived tables, store them in the folder `out`, register
     each under its name and report their row counts.
 
-    Every run writes complete tables into a folder of its own and the names
-    then point at it, so a name never shows a partial table or a stale
-    partition of an earlier run.
+    Every run writes complete tables into a folder of its own below `out` and
+    then marks that version as the newest, so readers never see a partial
+    table or a stale partition. Reports and `run_query` take `out` as their
+    root in any later session. Older versions stay for readers that are still
+    on them.
     """
     out = out or output_root(spark, "layers")
-    tables = build_layers(spark, root, out)
+    version = max(completed(spark, layer_versions(out)), default=0) + 1
+    folder = f"{out}/layers/{uuid.uuid4().hex[:12]}"
+    tables = build_layers(spark, root, folder)
+    mark_complete(spark, layer_versions(out), version, folder, root)
     register(tables)
     parts = []
     for name in SILVER_TABLES + GOLD_TABLES:
@@ -85,12 +90,38 @@ def run_query(spark: SparkSession, root: str, sql: str = DEFAULT_QUERY) -> DataF
     """Run a SQL statement over the raw, silver and gold tables by name.
 
     The tables are registered as lazy views, so the statement reads only
-    the tables and columns it names.
+    the tables and columns it names. If `root` holds stored layers, those are
+    the tables.
     """
-    register(Layers(spark, root).views())
+    register(open_layers(spark, root).views())
     return spark.sql(sql)
 
 
+def daily_scorecard(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Players, newcomers and revenue for each day. Stores the layers in `out`
+    and answers from the stored marts alone; `stored_scorecard` does the same
+    for layers stored earlier."""
+    out = out or output_root(spark, "layers")
+    materialize_layers(spark, root, out)
+    return stored_scorecard(spark, out)
+
+
+def stored_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily scorecard of the marts stored in a folder."""
+    marts = open_layers(spark, folder)
+    return reports.daily_scorecard(marts.daily_revenue, marts.retention_cohorts, marts.spending_distribution)
+
+
+def log_to_marts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Land the message log, build all layers from the landed tables and return
+    daily revenue. A further run with the same `out` lands only new messages
+    and replaces the layers."""
+    out = out or output_root(spark, "flow")
+    ingest_topics_to_raw(spark, root, out)
+    materialize_layers(spark, out, out)
+    return open_layers(spark, out).daily_revenue
+
+
 def quarantine_invalid_events(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Split each silver table into valid events and a quarantine.
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gamelake.functions.events import KINDS
 from gamelake.operators import gold, silver
-from gamelake.sources.tables import read_raw, read_table, read_topic_records, shared_dir
+from gamelake.sources.tables import RAW_SCHEMA, completed, read_raw, read_table, read_topic_records, shared_dir
 
 
 class _LazyTables(Mapping):
@@ -158,3 +158,41 @@ class Layers:
             if k.silver_table == name:
                 return self.events[k.name]
         raise KeyError(name)
+
+
+SILVER_TABLES = [k.silver_table for k in KINDS] + ["silver_chest_cards", "player_profiles"]
+GOLD_TABLES = ["daily_revenue", "retention_cohorts", "ltv_by_segment", "card_economy", "spending_distribution"]
+
+
+def layer_versions(folder: str) -> str:
+    """Where the complete versions of the layers stored in a folder are noted."""
+    return f"{folder.rstrip('/')}/layer_versions"
+
+
+def open_layers(spark: SparkSession, root: str) -> Layers:
+    """The layers of a folder.
+
+    In a folder that stored layers were written to, the silver and gold tables
+    are those of its newest complete version, and raw and lookup tables those
+    they were built from. In any other folder they are built from its raw
+    tables.
+    """
+    versions = completed(spark, layer_versions(root))
+    if not versions:
+        return Layers(spark, root)
+    newest = versions[max(versions)]
+    no_rows = {k.name: spark.createDataFrame([], RAW_SCHEMA) for k in KINDS}
+    empty = Layers(spark, newest.source, raw=no_rows)
+
+    def by_day(name: str, like: DataFrame) -> DataFrame:
+        # Partitioned tables without rows have no file to take a schema from.
+        return spark.read.schema(like.schema).parquet(f"{newest.folder}/{name}").select(*like.columns)
+
+    events = _LazyTables({k.name: (lambda k=k: by_day(k.silver_table, empty.events[k.name])) for k in KINDS})
+    stored = Layers(spark, newest.source, events=events)
+    marts = {name: spark.read.parquet(f"{newest.folder}/{name}") for name in GOLD_TABLES}
+    return stored.using(
+        chest_cards=by_day("silver_chest_cards", empty.chest_cards),
+        profiles=spark.read.parquet(f"{newest.folder}/player_profiles"),
+        **marts,
+    )

@@ -12,7 +12,8 @@ import tempfile
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gamelake.functions.events import EventKind
@@ -21,6 +22,9 @@ RAW_SCHEMA = T.StructType(
     [T.StructField("record_content", T.StringType()), T.StructField("record_metadata", T.StringType())]
 )
 
+LANDING_PARTITION = "target_table"
+LANDED_RAW_SCHEMA = T.StructType([*RAW_SCHEMA.fields, T.StructField(LANDING_PARTITION, T.StringType())])
+
 TOPIC_RECORD_SCHEMA = T.StructType(
     [
         T.StructField("key", T.BinaryType()),
@@ -36,6 +40,11 @@ TOPIC_RECORD_SCHEMA = T.StructType(
 LOOKUPS = ("card_catalog", "upgrade_costs", "chest_types", "gem_packs")
 
 
+def landing_sink(root: str) -> str:
+    """The dataset that the landing stream writes under its folder."""
+    return f"{root.rstrip('/')}/tables"
+
+
 def table_path(root: str, name: str) -> str:
     """Location of a table under a root folder: a folder named after the
     table, or a `<name>.parquet` file or folder when only that exists. On a
@@ -64,9 +73,27 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return _read_parquet(spark, root, name)
 
 
+def raw_source(spark: SparkSession, root: str, kind: EventKind) -> tuple[str, DataFrame]:
+    """Where a raw landing table lies under the root folder, and its rows.
+
+    The folder may hold the table itself, or the log as the landing stream
+    wrote it: one dataset in which each raw table is a partition.
+    """
+    plain = table_path(root, kind.raw_table)
+    for path in dict.fromkeys([plain, f"{plain.removesuffix('.parquet')}.parquet"]):
+        try:
+            return path, spark.read.schema(RAW_SCHEMA).parquet(path)
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+    sink = landing_sink(root)
+    landed = spark.read.schema(LANDED_RAW_SCHEMA).parquet(sink).filter(F.col(LANDING_PARTITION) == kind.raw_table)
+    return f"{sink}/{LANDING_PARTITION}={kind.raw_table}", landed.select(*RAW_SCHEMA.names)
+
+
 def read_raw(spark: SparkSession, root: str, kind: EventKind) -> DataFrame:
     """One raw landing table: record_content and record_metadata as JSON text."""
-    return _read_parquet(spark, root, kind.raw_table, RAW_SCHEMA)
+    return raw_source(spark, root, kind)[1]
 
 
 def read_topic_records(spark: SparkSession, root: str) -> DataFrame:
@@ -114,3 +141,24 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> Da
     else:
         df.write.parquet(path)
     return spark.read.schema(schema).parquet(path)
+
+
+MARK_SCHEMA = "number BIGINT, folder STRING, source STRING"
+
+
+def mark_complete(spark: SparkSession, marks: str, number: int, folder: str, source: str | None = None) -> None:
+    """Note under `marks` that version `number` lies complete in `folder`.
+    A version counts only from here on, so a job that dies while it writes
+    leaves the version before it in place."""
+    spark.createDataFrame([(number, folder, source)], MARK_SCHEMA).coalesce(1).write.mode("append").json(marks)
+
+
+def completed(spark: SparkSession, marks: str) -> dict[int, Row]:
+    """The complete versions noted under `marks`, by ascending number."""
+    try:
+        rows = spark.read.schema(MARK_SCHEMA).json(marks).collect()
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return {}
+    return {r.number: r for r in sorted(rows, key=lambda r: (r.number, r.folder))}

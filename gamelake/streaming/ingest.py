@@ -16,9 +16,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamelake.functions.events import KINDS, EventKind
+from gamelake.functions.events import KINDS
 from gamelake.operators import ingest
-from gamelake.sources.tables import TOPIC_RECORD_SCHEMA, output_root, table_path
+from gamelake.sources.tables import TOPIC_RECORD_SCHEMA, landing_sink, output_root, read_raw, table_path
 
 DEAD_LETTER_TABLE = "dead_letters"
 
@@ -114,13 +114,6 @@ def read_landed(spark: SparkSession, sink: str) -> DataFrame:
     return spark.read.parquet(sink)
 
 
-def landed_raw_table(spark: SparkSession, sink: str, kind: EventKind) -> DataFrame:
-    """One raw table of the landing sink: record_content and record_metadata."""
-    return read_landed(spark, sink).filter(F.col("target_table") == kind.raw_table).select(
-        "record_content", "record_metadata"
-    )
-
-
 def ingest_topics_to_raw(
     spark: SparkSession,
     root: str,
@@ -131,14 +124,15 @@ def ingest_topics_to_raw(
     dead-letter table, then return the landed messages.
 
     Calling it again with the same `out` resumes from the checkpoint there.
+    Jobs over raw tables take `out` as their root folder.
     """
     out = out or output_root(spark, "landing")
     opts = {"maxFilesPerTrigger": str(max_files_per_trigger)} if max_files_per_trigger else None
     stream = read_topics(spark, table_path(root, "topic_records"), options=opts)
-    q = start_landing(stream, f"{out}/tables", f"{out}/checkpoint")
+    q = start_landing(stream, landing_sink(out), f"{out}/checkpoint")
     q.awaitTermination()
     return (
-        read_landed(spark, f"{out}/tables")
+        read_landed(spark, landing_sink(out))
         .filter(F.col("target_table") != DEAD_LETTER_TABLE)
         .select(*LANDED_COLUMNS)
     )
@@ -146,7 +140,7 @@ def ingest_topics_to_raw(
 
 def landed_tables(spark: SparkSession, out: str) -> dict[str, DataFrame]:
     """The four raw tables landed under `out`, keyed by event kind name."""
-    return {k.name: landed_raw_table(spark, f"{out}/tables", k) for k in KINDS}
+    return {k.name: read_raw(spark, out, k) for k in KINDS}
 
 
 def throughput_updates(records: DataFrame, every_seconds: int = 10) -> DataFrame:

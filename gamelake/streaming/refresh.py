@@ -25,7 +25,7 @@ import os
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from gamelake.functions.events import CHESTS, DROPS_TYPE, KINDS, TRADES, UPGRADES, EventKind
@@ -33,16 +33,31 @@ from gamelake.operators.gold import card_economy
 from gamelake.operators.silver import chest_cards, extract_typed, player_days, silver_columns
 from gamelake.plans.catalog import GOLD_TABLES
 from gamelake.plans.layers import Layers
-from gamelake.sources.tables import RAW_SCHEMA, output_root, table_path, write_table
+from gamelake.sources.tables import (
+    LANDED_RAW_SCHEMA,
+    LANDING_PARTITION,
+    RAW_SCHEMA,
+    completed,
+    mark_complete,
+    output_root,
+    raw_source,
+    write_table,
+)
 
 ORDER_KEYS = ["kafka_ingested_at", "kafka_partition", "kafka_offset"]
 
 
 def read_raw_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A raw table (a folder of Parquet files, or one file) as a stream."""
+    """A raw table (a folder of Parquet files, one file, or a partition of the
+    landing stream's dataset) as a stream."""
     reader = spark.readStream.schema(RAW_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    sink, _, table = source.partition(f"/{LANDING_PARTITION}=")
+    if table:
+        # Read through the dataset's own log, which lists committed files only.
+        landed = reader.schema(LANDED_RAW_SCHEMA).parquet(sink)
+        return landed.filter(F.col(LANDING_PARTITION) == table).select(*RAW_SCHEMA.names)
     if os.path.isfile(source):
         reader = reader.option("pathGlobFilter", os.path.basename(source))
         source = os.path.dirname(source)
@@ -168,7 +183,7 @@ def _silver_as_of(
         latest = _latest_winners(log).select("w.*").select(*cols)
         return _on_days(latest, F.to_date("event_timestamp"), days)
     snapshot = _on_days(
-        spark.read.parquet(f"{state}/snapshots/{kind.silver_table}/upto={snap}"), F.col("event_date"), days
+        spark.read.parquet(_snapshots(spark, state, kind)[snap].folder), F.col("event_date"), days
     )
     recent = _latest_winners(log.filter(F.col("batch_id") > snap))
     changed = recent.select("_id")
@@ -177,37 +192,35 @@ def _silver_as_of(
     return kept.unionByName(newer)
 
 
-def _snapshots(spark: SparkSession, state: str, kind: EventKind) -> list[int]:
-    return _partition_values(spark, f"{state}/snapshots/{kind.silver_table}", "upto")
+def _snapshots(spark: SparkSession, state: str, kind: EventKind) -> dict[int, Row]:
+    """The complete snapshots by the last micro-batch each covers."""
+    return completed(spark, f"{state}/snapshot_marks/{kind.silver_table}")
 
 
 def maintained_silver(spark: SparkSession, state: str, kind: EventKind) -> DataFrame:
     """The maintained silver table: the newest winner per event_id, read as
     the newest snapshot plus the winners logged since."""
-    snaps = _snapshots(spark, state, kind)
-    return _silver_as_of(spark, state, kind, snaps[-1] if snaps else None, None)
+    return _silver_as_of(spark, state, kind, max(_snapshots(spark, state, kind), default=None), None)
 
 
 def compact_silver(spark: SparkSession, state: str, kind: EventKind) -> int | None:
     """Write the maintained table as a new snapshot covering every logged
     micro-batch; returns the last batch it covers (None without a log).
 
-    Each snapshot goes to a folder of its own and nothing is removed; if the
-    folder for that batch already exists the compaction is left out.
+    Each snapshot goes to a folder of its own and counts once it is marked
+    complete; nothing is removed.
     """
     batches = _partition_values(spark, f"{state}/winners/{kind.silver_table}", "batch_id")
     if not batches:
         return None
     upto = batches[-1]
-    snaps = _snapshots(spark, state, kind)
-    if snaps and snaps[-1] >= upto:
-        return snaps[-1]
-    current = _silver_as_of(spark, state, kind, snaps[-1] if snaps else None, upto)
-    path = f"{state}/snapshots/{kind.silver_table}/upto={upto}"
-    try:
-        write_table(current.withColumn("event_date", F.to_date("event_timestamp")), path, partition_by="event_date")
-    except AnalysisException:
-        return snaps[-1] if snaps else None
+    newest = max(_snapshots(spark, state, kind), default=None)
+    if newest is not None and newest >= upto:
+        return newest
+    current = _silver_as_of(spark, state, kind, newest, upto)
+    path = f"{state}/snapshots/{kind.silver_table}/{_version()}"
+    write_table(current.withColumn("event_date", F.to_date("event_timestamp")), path, partition_by="event_date")
+    mark_complete(spark, f"{state}/snapshot_marks/{kind.silver_table}", upto, path)
     return upto
 
 
@@ -218,41 +231,42 @@ def refresh_silver(
     max_files_per_trigger: int | None = None,
     compact_after: int | None = 20,
 ) -> dict[str, DataFrame]:
-    """Run the four winner streams over everything available and return the
-    maintained silver tables keyed by event kind name.
+    """Run the winner streams of the given raw tables over everything available
+    and return the maintained silver tables keyed by event kind name.
 
-    raw_sources maps each event kind name to its raw table (a folder that
-    receives new files, or one file). When at least `compact_after`
+    raw_sources maps event kind names to raw tables (a folder that receives
+    new files, or one file). When at least `compact_after`
     micro-batches were logged since the newest snapshot, a new snapshot is
     written first, so reads stay proportional to recent changes.
     """
+    kinds = [k for k in KINDS if k.name in raw_sources]
     queries = []
-    for k in KINDS:
+    for k in kinds:
         stream = read_raw_stream(spark, raw_sources[k.name], max_files_per_trigger)
         queries.append(start_silver_stream(stream, k, state))
     for q in queries:
         q.awaitTermination()
-    for k in KINDS:
+    for k in kinds:
         if compact_after is None:
             continue
         batches = _partition_values(spark, f"{state}/winners/{k.silver_table}", "batch_id")
-        snaps = _partition_values(spark, f"{state}/snapshots/{k.silver_table}", "upto")
-        since = [b for b in batches if not snaps or b > snaps[-1]]
+        newest = max(_snapshots(spark, state, k), default=-1)
+        since = [b for b in batches if b > newest]
         if len(since) >= compact_after:
             compact_silver(spark, state, k)
-    return {k.name: maintained_silver(spark, state, k) for k in KINDS}
+    return {k.name: maintained_silver(spark, state, k) for k in kinds}
 
 
-def raw_sources_under(root: str) -> dict[str, str]:
-    """The raw table locations under a root folder."""
-    return {k.name: table_path(root, k.raw_table) for k in KINDS}
+def raw_sources_under(spark: SparkSession, root: str, kinds: tuple[EventKind, ...] = KINDS) -> dict[str, str]:
+    """The locations of raw tables under a root folder."""
+    return {k.name: raw_source(spark, root, k)[0] for k in kinds}
 
 
 def stream_silver_refresh(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Keep the four silver tables current from the raw tables read as
     streams; returns each event's winning copy and its event date."""
     state = state or output_root(spark, "silver-stream")
-    events = refresh_silver(spark, raw_sources_under(root), state)
+    events = refresh_silver(spark, raw_sources_under(spark, root), state)
     parts = [
         events[k.name].select(
             F.lit(k.silver_table).alias("table_name"),
@@ -315,14 +329,14 @@ def refresh_profiles(
 def stream_chest_cards(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Keep the chest-drop table current as chest openings arrive."""
     state = state or output_root(spark, "chest-cards-stream")
-    events = refresh_silver(spark, raw_sources_under(root), state)
+    events = refresh_silver(spark, raw_sources_under(spark, root, (CHESTS,)), state)
     return refresh_chest_cards(spark, state, events)
 
 
 def stream_profiles(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Keep player profiles current as events arrive."""
     state = state or output_root(spark, "profiles-stream")
-    events = refresh_silver(spark, raw_sources_under(root), state)
+    events = refresh_silver(spark, raw_sources_under(spark, root), state)
     summary = refresh_summary(spark, state, events)
     return refresh_profiles(spark, events, f"{state}/tables/{_version()}", summary)
 
@@ -331,7 +345,7 @@ def _as_of(spark: SparkSession, state: str, kind: EventKind, upto: int | None, d
     """The maintained silver table as it stood after micro-batch `upto`,
     optionally only on the given UTC days."""
     snaps = [n for n in _snapshots(spark, state, kind) if upto is None or n <= upto]
-    return _silver_as_of(spark, state, kind, snaps[-1] if snaps else None, upto, days)
+    return _silver_as_of(spark, state, kind, max(snaps, default=None), upto, days)
 
 
 def _last_batch(spark: SparkSession, state: str, kind: EventKind) -> int | None:
@@ -498,7 +512,7 @@ def stream_marts(spark: SparkSession, root: str, state: str | None = None) -> Da
     refreshes, so a refresh recomputes only the player-days late or
     corrected events touched."""
     state = state or output_root(spark, "marts-stream")
-    events = refresh_silver(spark, raw_sources_under(root), state)
+    events = refresh_silver(spark, raw_sources_under(spark, root), state)
     summary = refresh_summary(spark, state, events)
     economy = refresh_card_economy(spark, state, events)
     marts = refresh_marts(spark, events, f"{state}/tables/{_version()}", summary, economy)

@@ -34,13 +34,13 @@ def test_silver_stream_equals_batch_across_restart(spark, scratch):
     dest = f"{scratch}/raw"
     state = f"{scratch}/state"
     _write_parts(spark, src, dest, 4, [0, 1], seed=1)
-    first = refresh.refresh_silver(spark, refresh.raw_sources_under(dest), state, max_files_per_trigger=1)
+    first = refresh.refresh_silver(spark, refresh.raw_sources_under(spark, dest), state, max_files_per_trigger=1)
     batch = Layers(spark, dest).events
     for k in KINDS:
         assert _rows(first[k.name]) == _rows(batch[k.name]), k.name
     # Late parts arrive, and part 0 is delivered again.
     _write_parts(spark, src, dest, 4, [2, 3, 0], seed=2)
-    again = refresh.refresh_silver(spark, refresh.raw_sources_under(dest), state, max_files_per_trigger=2)
+    again = refresh.refresh_silver(spark, refresh.raw_sources_under(spark, dest), state, max_files_per_trigger=2)
     whole = Layers(spark, src).events
     for k in KINDS:
         assert _rows(again[k.name]) == _rows(whole[k.name]), k.name
@@ -63,10 +63,10 @@ def test_compacted_silver_equals_batch(spark, scratch):
     dest = f"{scratch}/raw"
     state = f"{scratch}/state"
     _write_parts(spark, src, dest, 4, [3, 1], seed=4)
-    refresh.refresh_silver(spark, refresh.raw_sources_under(dest), state, max_files_per_trigger=1, compact_after=1)
+    refresh.refresh_silver(spark, refresh.raw_sources_under(spark, dest), state, max_files_per_trigger=1, compact_after=1)
     _write_parts(spark, src, dest, 4, [0, 2, 1], seed=5)
     events = refresh.refresh_silver(
-        spark, refresh.raw_sources_under(dest), state, max_files_per_trigger=1, compact_after=None
+        spark, refresh.raw_sources_under(spark, dest), state, max_files_per_trigger=1, compact_after=None
     )
     whole = Layers(spark, src).events
     for k in KINDS:
@@ -81,14 +81,14 @@ def test_summary_is_maintained_across_refreshes(spark, scratch):
     dest = f"{scratch}/raw"
     state = f"{scratch}/state"
     _write_parts(spark, src, dest, 5, [4, 2], seed=6)
-    events = refresh.refresh_silver(spark, refresh.raw_sources_under(dest), state, max_files_per_trigger=1)
+    events = refresh.refresh_silver(spark, refresh.raw_sources_under(spark, dest), state, max_files_per_trigger=1)
     first = refresh.refresh_summary(spark, state, events)
     assert _rows(first) == _rows(Layers(spark, dest).days)
     assert _rows(refresh.refresh_card_economy(spark, state, events)) == _rows(Layers(spark, dest).card_economy)
     assert _rows(refresh.refresh_chest_cards(spark, state, events)) == _rows(Layers(spark, dest).chest_cards)
     # Late parts, with corrected copies that move events between days, and a replay.
     _write_parts(spark, src, dest, 5, [0, 3, 1, 2], seed=7)
-    events = refresh.refresh_silver(spark, refresh.raw_sources_under(dest), state, max_files_per_trigger=2)
+    events = refresh.refresh_silver(spark, refresh.raw_sources_under(spark, dest), state, max_files_per_trigger=2)
     second = refresh.refresh_summary(spark, state, events)
     assert _rows(second) == _rows(Layers(spark, src).days)
     again = refresh.refresh_summary(spark, state, events)
@@ -107,14 +107,14 @@ def test_corrections_move_events_between_days(spark, scratch):
     base, late = golden_raw(spark), corrections(spark)
     for k in KINDS:
         base[k.name].write.mode("append").parquet(f"{dest}/{k.raw_table}")
-    events = refresh.refresh_silver(spark, refresh.raw_sources_under(dest), state, compact_after=1)
+    events = refresh.refresh_silver(spark, refresh.raw_sources_under(spark, dest), state, compact_after=1)
     refresh.refresh_summary(spark, state, events)
     refresh.refresh_card_economy(spark, state, events)
     refresh.refresh_chest_cards(spark, state, events)
     assert all(refresh._snapshots(spark, state, k) for k in KINDS)
     for k in KINDS:
         late[k.name].write.mode("append").parquet(f"{dest}/{k.raw_table}")
-    events = refresh.refresh_silver(spark, refresh.raw_sources_under(dest), state)
+    events = refresh.refresh_silver(spark, refresh.raw_sources_under(spark, dest), state)
     summary = refresh.refresh_summary(spark, state, events)
     whole = Layers(spark, dest)
     for k in KINDS:
