@@ -78,7 +78,8 @@ def find_runs(contents: list[bytes]) -> dict[str, np.ndarray]:
         "doc": doc[a],
         "start": a - (stops - sizes)[doc[a]],
         "n": b - a + 1,
-        "gram": (grams[at[a]] >> np.uint64(32)).astype(np.int64),
+        # All 64 bits: the upper half of a smallest hash is small, so many would meet by chance.
+        "gram": grams[at[a]].view(np.int64),
         "run": run.view(np.int64),
     }
 
