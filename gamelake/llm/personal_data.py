@@ -112,13 +112,31 @@ def cut(text: Column, kind: Kind) -> tuple[Column, Column]:
     )
 
 
+def around(gaps: Column, found: Column, i: Column) -> Column:
+    """The BEFORE characters ahead of match i and the BEHIND after it, with a
+    line end between. They may reach across other matches. Each match has a
+    character at least, so as many matches as characters are enough."""
+    first = F.greatest(i - (BEFORE - 1), F.lit(0))
+    join = lambda parts: F.array_join(parts, "")
+    ahead = F.zip_with(
+        F.slice(gaps, first + 1, i - first + 1),
+        F.slice(found, first + 1, i - first),
+        lambda gap, match: F.right(F.concat(gap, F.coalesce(match, F.lit(""))), F.lit(BEFORE)),
+    )
+    after = F.zip_with(
+        F.slice(gaps, i + 2, F.lit(BEHIND)),
+        F.slice(found, i + 2, F.lit(BEHIND)),
+        lambda gap, match: F.left(F.concat(F.coalesce(gap, F.lit("")), F.coalesce(match, F.lit(""))), F.lit(BEHIND)),
+    )
+    return F.concat(F.right(join(ahead), F.lit(BEFORE)), F.lit("\n"), F.left(join(after), F.lit(BEHIND)))
+
+
 def scores(kind: Kind) -> Column:
     """Score of every match of a kind; 0 if its check fails."""
-    gaps, found = f"gaps_{kind.name}", f"found_{kind.name}"
+    gaps, found = F.col(f"gaps_{kind.name}"), F.col(f"found_{kind.name}")
 
     def score(match: Column, i: Column) -> Column:
-        before, behind = F.right(F.get(gaps, i), F.lit(BEFORE)), F.left(F.get(gaps, i + 1), F.lit(BEHIND))
-        near = F.concat(before, F.lit("\n"), behind).rlike(f"(?i){kind.context}")
+        near = around(gaps, found, i).rlike(f"(?i){kind.context}")
         total = F.when(near, kind.score + 0.5).otherwise(kind.score)
         return F.when(kind.valid(match), F.least(F.lit(1.0), total)).otherwise(0.0)
 

@@ -50,6 +50,18 @@ def test_context_decides_where_the_pattern_is_weak(spark):
     assert found == [[("ssn", 4, 15)], [], [("secret", 9, 29)], []]
 
 
+def test_context_reaches_across_other_matches(spark):
+    # Keys and numbers made up for the test.
+    key, other = "0a1b2c3d4e5f6a7b8c9d", "9d8c7b6a5f4e3d2c1b0a"
+    named, far = f"AWS_SECRET_ACCESS_KEY={key}", "123-45-6789 " * 8
+    found = spans(spark, [named, f"token {key} {other}", "ssn 123-45-6789, 123-45-6780", far + "is ssn", f"{key} {'-' * 20}token"])
+    assert found[0] == [("secret", 22, 42)]
+    assert found[1] == [("secret", 6, 26), ("secret", 27, 47)]
+    assert found[2] == [("ssn", 4, 15), ("ssn", 17, 28)]
+    assert found[3] == [("ssn", 72, 83), ("ssn", 84, 95)]
+    assert found[4] == []
+
+
 def test_odd_texts_have_no_spans(spark):
     assert spans(spark, ODD_TEXTS) == [[] for _ in ODD_TEXTS]
     assert spans(spark, []) == []
