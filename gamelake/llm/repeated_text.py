@@ -5,15 +5,18 @@ strings have the same smallest gram within them, so strings are dealt out by it
 and equal ones meet. Neighbouring strings with the same smallest gram form a
 run. Runs that are equal as a whole, as in copies, are settled by a hash: all
 but the earliest go. Only runs that share a gram but differ are compared string
-by string, in the order of their suffixes.
+by string: in the order of their suffixes, or, where a gram is so frequent that one
+task can't hold its runs, dealt out once more by a hash of each string.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,8 +25,11 @@ from gamelake.llm.texts import piece_bounds
 from gamelake.sources.tables import output_root, write_table
 
 LENGTH, GRAM = 100, 32
-#: Bytes of runs whose suffixes are put in order at a time.
+#: Bytes of differing runs with the same gram whose suffixes are put in order;
+#: the strings of more frequent grams are dealt out each by itself.
 CHUNK = 100_000
+#: Strings of frequent grams that a task compares before it sends them on.
+STRINGS = 200_000
 
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
@@ -90,8 +96,8 @@ def text_mark(text: Column) -> Column:
 
 
 def settle_copies(texts: DataFrame) -> DataFrame:
-    """Runs that must go, and runs still to be compared: doc, place, n, gram
-    and gone.
+    """Runs that must go, and runs still to be compared: doc, place, n, gram,
+    gone, and frequent if the runs of the gram exceed CHUNK.
 
     Copies of a run within a piece of the corpus are told there and not sent to
     where the runs of a gram meet, so a gram gets one copy for each piece.
@@ -125,14 +131,66 @@ def settle_copies(texts: DataFrame) -> DataFrame:
     later = (F.first("doc").over(copies) != F.col("doc")) | (F.first("place").over(copies) != F.col("place"))
     differ = F.min("run").over(same_gram) != F.max("run").over(same_gram)
     settled = found.withColumns({"gone": F.col("told") | later, "differ": differ})
-    return settled.filter("gone or differ").select("doc", "place", "n", "gram", "gone")
+    size = F.sum(F.when(~F.col("gone"), F.col("n") + LENGTH - 1)).over(same_gram)
+    settled = settled.withColumn("frequent", F.coalesce(size > CHUNK, F.lit(False)))
+    return settled.filter("gone or differ").select("doc", "place", "n", "gram", "gone", "frequent")
+
+
+DEALT = "gram long, doc long, place long, n long, content binary, single boolean"
+
+
+def deal_strings(runs: DataFrame) -> DataFrame:
+    """`runs` (gram, doc, place, n, content, frequent) with those of frequent
+    grams taken apart into strings, each with a hash of its own as gram.
+
+    Of equal strings in a task only the first is sent on. The others are known
+    to go; they have no content.
+    """
+    keys = ["gram", "doc", "place", "n", "content"]
+
+    def apart(rows: list[tuple]) -> pa.RecordBatch:
+        first: dict[bytes, tuple[int, int]] = {}
+        out: list[tuple] = []
+        for doc, place, content in sorted(rows):
+            gone = None
+            for i in range(len(content) - LENGTH + 1):
+                string = content[i : i + LENGTH]
+                if first.setdefault(string, (doc, place + i)) == (doc, place + i):
+                    digest = int.from_bytes(blake2b(string, digest_size=8).digest(), "little", signed=True)
+                    out.append((digest, doc, place + i, 1, string, True))
+                    gone = None
+                elif gone is None:
+                    gone = len(out)
+                    out.append((place + i ^ doc, doc, place + i, 1, None, True))
+                else:
+                    out[gone] = (*out[gone][:3], out[gone][3] + 1, None, True)
+        types = [pa.int64()] * 4 + [pa.binary(), pa.bool_()]
+        return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*out), types)], [*keys, "single"])
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, n = [], 0
+        for batch in batches:
+            frequent = batch.column("frequent")
+            rest = batch.filter(pc.invert(frequent)).select(keys)
+            yield pa.RecordBatch.from_arrays([*rest.columns, pa.repeat(False, len(rest))], [*keys, "single"])
+            batch = batch.filter(frequent)
+            for row in zip(*(batch.column(k).to_pylist() for k in ("doc", "place", "content"))):
+                rows.append(row)
+                n += len(row[2]) - LENGTH + 1
+                if n >= STRINGS:
+                    yield apart(rows)
+                    rows, n = [], 0
+        if rows:
+            yield apart(rows)
+
+    return runs.select(*keys, "frequent").mapInArrow(run, DEALT)
 
 
 def compare_strings(runs: DataFrame) -> DataFrame:
-    """Strings of `runs` (gram, doc, place, content) that equal one with an
-    earlier place: doc, place and n, a row for each stretch of starts."""
+    """Strings of `runs` (gram, doc, place, n, content, frequent) that equal one
+    with an earlier place: doc, place and n, a row for each stretch of starts."""
 
-    def solve(rows: list[tuple], seen: set[bytes] | None) -> list[tuple[int, int, int]]:
+    def solve(rows: list[tuple]) -> list[tuple[int, int, int]]:
         text = b"\0".join(content for *_, content in rows)
         at, owner, starts = 0, {}, []
         for k, (*_, content) in enumerate(rows):
@@ -144,11 +202,8 @@ def compare_strings(runs: DataFrame) -> DataFrame:
             string = None if i is None else text[i : i + LENGTH]
             if string != last and group:
                 group.sort()  # rows come by place
-                known = seen is not None and last in seen
                 least = group[0]
-                gone += [(k, i) for k, i in group if known or (k, i) != least and place_of(rows[k], i) != place_of(rows[least[0]], least[1])]
-                if seen is not None:
-                    seen.add(last)
+                gone += [(k, i) for k, i in group if place_of(rows[k], i) != place_of(rows[least[0]], least[1])]
                 group = []
             last = string
             if i is not None:
@@ -165,26 +220,29 @@ def compare_strings(runs: DataFrame) -> DataFrame:
         return row[1], row[2] + i
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, size, seen, out = [], 0, None, []
+        rows, out = [], []
+        gram, first = None, {}  # of single strings: nearly always one for each gram
         for batch in batches:
-            for row in zip(*(batch.column(k).to_pylist() for k in ("gram", "doc", "place", "content"))):
+            for row in zip(*(batch.column(k).to_pylist() for k in ("gram", "doc", "place", "content", "n", "single"))):
+                if row[5]:
+                    if row[0] != gram:
+                        gram, first = row[0], {}
+                    if row[3] is None or first.setdefault(row[3], row[1:3]) != row[1:3]:
+                        out.append((row[1], row[2], row[4]))
+                    continue
                 if rows and rows[0][0] != row[0]:
-                    out += solve(rows, seen)
-                    rows, size, seen = [], 0, None
-                elif size > CHUNK:  # the same gram goes on: its strings so far are kept
-                    seen = set() if seen is None else seen
-                    out += solve(rows, seen)
-                    rows, size = [], 0
-                rows.append(row)
-                size += len(row[3])
+                    out += solve(rows)
+                    rows = []
+                rows.append(row[:4])
             if len(out) > 10_000:
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*out)], ["doc", "place", "n"])
                 out = []
-        out += solve(rows, seen) if rows else []
+        out += solve(rows) if rows else []
         if out:
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*out)], ["doc", "place", "n"])
 
-    return runs.repartition("gram").sortWithinPartitions("gram", "doc", "place").mapInArrow(run, "doc long, place long, n long")
+    dealt = deal_strings(runs).repartition("gram").sortWithinPartitions("gram", "doc", "place")
+    return dealt.mapInArrow(run, "doc long, place long, n long")
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -211,12 +269,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         return rows.groupBy("doc", "mark").agg(F.collect_list(F.struct("start", *columns)).alias("found"))
 
     # Rows that repeat a document add nothing, so each text is read once here.
-    opened = long_enough.select("doc", "mark", "text").join(by_text(settled.filter("not gone"), "n", "gram"), ["doc", "mark"])
+    opened = long_enough.select("doc", "mark", "text").join(by_text(settled.filter("not gone"), "n", "gram", "frequent"), ["doc", "mark"])
     cut = F.expr(
-        f"transform(found, r -> struct(r.gram, mark + r.start as place, substring(content, r.start + 1, cast(r.n as int) + {LENGTH - 1}) as content))"
+        f"transform(found, r -> struct(r.gram, r.n, r.frequent, mark + r.start as place, substring(content, r.start + 1, cast(r.n as int) + {LENGTH - 1}) as content))"
     )
     opened = opened.select("doc", "mark", F.col("text").cast("binary").alias("content"), "found")
-    different = compare_strings(opened.select("doc", F.inline(cut)).select("gram", "doc", "place", "content"))
+    different = compare_strings(opened.select("doc", F.inline(cut)))
     removed = by_text(settled.filter("gone").select("doc", "place", "n").union(different), "n")
 
     def strip(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

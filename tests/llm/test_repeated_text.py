@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gamelake.llm import repeated_text
-from gamelake.llm.repeated_text import LENGTH, remove_repeats
+from gamelake.llm.repeated_text import LENGTH, compare_strings, deal_strings, remove_repeats
 from gamelake.llm.suffix_order import suffix_order
 from tests.llm.rows import ODD_TEXTS, documents
 
@@ -41,7 +41,7 @@ def removed(spark, texts):
 
 
 def test_passages_copies_and_near_copies(spark, monkeypatch):
-    monkeypatch.setattr(repeated_text, "CHUNK", 1_000)  # one gram's strings in several parts
+    monkeypatch.setattr(repeated_text, "CHUNK", 1_000)  # some grams are frequent
     draw = random.Random(5)
     prose = lambda n: "".join(draw.choices("abcdé \n", k=n))
     line, text = prose(150), prose(900)
@@ -52,6 +52,23 @@ def test_passages_copies_and_near_copies(spark, monkeypatch):
     assert removed(spark, texts) == expected(texts)
 
 
+def test_strings_of_a_frequent_gram_are_dealt_out(spark):
+    draw = random.Random(7)
+    prose = lambda n: "".join(draw.choices("abcdefgh ", k=n)).encode()
+    line = prose(100)
+    rows = [(1, i, 0, 69, prose(68) + line, True) for i in range(400)]
+    runs = spark.createDataFrame(rows, "gram long, doc long, place long, n long, content binary, frequent boolean")
+    dealt = deal_strings(runs.coalesce(1)).groupBy("gram").count()
+    assert dealt.agg({"count": "max"}).first()[0] < 10
+    seen, expected = set(), set()
+    for _, doc, _, n, content, _ in rows:
+        strings = [content[i : i + LENGTH] for i in range(n)]
+        expected |= {(doc, i) for i, string in enumerate(strings) if string in seen}
+        seen.update(strings)
+    gone = compare_strings(runs.repartition(3)).collect()
+    assert sorted((r.doc, r.place + i) for r in gone for i in range(r.n)) == sorted(expected)
+
+
 def test_odd_documents(spark):
     texts = [t if t is None or len(t) < 9_000 else t[:2_000] for t in ODD_TEXTS]
     assert removed(spark, texts) == expected(texts)
