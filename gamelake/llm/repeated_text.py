@@ -266,9 +266,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     def by_text(rows: DataFrame, *columns: str) -> DataFrame:
         rows = rows.select("doc", mark, start, *columns)
-        return rows.groupBy("doc", "mark").agg(F.collect_list(F.struct("start", *columns)).alias("found"))
+        return rows.groupBy("doc", "mark").agg(F.collect_set(F.struct("start", *columns)).alias("found"))
 
-    # Rows that repeat a document add nothing, so each text is read once here.
+    # Rows that repeat a document name the same runs, which by_text makes one.
     opened = long_enough.select("doc", "mark", "text").join(by_text(settled.filter("not gone"), "n", "gram", "frequent"), ["doc", "mark"])
     cut = F.expr(
         f"transform(found, r -> struct(r.gram, r.n, r.frequent, mark + r.start as place, substring(content, r.start + 1, cast(r.n as int) + {LENGTH - 1}) as content))"

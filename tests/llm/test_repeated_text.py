@@ -78,3 +78,15 @@ def test_odd_documents(spark):
 def test_repeated_rows_are_one_document(spark):
     docs = documents(spark, ["x" * 50 + "y" * 60])
     assert [r.n_removed for r in remove_repeats(docs.union(docs)).collect()] == [0, 0]
+
+
+def test_many_repeated_rows_lose_no_text(spark):
+    draw = random.Random(3)
+    prose = lambda n: "".join(draw.choices("abcdefgh ", k=n))
+    line = prose(120)
+    texts = [prose(90) + line + prose(90), prose(90) + line + prose(90)]
+    docs = documents(spark, texts)
+    copies = docs.filter("doc_id = 0").crossJoin(spark.range(40)).drop("id")
+    rows = remove_repeats(copies.union(docs)).select("doc_id", "n_removed").collect()
+    least = expected(texts)[1][1]
+    assert sorted(map(tuple, rows)) == [(0, 0)] * 41 + [(1, least)]
