@@ -12,7 +12,9 @@ INLINE = set(
     "strong sub sup time tt u var wbr".split()
 )
 VOID = set("area base br col embed hr img input link meta param source track".split())
-HIDDEN = set("head script style noscript template iframe svg object select textarea button".split())
+HIDDEN = set("head title script style noscript template iframe svg object select textarea button".split())
+#: What can stand in a head. Its end tag may be left out; anything else ends it.
+IN_HEAD = set("base basefont bgsound head link meta noscript script style template title".split())
 #: Elements that end an open paragraph, and those that end an open one of their kind.
 ENDS_PARAGRAPH = set(
     "address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre "
@@ -76,6 +78,8 @@ class Page(HTMLParser):
                 return
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if self.hidden == ["head"] and tag not in IN_HEAD:
+            self.hidden = []
         if tag in HIDDEN:
             self.hidden.append(tag)
         if self.hidden:
@@ -114,6 +118,8 @@ class Page(HTMLParser):
                     break
 
     def handle_data(self, data: str) -> None:
+        if self.hidden == ["head"] and not data.isspace():
+            self.hidden = []
         if self.hidden:
             return
         if self.run is None:

@@ -38,6 +38,14 @@ def test_articles_come_out_whole(spark):
     assert extract_main_text(docs.limit(0)).collect() == []
 
 
+def test_a_head_may_lack_its_end_tag():
+    texts = lambda html: ["".join(n.text) for n in Page(html).nodes if n.text]
+    assert texts("<head><meta charset='utf-8'><title>t</title><body><p>a</p>") == ["a"]
+    assert texts("<head><title>t</title><style>p{}</style>\n<p>a<p>b") == ["a", "b"]
+    assert texts("<head><title>t</title><noscript><img src='x'>n</noscript></head>a") == ["a"]
+    assert texts("<head><title>t</title>a<p>b") == ["a", "b"]
+
+
 def test_no_node_is_chosen_without_its_parent():
     page = Page("<div><p>a</p><p>b</p></div><div><p>c</p></div>")
     odds = {"#page": 0, "div": -1, "p": -1}
