@@ -37,17 +37,14 @@ EXTRAS = (
     '<ul class="menu"><li><a href="/">{0}</a></li><li><a href="/">{0}</a></li></ul>',
     '<div class="newsletter"><p>{1}</p></div>',
 )
-#: Other ways to mark an article.
-WRAPPERS = ('<article class="post">', "<main>", '<div class="content">', '<div id="main">')
+#: What may stand around an article instead, with a mark and without, or nothing at all.
+WRAPPERS = ('<article class="post">', "<main>", '<div class="content">', '<div id="main">', "<div>", '<div class="column">', "")
 
 
 def training_page(html: str, draw: random.Random) -> str:
-    """The page with extras, and at times with its article marked in another way."""
+    """The page with extras."""
     words = html.split()
     said = lambda n: " ".join(w for w in draw.choices(words, k=n) if "<" not in w and ">" not in w)
-    if draw.random() < 0.4:
-        wrapper = draw.choice(WRAPPERS)
-        html = html.replace("<article>", wrapper).replace("</article>", f"</{wrapper[1:].split()[0].strip('>')}>")
     ends = ["</nav>", "</h1>", "</p>", "</footer>"]
     for _ in range(draw.randint(0, 4)):
         end = draw.choice(ends)
@@ -56,27 +53,49 @@ def training_page(html: str, draw: random.Random) -> str:
     return html
 
 
-def answers(page: Page) -> np.ndarray:
-    """Whether each node of a training page holds main text: text below what
-    marks an article and below nothing that marks an extra, and whatever is
-    around such text."""
-    features = page.features()
-    found = (features[:, FEATURES.index("under_main")] > 0) & (features[:, FEATURES.index("under_side")] == 0)
-    found &= features[:, FEATURES.index("is_text")] > 0
+def rewrapped(html: str, wrapper: str) -> str:
+    """The page with another element, or none, around its article."""
+    end = f"</{wrapper[1:].split()[0].strip('>')}>" if wrapper else ""
+    return html.replace("<article>", wrapper).replace("</article>", end)
+
+
+def answers(marked: Page, page: Page) -> np.ndarray:
+    """Whether each node of `page` holds main text. `marked` is the same page
+    with its article marked: main text is below such a mark and below nothing
+    that marks an extra. Whatever is around such text holds it too."""
+    features = marked.features()
+    main = (features[:, FEATURES.index("under_main")] > 0) & (features[:, FEATURES.index("under_side")] == 0)
+    found = np.zeros(len(page.nodes), dtype=bool)
+    found[[n.tag == "#text" for n in page.nodes]] = main[[n.tag == "#text" for n in marked.nodes]]
     for i in range(len(page.nodes) - 1, 0, -1):
         found[page.nodes[i].parent] |= found[i]
     return found
 
 
+def training_nodes(html: str) -> tuple[np.ndarray, np.ndarray]:
+    """Features and answers of a training page's nodes. More than half of the
+    pages get another wrapper, so that marks alone don't tell main text."""
+    draw = random.Random(len(html))
+    html = training_page(html, draw)
+    marked = page = Page(html)
+    if draw.random() < 0.7:
+        page = Page(rewrapped(html, draw.choice(WRAPPERS)))
+    texts = lambda p: ["".join(n.text) for n in p.nodes if n.tag == "#text"]
+    if texts(page) != texts(marked):  # text beside the article ran into it
+        page = marked
+    return page.features(), answers(marked, page)
+
+
 def train(pages: DataFrame, html_col: str = "html") -> GBTClassificationModel | None:
     """Trees trained on TRAINING_PAGES of the pages; None without any page."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for html in batch.column("html").to_pylist():
-                page = Page(training_page(html, random.Random(len(html))))
-                columns = [pa.array(page.features().tolist()), pa.array(answers(page).astype(float))]
-                yield pa.RecordBatch.from_arrays(columns, ["features", "label"])
+                features, found = training_nodes(html)
+                if found.any():  # where the main text of other pages is isn't known
+                    columns = [pa.array(features.tolist()), pa.array(found.astype(float))]
+                    yield pa.RecordBatch.from_arrays(columns, ["features", "label"])
 
     shared_dir(pages.sparkSession)
     picked = pages.select(F.col(html_col).alias("html")).filter("html like '%<%'")

@@ -38,6 +38,16 @@ def test_articles_come_out_whole(spark):
     assert extract_main_text(docs.limit(0)).collect() == []
 
 
+def test_articles_without_marks_come_out(spark):
+    draw = random.Random(4)
+    pages = [made_up_page(draw) for _ in range(130)]
+    bare = [("<div><div>", "</div></div>"), ("", ""), ("<div class='c7'>", "</div>")]
+    held_out = [h.replace("<article>", bare[i % 3][0]).replace("</article>", bare[i % 3][1]) for i, (h, _) in enumerate(pages[100:])]
+    docs = spark.createDataFrame(list(enumerate([*(h for h, _ in pages[:100]), *held_out])), "page_id long, html string")
+    found = extract_main_text(docs).filter("page_id >= 100").orderBy("page_id").collect()
+    assert sum(r.text == text for r, (_, text) in zip(found, pages[100:])) >= 27
+
+
 def test_a_head_may_lack_its_end_tag():
     texts = lambda html: ["".join(n.text) for n in Page(html).nodes if n.text]
     assert texts("<head><meta charset='utf-8'><title>t</title><body><p>a</p>") == ["a"]
