@@ -17,6 +17,7 @@ from gamelake.llm import (
     repeated_text,
     simhash,
     token_files,
+    toxicity,
 )
 from gamelake.llm.texts import tokenizer_file
 from gamelake.sources.tables import output_root, read_table
@@ -126,3 +127,14 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     earlier, as counts and a digest."""
     found = repeated_text.remove_repeats(read_table(spark, root, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document. A fifth of the documents, by the checksum of
+    their id, teaches the models nothing, so their scores show how well the
+    models judge new text."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = read_table(spark, root, "labels").filter(~held_out)
+    scored = toxicity.score_toxicity(read_table(spark, root, "documents"), labels)
+    predicted = F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, "n_words", "evidence")

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 #: Bytes that one call of a piece function gets, unless one value is longer.
 PIECE_BYTES = 4_000_000
 
+#: Numbers that keys are hashed to before a join.
+CELLS = 1 << 22
+
 #: Takes the values of a piece, returns the result columns, one value for each.
 PieceFunction = Callable[[list], dict[str, list | pa.Array]]
 
@@ -31,6 +34,21 @@ def keyed_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     return docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), *keep)
 
 
+def by_possible_match(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Splits `rows` by whether their `key` may be one of `wanted`.
+
+    The first part holds all rows with such a key and few others, the second
+    one the rest. A join over the first part alone therefore shuffles little
+    more than what it finds, and long texts of other rows stay where they are.
+    Keys are told apart by CELLS numbers at most, which are broadcast. Null
+    keys match nothing.
+    """
+    cell = F.pmod(F.xxhash64(F.col(key).cast(rows.schema[key].dataType)), F.lit(CELLS)).alias("_cell")
+    cells = F.broadcast(wanted.filter(F.col(key).isNotNull()).select(cell).distinct())
+    match = F.when(F.col(key).isNotNull(), cell) == F.col("_cell")
+    return rows.join(cells, match, "left_semi"), rows.join(cells, match, "left_anti")
+
+
 def piece_bounds(values: pa.Array) -> Iterator[tuple[int, int]]:
     """Start and length of consecutive runs of at most PIECE_BYTES, or of one
     value that is longer."""
