@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gamelake.llm import (
     byte_bpe,
+    collocations,
     decontamination,
     language_model,
     licence_scan,
@@ -34,6 +35,9 @@ SETTLED_KINDS = ("email", "ip", "card", "phone")
 #: Near duplicates: words in a shingle, and bits in which linked ones differ.
 SHINGLE_WORDS, MAX_BITS = 3, 3
 
+#: Phrases reported for each language.
+PHRASES = 2000
+
 
 def encode_documents(spark: SparkSession, root: str) -> DataFrame:
     """Byte-level BPE ids of every document and the bytes they decode to, as
@@ -138,3 +142,8 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     scored = toxicity.score_toxicity(read_table(spark, root, "documents"), labels)
     predicted = F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, "n_words", "evidence")
+
+
+def strongest_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of every language whose words belong together most."""
+    return collocations.collocations(read_table(spark, root, "documents"), PHRASES)
