@@ -40,9 +40,10 @@ KINDS = ("toxic", "other")
 
 
 def pairs_of(words: str) -> str:
-    """Each of the words with the one before it, the first one with ''."""
+    """Each of the words behind the one before it, with a space between; the
+    first one behind nothing."""
     before = f"slice(concat(array(''), {words}), 1, size({words}))"
-    return f"zip_with({before}, {words}, (b, w) -> struct(b as before, w as word))"
+    return f"zip_with({before}, {words}, (b, w) -> concat(b, ' ', w))"
 
 
 def discounts(table: DataFrame, counts: list[str]) -> dict[str, Column]:
@@ -69,10 +70,10 @@ def count_pairs(texts: DataFrame) -> DataFrame:
     """before, word, toxic, other: how many of `texts` (text, is_toxic) of either
     kind have each pair of words. A text that repeats itself counts once."""
     words = texts.select("is_toxic", F.expr(WORDS).alias("words"))
-    rows = words.select("is_toxic", F.expr(f"inline(array_distinct({pairs_of('words')}))"))
-    return rows.groupBy("before", "word").agg(
-        F.count_if("is_toxic").alias("toxic"), F.count_if(~F.col("is_toxic")).alias("other")
-    )
+    rows = words.select("is_toxic", F.expr(f"explode(array_distinct({pairs_of('words')})) as pair"))
+    counts = rows.groupBy("pair").agg(F.count_if("is_toxic").alias("toxic"), F.count_if(~F.col("is_toxic")).alias("other"))
+    part = lambda at, name: F.substring_index("pair", " ", at).alias(name)
+    return counts.select(part(1, "before"), part(-1, "word"), *KINDS)
 
 
 def word_model(pairs: DataFrame) -> DataFrame:
@@ -120,11 +121,9 @@ def evidence(docs: DataFrame, weights: DataFrame) -> DataFrame:
     """doc_id, n_words and evidence (difference of the log-likelihoods for one
     word) of `docs` (doc_id, text). A term '' stands for the text itself, so
     texts without any known expression stay in."""
-    pairs = f"transform({pairs_of('words')}, p -> concat_ws(' ', p.before, p.word))"
-    terms = (
-        docs.select("doc_id", F.expr(WORDS).alias("words"))
-        .select("doc_id", F.size("words").cast("long").alias("n"), F.expr(f"explode(concat(array(''), words, {pairs})) as term"))
-    )
+    words = docs.select("doc_id", F.expr(WORDS).alias("words"))
+    every_term = F.expr(f"explode(concat(array(''), words, {pairs_of('words')})) as term")
+    terms = words.select("doc_id", F.size("words").cast("long").alias("n"), every_term)
     every = weights.union(weights.sparkSession.createDataFrame([("", 0.0)], weights.schema))
     known, _ = by_possible_match(terms, every, "term")
     n_words = F.sum(F.when(F.col("term") == "", F.col("n")))
