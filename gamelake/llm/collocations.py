@@ -17,10 +17,10 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gamelake.llm.pair_filter import filter_of, hashes, holds
 from gamelake.sources.tables import output_root, write_table
 
 #: Words in the longest phrase, and occurrences that make a phrase a candidate.
@@ -30,9 +30,6 @@ WITHIN_LONGER = 80
 
 #: Text that is counted at once in a task.
 CHUNK_BYTES = 16_000_000
-#: Cells of the filter that tells which pairs may be frequent; a full filter lets
-#: more phrases be counted, but loses none.
-FILTER_CELLS = 1 << 26
 
 #: Marks the end of a piece; no such byte stands in UTF-8.
 _END = b"\xff"
@@ -69,26 +66,13 @@ def word_numbers(text: bytes) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return pc.if_else(is_end, b"", found.dictionary).cast(pa.string()), numbers, ~np.asarray(is_end)[numbers]
 
 
-def cells(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Filter cells of pairs of words, from the hashes of their words."""
-    mixed = (first * np.uint64(0x9E3779B97F4A7C15)) ^ second
-    return ((mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - FILTER_CELLS.bit_length() + 1)
-
-
-def hashes(words: Iterable[str], lang: str) -> np.ndarray:
-    """A hash of every word, different for each language."""
-    seed = xxhash.xxh32_intdigest(lang)
-    return np.array([xxhash.xxh64_intdigest(w, seed) for w in words], dtype=np.uint64)
-
-
 def phrases_of(text: bytes, lengths: range, pairs: np.ndarray | None, lang: str) -> Iterator[tuple[int, pa.Array, np.ndarray]]:
     """Number of words, phrases and their counts in a chunk, for each length."""
     words, numbers, is_word = word_numbers(text)
     joins = is_word[1:].copy()  # whether a phrase may go on from a word to the next one
     if pairs is not None:
         known = hashes(words.to_pylist(), lang)
-        at = cells(known[numbers[:-1]], known[numbers[1:]])
-        joins &= (pairs[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) == 1
+        joins &= holds(pairs, known[numbers[:-1]], known[numbers[1:]])
     # Where phrases start, the number of the phrase there, and the words of each number.
     starts, phrase, parts = np.flatnonzero(is_word), numbers[is_word], [np.arange(len(words))]
     for n in range(1, lengths.stop):
@@ -120,33 +104,14 @@ def count_phrases(docs: DataFrame, lengths: range, pairs: np.ndarray | None = No
     return texts.mapInArrow(run, "lang string, phrase string, f long").groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
 
 
-def pair_filter(pairs: DataFrame) -> np.ndarray:
-    """A bit for each filter cell that a pair of words in `pairs` (lang, phrase)
-    falls in."""
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = zip(batch.column("lang").to_pylist(), batch.column("phrase").to_pylist(), strict=True)
-            words = np.array([hashes(phrase.split(" "), lang) for lang, phrase in rows], dtype=np.uint64).reshape(-1, 2)
-            at = cells(words[:, 0], words[:, 1])
-            bits = np.uint64(1) << (at & np.uint64(63))
-            columns = [pa.array((at >> np.uint64(6)).view(np.int64)), pa.array(bits.view(np.int64))]
-            yield pa.RecordBatch.from_arrays(columns, ["block", "bits"])
-
-    made = pairs.select("lang", "phrase").mapInArrow(run, "block long, bits long")
-    blocks = made.groupBy("block").agg(F.bit_or("bits").alias("bits")).toPandas()
-    found = np.zeros(FILTER_CELLS // 64, dtype=np.uint64)
-    found[blocks["block"].to_numpy(np.int64)] = blocks["bits"].to_numpy(np.int64).view(np.uint64)
-    return found
-
-
 def frequent_phrases(docs: DataFrame) -> DataFrame:
     """lang, phrase, f of all phrases up to LONGEST words that stand LEAST_COUNT
     times in the texts of a language, and its number of words as phrase ''."""
     folder = output_root(docs.sparkSession, "phrases")
     often = F.col("f") >= LEAST_COUNT
     short = write_table(count_phrases(docs, range(1, 3)).filter(often | (F.col("phrase") == "")), f"{folder}/short")
-    pairs = pair_filter(short.filter("instr(phrase, ' ') > 0"))
+    half = lambda at, name: F.substring_index("phrase", " ", at).alias(name)
+    pairs = filter_of(short.filter("instr(phrase, ' ') > 0").select(F.col("lang").alias("scope"), half(1, "first"), half(-1, "second")))
     long = write_table(count_phrases(docs, range(3, LONGEST + 1), pairs).filter(often), f"{folder}/long")
     return short.union(long)
 

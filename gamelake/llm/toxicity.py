@@ -13,14 +13,19 @@ one table of weights, which is joined with the expressions of all texts.
 
 from __future__ import annotations
 
+import itertools
 import math
+from collections.abc import Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gamelake.llm.texts import by_possible_match, keyed_texts
+from gamelake.llm.pair_filter import filter_of, hashes, holds
+from gamelake.llm.texts import by_possible_match, keyed_texts, piece_bounds
 from gamelake.sources.tables import output_root, write_table
 
 #: An expression tells the kinds apart if it is this many times as common in one
@@ -33,17 +38,26 @@ PADDING = 10
 #: the scores.
 HELD_BACK = 4
 
-#: What separates words, once letters are small.
-GAPS = r"[\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+"
-WORDS = f"array_remove(split(lower(text), '{GAPS}'), '')"
+#: Words are letters, digits and all signs beyond ASCII.
+_SPACED = bytes(i if i > 127 or chr(i).isalnum() else 32 for i in range(256))
 KINDS = ("toxic", "other")
 
 
-def pairs_of(words: str) -> str:
-    """Each of the words behind the one before it, with a space between; the
-    first one behind nothing."""
-    before = f"slice(concat(array(''), {words}), 1, size({words}))"
-    return f"zip_with({before}, {words}, (b, w) -> concat(b, ' ', w))"
+class Piece:
+    """The words of some texts: `words` has each one once and '' at its end.
+    `number` and `before` tell for each place which word stands there and which
+    one before it, and `text` the text that the place is in."""
+
+    def __init__(self, texts: list[str | None]):
+        split = [(t or "").lower().encode().translate(_SPACED).split() for t in texts]
+        self.lengths = np.fromiter(map(len, split), np.int64, len(split))
+        found = pa.array(itertools.chain.from_iterable(split), pa.binary()).dictionary_encode()
+        self.words = pa.concat_arrays([found.dictionary.cast(pa.string()), pa.array([""])])
+        self.number = found.indices.to_numpy().astype(np.int64)
+        self.text = np.repeat(np.arange(len(split)), self.lengths)
+        self.before = np.roll(self.number, 1)
+        starts = np.cumsum(self.lengths) - self.lengths
+        self.before[starts[self.lengths > 0]] = len(self.words) - 1
 
 
 def discounts(table: DataFrame, counts: list[str]) -> dict[str, Column]:
@@ -69,11 +83,22 @@ def beyond_chance(a: Column, all_a: Column, b: Column, all_b: Column) -> Column:
 def count_pairs(texts: DataFrame) -> DataFrame:
     """before, word, toxic, other: how many of `texts` (text, is_toxic) of either
     kind have each pair of words. A text that repeats itself counts once."""
-    words = texts.select("is_toxic", F.expr(WORDS).alias("words"))
-    rows = words.select("is_toxic", F.expr(f"explode(array_distinct({pairs_of('words')})) as pair"))
-    counts = rows.groupBy("pair").agg(F.count_if("is_toxic").alias("toxic"), F.count_if(~F.col("is_toxic")).alias("other"))
-    part = lambda at, name: F.substring_index("pair", " ", at).alias(name)
-    return counts.select(part(1, "before"), part(-1, "word"), *KINDS)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, n in piece_bounds(batch.column("text")):
+                rows = batch.slice(at, n)
+                piece = Piece(rows.column("text").to_pylist())
+                toxic = rows.column("is_toxic").to_numpy(zero_copy_only=False).astype(bool)
+                pairs, pair = np.unique(piece.before * len(piece.words) + piece.number, return_inverse=True)
+                once = np.unique(pair * n + piece.text)
+                pair, is_toxic = once // n, toxic[once % n]
+                halves = [piece.words.take(pa.array(half)) for half in np.divmod(pairs, len(piece.words))]
+                counts = [pa.array(np.bincount(pair[kind], minlength=len(pairs))) for kind in (is_toxic, ~is_toxic)]
+                yield pa.RecordBatch.from_arrays([*halves, *counts], ["before", "word", *KINDS])
+
+    rows = texts.select("text", "is_toxic").mapInArrow(run, "before string, word string, toxic long, other long")
+    return rows.groupBy("before", "word").agg(*[F.sum(k).alias(k) for k in KINDS])
 
 
 def word_model(pairs: DataFrame) -> DataFrame:
@@ -95,9 +120,9 @@ def word_model(pairs: DataFrame) -> DataFrame:
 
 
 def expression_weights(pairs: DataFrame) -> DataFrame:
-    """term, weight: what each word adds to the evidence of a text, and what
-    a pair (two words with a space between) adds to that of its second word.
-    Terms without weight are left out."""
+    """before, word, weight: what each word adds to the evidence of a text (with
+    a null before it), and what a pair of words adds to that of its second one.
+    Expressions without weight are left out."""
     words = word_model(pairs)
     off = discounts(pairs, list(KINDS))
     behind = pairs.groupBy("before").agg(
@@ -112,24 +137,49 @@ def expression_weights(pairs: DataFrame) -> DataFrame:
 
     of_word = F.log(F.col("p_toxic") / F.col("p_other"))
     of_pair = log_probability("toxic") - log_probability("other") - of_word
-    single = words.select(F.col("word").alias("term"), of_word.alias("weight"))
-    double = known.join(words, "word").select(F.concat_ws(" ", "before", "word").alias("term"), of_pair.alias("weight"))
+    single = words.select(F.lit(None).cast("string").alias("before"), "word", of_word.alias("weight"))
+    double = known.join(words, "word").select("before", "word", of_pair.alias("weight"))
     return single.union(double).filter("weight != 0")
 
 
 def evidence(docs: DataFrame, weights: DataFrame) -> DataFrame:
     """doc_id, n_words and evidence (difference of the log-likelihoods for one
-    word) of `docs` (doc_id, text). A term '' stands for the text itself, so
-    texts without any known expression stay in."""
-    words = docs.select("doc_id", F.expr(WORDS).alias("words"))
-    every_term = F.expr(f"explode(concat(array(''), words, {pairs_of('words')})) as term")
-    terms = words.select("doc_id", F.size("words").cast("long").alias("n"), every_term)
-    every = weights.union(weights.sparkSession.createDataFrame([("", 0.0)], weights.schema))
-    known, _ = by_possible_match(terms, every, "term")
-    n_words = F.sum(F.when(F.col("term") == "", F.col("n")))
-    return known.join(every, "term").groupBy("doc_id").agg(
-        n_words.alias("n_words"), (F.sum("weight") / (n_words + PADDING)).alias("evidence")
-    )
+    word) of `docs` (doc_id, text). Tasks pick the expressions that may have a
+    weight, so few are shuffled; each text sends its number of words along."""
+    scoped = lambda first, scope: (F.lit(scope).alias("scope"), first.alias("first"), F.col("word").alias("second"))
+    single = weights.filter("before is null").select(*scoped(F.lit(""), "word"))
+    wanted = filter_of(single.union(weights.filter("before is not null").select(*scoped(F.col("before"), "pair"))))
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, n in piece_bounds(batch.column("text")):
+                ids = batch.column("doc_id").slice(at, n)
+                piece = Piece(batch.column("text").slice(at, n).to_pylist())
+                words = piece.words.to_pylist()
+                known = hashes(words, "word")
+                of_word = np.flatnonzero(holds(wanted, known[-1:], known)[piece.number])
+                known = hashes(words, "pair")
+                of_pair = np.flatnonzero(holds(wanted, known[piece.before], known[piece.number]))
+                places = np.concatenate([of_word, of_pair])
+                before = pa.array(piece.before[places], mask=np.arange(len(places)) < len(of_word))
+                none = pa.nulls(n, pa.string())
+                columns = [
+                    pa.concat_arrays([ids, ids.take(pa.array(piece.text[places]))]),
+                    pa.concat_arrays([none, piece.words.take(before)]),
+                    pa.concat_arrays([none, piece.words.take(pa.array(piece.number[places]))]),
+                    pa.array(np.concatenate([piece.lengths, np.zeros(len(places), np.int64)])),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "before", "word", "n"])
+
+    found = docs.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, before string, word string, n long")
+    # A text's own row matches nothing; a word of its own keeps these rows apart.
+    own = F.concat(F.lit(" "), F.coalesce(F.col("doc_id").cast("string"), F.lit("")))
+    found = found.withColumn("word", F.coalesce("word", own)).alias("found")
+    same = F.col("found.before").eqNullSafe(F.col("weights.before")) & (F.col("found.word") == F.col("weights.word"))
+    weighed = found.join(weights.alias("weights"), same, "left")
+    total = F.coalesce(F.sum("weight"), F.lit(0.0))
+    return weighed.groupBy("doc_id").agg(F.sum("n").alias("n_words"), (total / (F.sum("n") + PADDING)).alias("evidence"))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:

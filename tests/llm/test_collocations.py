@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 
 from gamelake.llm import collocations
+from gamelake.llm.pair_filter import CELLS
 from tests.llm.rows import ODD_TEXTS
 
 
@@ -72,7 +73,7 @@ def test_small_chunks_and_a_full_filter_change_no_count(monkeypatch):
     texts = pa.table({"text": [t for _, t, _ in made_docs(random.Random(6))]}).append_column("lang", pa.array(["en"] * 132))
     batch = texts.to_batches()[0]
     whole = counted(batch)
-    full = np.full(collocations.FILTER_CELLS // 64, 2**64 - 1, dtype=np.uint64)
+    full = np.full(CELLS // 64, 2**64 - 1, dtype=np.uint64)
     assert counted(batch, full) == whole
     assert all(" " not in p for p in counted(batch, full * np.uint64(0)))
     monkeypatch.setattr(collocations, "CHUNK_BYTES", 700)

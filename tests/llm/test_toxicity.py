@@ -38,8 +38,8 @@ def test_held_out_texts_are_told_apart(spark):
 
 
 def test_evidence_is_the_sum_of_weights(spark):
-    weights = {"mean": 2.0, "you": 0.5, "mean you": -1.0, " you": 0.25, "are mean": 4.0}
-    table = spark.createDataFrame(list(weights.items()), "term string, weight double")
+    weights = [(None, "mean", 2.0), (None, "you", 0.5), ("mean", "you", -1.0), ("", "you", 0.25), ("are", "mean", 4.0)]
+    table = spark.createDataFrame(weights, "before string, word string, weight double")
     texts = ["You are MEAN, you!", "nothing here", "mean"]
     docs = documents(spark, texts).select("doc_id", "text")
     found = {r.doc_id: r for r in toxicity.evidence(docs, table).collect()}
