@@ -19,6 +19,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -94,11 +95,14 @@ def count_pairs(texts: DataFrame) -> DataFrame:
                 once = np.unique(pair * n + piece.text)
                 pair, is_toxic = once // n, toxic[once % n]
                 halves = [piece.words.take(pa.array(half)) for half in np.divmod(pairs, len(piece.words))]
-                counts = [pa.array(np.bincount(pair[kind], minlength=len(pairs))) for kind in (is_toxic, ~is_toxic)]
-                yield pa.RecordBatch.from_arrays([*halves, *counts], ["before", "word", *KINDS])
-
-    rows = texts.select("text", "is_toxic").mapInArrow(run, "before string, word string, toxic long, other long")
-    return rows.groupBy("before", "word").agg(*[F.sum(k).alias(k) for k in KINDS])
+                joined = pc.binary_join_element_wise(*halves, " ")
+                counts = [pa.array(np.bincount(pair[kind], minlength=len(pairs)), pa.int32()) for kind in (is_toxic, ~is_toxic)]
+                yield pa.RecordBatch.from_arrays([joined, *counts], ["pair", *KINDS])
+
+    rows = texts.select("text", "is_toxic").mapInArrow(run, "pair string, toxic int, other int")
+    counts = rows.groupBy("pair").agg(*[F.sum(k).alias(k) for k in KINDS])
+    half = lambda at, name: F.substring_index("pair", " ", at).alias(name)
+    return counts.select(half(1, "before"), half(-1, "word"), *KINDS)
 
 
 def word_model(pairs: DataFrame) -> DataFrame:
