@@ -65,48 +65,36 @@ def audit_gem_prices(purchases: DataFrame, packs: DataFrame) -> DataFrame:
     )
 
 
+def numbers_across_buckets(df: DataFrame, key: str, bucket: str, local: str, name: str) -> DataFrame:
+    """Number each key's rows 1, 2, 3 ... over all its buckets, from their
+    numbers within one bucket: what earlier buckets hold is added, taken from a
+    small table of counts. Null buckets come last."""
+    counts = df.groupBy(key, bucket).agg(F.count(F.lit(1)).alias("_n"))
+    order = Window.partitionBy(key).orderBy(F.col(bucket).asc_nulls_last())
+    earlier = F.coalesce(F.sum("_n").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    offsets = counts.select(F.col(key).alias("_k"), F.col(bucket).alias("_b"), earlier.alias("_offset"))
+    same = F.col(key).eqNullSafe(F.col("_k")) & F.col(bucket).eqNullSafe(F.col("_b"))
+    number = (F.col("_offset") + F.col(local)).cast(T.LongType())
+    return df.join(offsets, same).withColumn(name, number).drop("_k", "_b", "_offset")
+
+
 def numbered_in_order(df: DataFrame, key: str, order: list[str], bucket: Column, name: str) -> DataFrame:
     """Number each key's rows 1, 2, 3 ... by `order` ascending, nulls last.
 
     A key may hold a large share of all rows, so the rows are not windowed
     by key alone. `bucket` must be monotone in the first order column (for
-    example the hour of a timestamp); rows are numbered within (key,
-    bucket) and each bucket is offset by the counts of the key's earlier
-    buckets, taken from a small (key, bucket) count table. The result equals
-    row_number over the key with every window bounded by one bucket.
+    example the hour of a timestamp). The result equals row_number over the key
+    with every window bounded by one bucket.
     """
-    order_cols = [F.col(c).asc_nulls_last() for c in order]
-    b = df.withColumn("_bucket", bucket)
-    local = Window.partitionBy(key, "_bucket").orderBy(*order_cols)
-    b = b.withColumn("_local", F.row_number().over(local))
-    counts = b.groupBy(key, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(key).orderBy(F.col("_bucket").asc_nulls_last()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).select(
-        F.col(key).alias("_k"), F.col("_bucket").alias("_b"), "_offset"
-    )
-    cond = F.col(key).eqNullSafe(F.col("_k")) & F.col("_bucket").eqNullSafe(F.col("_b"))
-    return (
-        b.join(offsets, cond)
-        .withColumn(name, (F.col("_offset") + F.col("_local")).cast(T.LongType()))
-        .drop("_bucket", "_local", "_k", "_b", "_offset")
-    )
+    within = Window.partitionBy(key, "_bucket").orderBy(*[F.col(c).asc_nulls_last() for c in order])
+    numbered = df.withColumn("_bucket", bucket).withColumn("_local", F.row_number().over(within))
+    return numbers_across_buckets(numbered, key, "_bucket", "_local", name).drop("_bucket", "_local")
 
 
-def derive_first_purchase(purchases: DataFrame) -> DataFrame:
-    """Number each player's purchases in send order (record time, then
-    partition, then offset) and compare the derived first purchase with the
-    reported flag."""
-    n = numbered_in_order(
-        purchases,
-        "player_id",
-        ["kafka_ingested_at", "kafka_partition", "kafka_offset"],
-        F.date_trunc("hour", F.col("kafka_ingested_at")),
-        "purchase_number",
-    )
+def compare_first_purchase(numbered: DataFrame) -> DataFrame:
+    """Compare the first purchase by purchase_number with the reported flag."""
     derived = F.col("purchase_number") == 1
-    return n.select(
+    return numbered.select(
         "event_id",
         "player_id",
         "purchase_number",
@@ -116,6 +104,15 @@ def derive_first_purchase(purchases: DataFrame) -> DataFrame:
     )
 
 
+def derive_first_purchase(purchases: DataFrame) -> DataFrame:
+    """Number each player's purchases in send order (record time, then
+    partition, then offset) and compare the derived first purchase with the
+    reported flag."""
+    order = ["kafka_ingested_at", "kafka_partition", "kafka_offset"]
+    hour = F.date_trunc("hour", F.col("kafka_ingested_at"))
+    return compare_first_purchase(numbered_in_order(purchases, "player_id", order, hour, "purchase_number"))
+
+
 def enrich_players(roster: DataFrame) -> DataFrame:
     """Arena from trophies and declared segment from self-declared spend."""
     return roster.select(

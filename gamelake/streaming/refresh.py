@@ -1,228 +1,41 @@
-"""Keeping the silver tables, the chest-drop table, the profiles and the
-marts current as raw rows arrive.
-
-Each raw table is read as an append-only stream. A streaming aggregation
-keyed by event_id keeps, in the checkpointed state store, the winning copy
-of every event (newest landed copy; nulls lose), however late a copy comes.
-Every micro-batch appends the events whose winner changed to a winner log.
-The maintained silver table is the newest logged winner per event_id: a
-newer copy replaces the older one, an event that moved to another date
-leaves its old date, and a replayed micro-batch only logs the same winners
-again. Restarting with the same state folder resumes from the checkpoints.
-
-The chest-drop table, the player x day summary and the card economy are
-versioned tables kept current incrementally: a refresh recomputes only the
-events, (player, day) or (card, day) keys that changed events touched,
-looked up through the keys the winner log carries for every copy, and
-writes a new version beside the old one. Profiles and the other marts are
-aggregates of the summary, so late events restate old days, cohorts and
-segments.
+"""Keeping the silver tables, the chest-drop table, first purchases, the
+profiles and the marts current as raw rows arrive.
+
+Silver tables come from the winner logs (`silver_log`). The tables built on them
+are kept as changes (`change_table`): a refresh looks up which keys the events
+changed since the last one belong to or belonged to, and writes the new rows of
+these keys only. Late events therefore restate old days, cohorts and segments.
 """
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gamelake.functions.events import CHESTS, DROPS_TYPE, KINDS, TRADES, UPGRADES, EventKind
-from gamelake.operators.gold import card_economy
-from gamelake.operators.silver import chest_cards, extract_typed, player_days, silver_columns
+from gamelake.functions.events import CHESTS, KINDS, PURCHASES, TRADES, UPGRADES, EventKind
+from gamelake.operators import gold
+from gamelake.operators.rules import compare_first_purchase, numbers_across_buckets
+from gamelake.operators.silver import chest_cards, player_days, player_profiles_from_days
 from gamelake.plans.catalog import GOLD_TABLES
 from gamelake.plans.layers import Layers
-from gamelake.sources.tables import (
-    LANDED_RAW_SCHEMA,
-    LANDING_PARTITION,
-    RAW_SCHEMA,
-    completed,
-    mark_complete,
-    output_root,
-    raw_source,
-    write_table,
+from gamelake.plans.marts import CHEST_CARD_COLUMNS
+from gamelake.sources.tables import output_root, raw_source, write_table
+from gamelake.streaming.change_table import ChangeTable
+from gamelake.streaming.silver_log import (
+    ORDER_KEYS,
+    compact_silver,
+    last_batch,
+    logged_winners,
+    new_folder,
+    silver_as_of,
+    snapshots,
+    touched_keys,
+    update_winners,
 )
 
-ORDER_KEYS = ["kafka_ingested_at", "kafka_partition", "kafka_offset"]
-
-
-def read_raw_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A raw table (a folder of Parquet files, one file, or a partition of the
-    landing stream's dataset) as a stream."""
-    reader = spark.readStream.schema(RAW_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    sink, _, table = source.partition(f"/{LANDING_PARTITION}=")
-    if table:
-        # Read through the dataset's own log, which lists committed files only.
-        landed = reader.schema(LANDED_RAW_SCHEMA).parquet(sink)
-        return landed.filter(F.col(LANDING_PARTITION) == table).select(*RAW_SCHEMA.names)
-    if os.path.isfile(source):
-        reader = reader.option("pathGlobFilter", os.path.basename(source))
-        source = os.path.dirname(source)
-    return reader.parquet(source)
-
-
-def winner_updates(raw_stream: DataFrame, kind: EventKind) -> DataFrame:
-    """Streaming aggregation of the winning copy per event_id.
-
-    The copy is a struct that leads with the order keys, so max() picks the
-    newest landed copy; a null key sorts below any value, so nulls lose.
-    Beside it the state keeps the (player, day) keys of every copy seen (a
-    handful per event), which include the key the previous winner sat on.
-    """
-    typed = extract_typed(raw_stream, kind)
-    cols = silver_columns(kind)
-    rest = [c for c in cols if c not in ORDER_KEYS]
-    copy = F.struct(*[F.col(c) for c in ORDER_KEYS + rest])
-    key = F.struct("player_id", F.to_date("event_timestamp").alias("activity_date"))
-    return typed.groupBy("event_id").agg(
-        F.max(copy).alias("w"),
-        F.collect_set(key).alias("keys"),
-        F.collect_set(_card_days(kind)).alias("card_keys"),
-    )
-
-
-def _card_days(kind: EventKind) -> Column:
-    """The (card, day) keys one copy of an event feeds in the card economy:
-    the upgraded card, the requested card, or every dropped card."""
-    day = F.to_date("event_timestamp").alias("activity_date")
-    if kind is UPGRADES:
-        return F.array(F.struct(F.col("card_id"), day))
-    if kind is TRADES:
-        return F.array(F.struct(F.col("requested_card_id").alias("card_id"), day))
-    if kind is CHESTS:
-        drops = F.coalesce(F.col("cards_received_raw"), F.array().cast(DROPS_TYPE))
-        return F.transform(drops, lambda d: F.struct(d["card_id"].alias("card_id"), day))
-    return F.array().cast("array<struct<card_id:string,activity_date:date>>")
-
-
-def _log_writer(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        out = batch.select("w", "keys", "card_keys").withColumn("batch_id", F.lit(batch_id))
-        out.write.mode("append").partitionBy("batch_id").parquet(path)
-
-    return write
-
-
-def start_silver_stream(raw_stream: DataFrame, kind: EventKind, state: str, trigger: dict | None = None):
-    """Start the winner stream of one event kind; returns the StreamingQuery."""
-    return (
-        winner_updates(raw_stream, kind)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", f"{state}/checkpoints/{kind.silver_table}")
-        .foreachBatch(_log_writer(f"{state}/winners/{kind.silver_table}"))
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
-
-
-def _partition_values(spark: SparkSession, path: str, key: str) -> list[int]:
-    """Values of an integer partition column, from the file listing only."""
-    try:
-        files = spark.read.parquet(path).inputFiles()
-    except AnalysisException:
-        return []
-    found = set()
-    for f in files:
-        for part in f.split("/"):
-            if part.startswith(f"{key}="):
-                found.add(int(part.split("=", 1)[1]))
-    return sorted(found)
-
-
-def _winner_log(spark: SparkSession, state: str, kind: EventKind) -> DataFrame:
-    """The logged winners of one event kind; no rows before the first one."""
-    updates = winner_updates(spark.createDataFrame([], RAW_SCHEMA), kind).select("w", "keys", "card_keys")
-    schema = updates.schema.add("batch_id", "integer")
-    try:
-        return spark.read.schema(schema).parquet(f"{state}/winners/{kind.silver_table}")
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
-def _latest_winners(log: DataFrame) -> DataFrame:
-    return log.groupBy(F.col("w.event_id").alias("_id")).agg(F.max("w").alias("w"))
-
-
-def _on_days(df: DataFrame, day: Column, days: list | None) -> DataFrame:
-    if days is None:
-        return df
-    known = [d for d in days if d is not None]
-    cond = day.isin(*known) if known else F.lit(False)
-    if len(known) < len(days):
-        cond = cond | day.isNull()
-    return df.filter(cond)
-
-
-def _silver_as_of(
-    spark: SparkSession,
-    state: str,
-    kind: EventKind,
-    snap: int | None,
-    upto: int | None,
-    days: list | None = None,
-) -> DataFrame:
-    """Newest winner per event_id over the snapshot `snap` (None: no
-    snapshot) and the micro-batches logged after it, up to `upto` (None: all),
-    optionally only for events on the given UTC days.
-
-    Only the log after the snapshot is deduplicated; the snapshot, already
-    one row per event and partitioned by event day, is pruned to the days
-    asked for and filtered by an anti-join against the changed ids, which
-    are broadcast when few.
-    """
-    cols = silver_columns(kind)
-    log = _winner_log(spark, state, kind)
-    if upto is not None:
-        log = log.filter(F.col("batch_id") <= upto)
-    if snap is None:
-        latest = _latest_winners(log).select("w.*").select(*cols)
-        return _on_days(latest, F.to_date("event_timestamp"), days)
-    snapshot = _on_days(
-        spark.read.parquet(_snapshots(spark, state, kind)[snap].folder), F.col("event_date"), days
-    )
-    recent = _latest_winners(log.filter(F.col("batch_id") > snap))
-    changed = recent.select("_id")
-    kept = snapshot.join(changed, snapshot.event_id.eqNullSafe(changed._id), "left_anti").select(*cols)
-    newer = _on_days(recent.select("w.*").select(*cols), F.to_date("event_timestamp"), days)
-    return kept.unionByName(newer)
-
-
-def _snapshots(spark: SparkSession, state: str, kind: EventKind) -> dict[int, Row]:
-    """The complete snapshots by the last micro-batch each covers."""
-    return completed(spark, f"{state}/snapshot_marks/{kind.silver_table}")
-
-
-def maintained_silver(spark: SparkSession, state: str, kind: EventKind) -> DataFrame:
-    """The maintained silver table: the newest winner per event_id, read as
-    the newest snapshot plus the winners logged since."""
-    return _silver_as_of(spark, state, kind, max(_snapshots(spark, state, kind), default=None), None)
-
-
-def compact_silver(spark: SparkSession, state: str, kind: EventKind) -> int | None:
-    """Write the maintained table as a new snapshot covering every logged
-    micro-batch; returns the last batch it covers (None without a log).
-
-    Each snapshot goes to a folder of its own and counts once it is marked
-    complete; nothing is removed.
-    """
-    batches = _partition_values(spark, f"{state}/winners/{kind.silver_table}", "batch_id")
-    if not batches:
-        return None
-    upto = batches[-1]
-    newest = max(_snapshots(spark, state, kind), default=None)
-    if newest is not None and newest >= upto:
-        return newest
-    current = _silver_as_of(spark, state, kind, newest, upto)
-    path = f"{state}/snapshots/{kind.silver_table}/{_version()}"
-    write_table(current.withColumn("event_date", F.to_date("event_timestamp")), path, partition_by="event_date")
-    mark_complete(spark, f"{state}/snapshot_marks/{kind.silver_table}", upto, path)
-    return upto
-
 
 def refresh_silver(
     spark: SparkSession,
@@ -231,30 +44,21 @@ def refresh_silver(
     max_files_per_trigger: int | None = None,
     compact_after: int | None = 20,
 ) -> dict[str, DataFrame]:
-    """Run the winner streams of the given raw tables over everything available
-    and return the maintained silver tables keyed by event kind name.
+    """Take in everything that arrived in the given raw tables and return the
+    maintained silver tables keyed by event kind name.
 
     raw_sources maps event kind names to raw tables (a folder that receives
-    new files, or one file). When at least `compact_after`
-    micro-batches were logged since the newest snapshot, a new snapshot is
-    written first, so reads stay proportional to recent changes.
+    new files, or one file). When at least `compact_after` micro-batches were
+    logged since the newest snapshot, a new snapshot is written first, so reads
+    stay proportional to recent changes.
     """
     kinds = [k for k in KINDS if k.name in raw_sources]
-    queries = []
+    update_winners(spark, {k: raw_sources[k.name] for k in kinds}, state, max_files_per_trigger)
     for k in kinds:
-        stream = read_raw_stream(spark, raw_sources[k.name], max_files_per_trigger)
-        queries.append(start_silver_stream(stream, k, state))
-    for q in queries:
-        q.awaitTermination()
-    for k in kinds:
-        if compact_after is None:
-            continue
-        batches = _partition_values(spark, f"{state}/winners/{k.silver_table}", "batch_id")
-        newest = max(_snapshots(spark, state, k), default=-1)
-        since = [b for b in batches if b > newest]
-        if len(since) >= compact_after:
+        since = last_batch(spark, state, k) - max(snapshots(spark, state, k), default=-1)
+        if compact_after is not None and since >= compact_after:
             compact_silver(spark, state, k)
-    return {k.name: maintained_silver(spark, state, k) for k in kinds}
+    return {k.name: silver_as_of(spark, state, k) for k in kinds}
 
 
 def raw_sources_under(spark: SparkSession, root: str, kinds: tuple[EventKind, ...] = KINDS) -> dict[str, str]:
@@ -277,249 +81,218 @@ def stream_silver_refresh(spark: SparkSession, root: str, state: str | None = No
         )
         for k in KINDS
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
 
 
-def refresh_chest_cards(spark: SparkSession, state: str, events: dict[str, DataFrame]) -> DataFrame:
-    """Bring the chest-drop table up to date and return it.
+def semi_join(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose values in all columns of `keys` stand there together, null
+    matching null."""
+    named = keys.select(*[F.col(c).alias(f"_k_{c}") for c in keys.columns])
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in keys.columns])
+    return rows.join(named, same, "left_semi")
 
-    The drops of a chest change only when its winner changes, and the
-    newest logged winner of an event is its current winner, so the rows of
-    chests changed since the last version are replaced by the drops of
-    their newest logged winners; the silver tables are not read at all.
-    """
-    from gamelake.plans.marts import CHEST_CARD_COLUMNS
 
-    def recompute(days: list, keys: DataFrame, now: dict, marks: dict) -> DataFrame:
-        log = _winner_log(spark, state, CHESTS).filter(
-            F.col("batch_id") <= now[CHESTS.name]
-        )
-        if marks.get(CHESTS.name) is not None:
-            log = log.filter(F.col("batch_id") > marks[CHESTS.name])
-        winners = _latest_winners(log).select("w.*").select(*silver_columns(CHESTS))
-        return chest_cards(winners).select(*CHEST_CARD_COLUMNS)
+def refresh_table(
+    spark: SparkSession,
+    state: str,
+    name: str,
+    keys: list[str],
+    kinds: tuple[EventKind, ...],
+    touched: Callable[[EventKind, int, int], DataFrame],
+    recompute: Callable[[DataFrame, dict[str, int], dict[str, int]], DataFrame],
+    full: Callable[[dict[str, int]], DataFrame],
+) -> DataFrame:
+    """Bring a table built on the silver tables of `kinds` up to date.
 
-    return _versioned_refresh(
-        spark,
-        state,
-        "chest_cards",
-        "event_id",
-        lambda log: log.select(F.col("w.event_id").alias("event_id")),
-        recompute,
-        lambda: chest_cards(events[CHESTS.name]).select(*CHEST_CARD_COLUMNS),
-        kinds=(CHESTS,),
-    )
+    `touched(kind, after, upto)` gives the keys that events logged in between
+    belong to or did before, `recompute(keys, before, now)` the present rows of
+    these keys, and `full(now)` the whole table. before and now name the last
+    micro-batch of each kind that the table covers and shall cover.
+    """
+    table = ChangeTable(spark, f"{state}/tables/{name}", keys)
+    now = {k.name: last_batch(spark, state, k) for k in kinds}
+    before = table.covers
+    if before is None:
+        table.replace(full(now), now)
+    elif before != now:
+        moved = [touched(k, before[k.name], now[k.name]) for k in kinds if before[k.name] != now[k.name]]
+        # Written first: the keys are read several times.
+        changed = write_table(reduce(DataFrame.unionByName, moved).distinct(), new_folder(f"{state}/touched/{name}"))
+        table.change(changed, recompute(changed, before, now), now)
+    return table.read()
 
 
-def refresh_profiles(
-    spark: SparkSession, events: dict[str, DataFrame], out: str, summary: DataFrame | None = None
-) -> DataFrame:
-    """Rebuild player profiles into `out` from the maintained player x day
-    summary (or the maintained silver tables), so late events, replaced
-    copies and segment changes all show."""
-    layers = Layers(spark, out, events=events)
-    if summary is not None:
-        layers.using(days=summary)
-    return write_table(layers.profiles, f"{out}/player_profiles")
+def _days_of(keys: DataFrame) -> list:
+    """The distinct days of some keys; there are as many as the log spans."""
+    return [r.activity_date for r in keys.select("activity_date").distinct().collect()]
 
 
-def stream_chest_cards(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
-    """Keep the chest-drop table current as chest openings arrive."""
-    state = state or output_root(spark, "chest-cards-stream")
-    events = refresh_silver(spark, raw_sources_under(spark, root, (CHESTS,)), state)
-    return refresh_chest_cards(spark, state, events)
+def refresh_chest_cards(spark: SparkSession, state: str) -> DataFrame:
+    """Bring the chest-drop table up to date and return it. The drops of a chest
+    change only with its winner, and the newest logged winner is the current
+    one, so the silver table isn't read at all."""
 
+    def changed(after: int, upto: int) -> DataFrame:
+        return logged_winners(spark, state, CHESTS, after, upto)
 
-def stream_profiles(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
-    """Keep player profiles current as events arrive."""
-    state = state or output_root(spark, "profiles-stream")
-    events = refresh_silver(spark, raw_sources_under(spark, root), state)
-    summary = refresh_summary(spark, state, events)
-    return refresh_profiles(spark, events, f"{state}/tables/{_version()}", summary)
+    return refresh_table(
+        spark,
+        state,
+        "chest_cards",
+        ["event_id"],
+        (CHESTS,),
+        lambda kind, after, upto: changed(after, upto).select("event_id"),
+        lambda keys, before, now: chest_cards(changed(before[CHESTS.name], now[CHESTS.name])).select(*CHEST_CARD_COLUMNS),
+        lambda now: chest_cards(silver_as_of(spark, state, CHESTS, now[CHESTS.name])).select(*CHEST_CARD_COLUMNS),
+    )
 
 
-def _as_of(spark: SparkSession, state: str, kind: EventKind, upto: int | None, days: list | None = None) -> DataFrame:
-    """The maintained silver table as it stood after micro-batch `upto`,
-    optionally only on the given UTC days."""
-    snaps = [n for n in _snapshots(spark, state, kind) if upto is None or n <= upto]
-    return _silver_as_of(spark, state, kind, max(snaps, default=None), upto, days)
+def refresh_first_purchases(spark: SparkSession, state: str) -> DataFrame:
+    """Bring the numbered purchases up to date and return them as
+    derive_first_purchase does.
 
+    The table numbers purchases within each player's hour of sending. What a
+    player sent in earlier hours is added when the table is read, from the
+    number of purchases in each hour. A purchase that lands late, or a newer
+    copy that moves one, therefore changes its own hour only, although all
+    purchases behind it get new numbers.
+    """
+    bucket = ["player_id", "sent_hour"]
+    columns = ["event_id", "player_id", "is_first_purchase", *ORDER_KEYS]
+    hour = F.date_trunc("hour", "kafka_ingested_at").cast("timestamp_ntz")
+
+    def numbered(purchases: DataFrame) -> DataFrame:
+        order = Window.partitionBy(*bucket).orderBy(*[F.col(c).asc_nulls_last() for c in ORDER_KEYS])
+        rows = purchases.select(*columns).withColumn("sent_hour", hour)
+        return rows.withColumn("number_in_hour", F.row_number().over(order))
+
+    def renumbered(keys: DataFrame, before: dict[str, int], now: dict[str, int]) -> DataFrame:
+        changed = logged_winners(spark, state, PURCHASES, before[PURCHASES.name], now[PURCHASES.name]).select(*columns)
+        old = semi_join(ChangeTable(spark, f"{state}/tables/first_purchases", bucket).read(), keys).select(*columns)
+        ids = changed.select(F.col("event_id").alias("_id"))
+        stayed = old.join(ids, F.col("event_id").eqNullSafe(F.col("_id")), "left_anti")
+        return numbered(stayed.unionByName(changed))
+
+    table = refresh_table(
+        spark,
+        state,
+        "first_purchases",
+        bucket,
+        (PURCHASES,),
+        lambda kind, after, upto: touched_keys(spark, state, kind, after, upto).select(*bucket),
+        renumbered,
+        lambda now: numbered(silver_as_of(spark, state, PURCHASES, now[PURCHASES.name])),
+    )
+    return compare_first_purchase(numbers_across_buckets(table, "player_id", "sent_hour", "number_in_hour", "purchase_number"))
 
-def _last_batch(spark: SparkSession, state: str, kind: EventKind) -> int | None:
-    batches = _partition_values(spark, f"{state}/winners/{kind.silver_table}", "batch_id")
-    return batches[-1] if batches else None
 
+def stream_first_purchase(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Keep each player's purchases numbered in send order as they arrive."""
+    state = state or output_root(spark, "first-purchase-stream")
+    refresh_silver(spark, raw_sources_under(spark, root, (PURCHASES,)), state)
+    return refresh_first_purchases(spark, state)
 
-def _on_keys(left: DataFrame, keys: DataFrame, how: str, key: str = "player_id") -> DataFrame:
-    """Join on (key, activity_date), or on key alone when the keys carry no
-    day, null matching null."""
-    cols = [key] + (["activity_date"] if "activity_date" in keys.columns else [])
-    k = keys.select(*[F.col(c).alias(f"_k_{c}") for c in cols])
-    cond = None
-    for c in cols:
-        part = F.col(c).eqNullSafe(F.col(f"_k_{c}"))
-        cond = part if cond is None else cond & part
-    return left.join(k, cond, how)
 
+def refresh_summary(spark: SparkSession, state: str) -> DataFrame:
+    """Bring the player x day summary up to date and return it. Only the rows
+    that an event moved into or out of are computed, from the silver rows of
+    their days."""
 
-def _versioned_refresh(
-    spark: SparkSession,
-    state: str,
-    name: str,
-    key: str,
-    touched: Callable[[DataFrame], DataFrame],
-    recompute: Callable[[list, DataFrame, dict, dict], DataFrame],
-    full: Callable[[], DataFrame],
-    kinds: tuple[EventKind, ...] = KINDS,
-) -> DataFrame:
-    """Keep a table keyed by (key, activity_date), or by key alone, current
-    with the winner logs of `kinds`, recomputing only the keys changed
-    events touched.
-
-    `touched(log)` gives the keys a slice of a winner log touches;
-    `recompute(days, keys, now, marks)` rebuilds the rows of those keys as
-    of the micro-batches `now` (days lists the keys' days, when they have
-    one; marks are the batches the previous version covers); `full()` builds
-    the whole table. Each version is written to a folder of its own; its
-    marks (the last micro-batch of each table it covers) are written after
-    it and make it current.
-    """
-    versions = _partition_values(spark, f"{state}/{name}_marks", "v")
-    now = {k.name: _last_batch(spark, state, k) for k in KINDS}
-    if versions:
-        current = versions[-1]
-        marks = {r.table: r.upto for r in spark.read.parquet(f"{state}/{name}_marks/v={current}").collect()}
-        if all(marks.get(k.name) == now[k.name] for k in kinds):
-            return spark.read.parquet(f"{state}/{name}/v={current}")
-        previous = spark.read.parquet(f"{state}/{name}/v={current}")
-        slices = []
-        for k in kinds:
-            before = marks.get(k.name)
-            if now[k.name] is None or before == now[k.name]:
-                continue
-            log = _winner_log(spark, state, k).filter(F.col("batch_id") <= now[k.name])
-            if before is not None:
-                log = log.filter(F.col("batch_id") > before)
-            slices.append(touched(log))
-        keys = slices[0]
-        for t in slices[1:]:
-            keys = keys.unionByName(t)
-        keys = keys.distinct()
-        days = []
-        if "activity_date" in keys.columns:
-            days = [r.activity_date for r in keys.select("activity_date").distinct().collect()]
-        result = _on_keys(previous, keys, "left_anti", key).unionByName(recompute(days, keys, now, marks))
-    else:
-        result = full()
-    existing = _partition_values(spark, f"{state}/{name}", "v")
-    version = max(versions + existing + [0]) + 1
-    result.write.parquet(f"{state}/{name}/v={version}")
-    marks_rows = [(k.name, now[k.name]) for k in KINDS]
-    spark.createDataFrame(marks_rows, "table STRING, upto BIGINT").write.parquet(f"{state}/{name}_marks/v={version}")
-    return spark.read.parquet(f"{state}/{name}/v={version}")
-
-
-def refresh_summary(spark: SparkSession, state: str, events: dict[str, DataFrame]) -> DataFrame:
-    """Bring the player x day summary up to date with the maintained silver
-    tables and return it.
-
-    Only rows whose (player, day) an event moved into or out of since the
-    last version are recomputed: the winner log entries carry the keys of
-    every copy of their event, which cover the old and the new winner, and
-    those keys are rebuilt from the current silver rows of their days only
-    (at most the event-time span of days).
-    """
-
-    def recompute(days: list, keys: DataFrame, now: dict, marks: dict) -> DataFrame:
-        rows = {}
+    def on_keys(keys: DataFrame, before: dict[str, int], now: dict[str, int]) -> DataFrame:
+        days, rows = _days_of(keys), {}
         for k in KINDS:
-            dated = _as_of(spark, state, k, now[k.name], days).withColumn("activity_date", F.to_date("event_timestamp"))
-            rows[k.name] = _on_keys(dated, keys, "left_semi").drop("activity_date")
+            dated = silver_as_of(spark, state, k, now[k.name], days).withColumn("activity_date", F.to_date("event_timestamp"))
+            rows[k.name] = semi_join(dated, keys).drop("activity_date")
         return player_days(rows)
 
-    return _versioned_refresh(
+    key = ["player_id", "activity_date"]
+    return refresh_table(
         spark,
         state,
         "summary",
-        "player_id",
-        lambda log: log.select(F.inline("keys")),
-        recompute,
-        lambda: player_days(events),
+        key,
+        KINDS,
+        lambda kind, after, upto: touched_keys(spark, state, kind, after, upto).select(*key),
+        on_keys,
+        lambda now: player_days({k.name: silver_as_of(spark, state, k, now[k.name]) for k in KINDS}),
     )
 
 
-def refresh_card_economy(spark: SparkSession, state: str, events: dict[str, DataFrame]) -> DataFrame:
-    """Bring the card economy mart up to date with the maintained silver
-    tables and return it. A card-day's rows depend on that card-day's
-    upgrades, requests and drops only, so only the (card, day) keys changed
-    events touched are rebuilt, from the silver rows of their days."""
-
-    def recompute(days: list, keys: DataFrame, now: dict, marks: dict) -> DataFrame:
-        def on_days(kind):
-            return _as_of(spark, state, kind, now[kind.name], days).withColumn(
-                "activity_date", F.to_date("event_timestamp")
-            )
-
-        upgrades = _on_keys(on_days(UPGRADES), keys, "left_semi", "card_id").drop("activity_date")
-        trades = on_days(TRADES).withColumnRenamed("requested_card_id", "card_id")
-        trades = _on_keys(trades, keys, "left_semi", "card_id").drop("activity_date")
-        trades = trades.withColumnRenamed("card_id", "requested_card_id")
-        drops = chest_cards(on_days(CHESTS).drop("activity_date")).withColumn(
-            "activity_date", F.to_date("event_timestamp")
-        )
-        drops = _on_keys(drops, keys, "left_semi", "card_id").drop("activity_date")
-        return card_economy(upgrades, trades, drops)
+def refresh_card_economy(spark: SparkSession, state: str) -> DataFrame:
+    """Bring the card economy mart up to date and return it, day by day: a day
+    has one row for each card at most, however many events it has."""
+
+    def economy(now: dict[str, int], days: list | None) -> DataFrame:
+        upgrades, trades, chests = (silver_as_of(spark, state, k, now[k.name], days) for k in (UPGRADES, TRADES, CHESTS))
+        return gold.card_economy(upgrades, trades, chest_cards(chests))
 
-    return _versioned_refresh(
+    return refresh_table(
         spark,
         state,
         "card_economy",
-        "card_id",
-        lambda log: log.select(F.inline(F.flatten("card_keys"))),
-        recompute,
-        lambda: card_economy(events[UPGRADES.name], events[TRADES.name], chest_cards(events[CHESTS.name])),
+        ["activity_date"],
+        (UPGRADES, TRADES, CHESTS),
+        lambda kind, after, upto: touched_keys(spark, state, kind, after, upto).select("activity_date"),
+        lambda keys, before, now: economy(now, _days_of(keys)),
+        lambda now: economy(now, None),
     )
 
 
-def refresh_marts(
-    spark: SparkSession,
-    events: dict[str, DataFrame],
-    out: str,
-    summary: DataFrame | None = None,
-    economy: DataFrame | None = None,
-) -> dict[str, DataFrame]:
-    """Write the five marts into `out` from maintained silver tables and,
-    when given, the maintained player x day summary (profiles, daily
-    revenue, retention, LTV and spending come from it alone) and the
-    maintained card economy."""
-    layers = Layers(spark, out, events=events)
-    if summary is not None:
-        layers.using(days=summary)
-    else:
-        layers.save_days()
-    if economy is not None:
-        layers.using(card_economy=economy)
-    layers.using(profiles=write_table(layers.profiles, f"{out}/player_profiles"))
-    return {name: write_table(getattr(layers, name), f"{out}/{name}") for name in GOLD_TABLES}
+def _refresh_from_summary(
+    spark: SparkSession, state: str, summary: DataFrame, name: str, key: str, build: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Bring a table with one row for each value of a summary key up to date,
+    from the summary rows of the values that changed."""
+    return refresh_table(
+        spark,
+        state,
+        name,
+        [key],
+        KINDS,
+        lambda kind, after, upto: touched_keys(spark, state, kind, after, upto).select(key),
+        lambda keys, before, now: build(semi_join(summary, keys)),
+        lambda now: build(summary),
+    )
 
 
-def stream_marts(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
-    """Keep the five marts current as events arrive; returns the maintained
-    daily revenue mart. The player x day summary is maintained between
-    refreshes, so a refresh recomputes only the player-days late or
-    corrected events touched."""
-    state = state or output_root(spark, "marts-stream")
-    events = refresh_silver(spark, raw_sources_under(spark, root), state)
-    summary = refresh_summary(spark, state, events)
-    economy = refresh_card_economy(spark, state, events)
-    marts = refresh_marts(spark, events, f"{state}/tables/{_version()}", summary, economy)
-    return marts["daily_revenue"]
+def refresh_profiles(spark: SparkSession, state: str, summary: DataFrame) -> DataFrame:
+    """Bring the player profiles up to date and return them."""
+    return _refresh_from_summary(spark, state, summary, "player_profiles", "player_id", player_profiles_from_days)
+
+
+def refresh_marts(spark: SparkSession, state: str) -> dict[str, DataFrame]:
+    """Bring the five marts up to date and return them by name.
 
+    Daily revenue and the card economy are kept day by day. Retention, lifetime
+    value and the spending distribution have a few rows for each day or segment,
+    any of which an event may restate; they are written anew from the maintained
+    summary and profiles.
+    """
+    summary = refresh_summary(spark, state)
+    daily = _refresh_from_summary(spark, state, summary, "daily_revenue", "activity_date", gold.daily_revenue)
+    kept = {"daily_revenue": daily, "card_economy": refresh_card_economy(spark, state)}
+    layers = Layers(spark, state).using(days=summary, profiles=refresh_profiles(spark, state, summary), **kept)
+    out = new_folder(f"{state}/marts")
+    return {name: kept.get(name) or write_table(getattr(layers, name), f"{out}/{name}") for name in GOLD_TABLES}
 
-def _version() -> str:
-    import uuid
 
-    return uuid.uuid4().hex[:12]
+def stream_chest_cards(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Keep the chest-drop table current as chest openings arrive."""
+    state = state or output_root(spark, "chest-cards-stream")
+    refresh_silver(spark, raw_sources_under(spark, root, (CHESTS,)), state)
+    return refresh_chest_cards(spark, state)
+
+
+def stream_profiles(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Keep player profiles current as events arrive."""
+    state = state or output_root(spark, "profiles-stream")
+    refresh_silver(spark, raw_sources_under(spark, root), state)
+    return refresh_profiles(spark, state, refresh_summary(spark, state))
+
+
+def stream_marts(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Keep the five marts current as events arrive; returns the maintained
+    daily revenue mart."""
+    state = state or output_root(spark, "marts-stream")
+    refresh_silver(spark, raw_sources_under(spark, root), state)
+    return refresh_marts(spark, state)["daily_revenue"]

@@ -11,6 +11,7 @@ from gamelake.functions.events import KINDS
 from gamelake.plans.layers import Layers
 from gamelake.sources.tables import read_raw
 from gamelake.streaming import refresh
+from gamelake.streaming.silver_log import compact_silver, silver_as_of, snapshots
 from tests.conftest import data_dir
 
 
@@ -70,10 +71,10 @@ def test_compacted_silver_equals_batch(spark, scratch):
     )
     whole = Layers(spark, src).events
     for k in KINDS:
-        assert refresh._snapshots(spark, state, k), k.name
+        assert snapshots(spark, state, k), k.name
         assert _rows(events[k.name]) == _rows(whole[k.name]), k.name
-        refresh.compact_silver(spark, state, k)
-        assert _rows(refresh.maintained_silver(spark, state, k)) == _rows(whole[k.name]), k.name
+        compact_silver(spark, state, k)
+        assert _rows(silver_as_of(spark, state, k)) == _rows(whole[k.name]), k.name
 
 
 def test_summary_is_maintained_across_refreshes(spark, scratch):
@@ -82,19 +83,19 @@ def test_summary_is_maintained_across_refreshes(spark, scratch):
     state = f"{scratch}/state"
     _write_parts(spark, src, dest, 5, [4, 2], seed=6)
     events = refresh.refresh_silver(spark, refresh.raw_sources_under(spark, dest), state, max_files_per_trigger=1)
-    first = refresh.refresh_summary(spark, state, events)
+    first = refresh.refresh_summary(spark, state)
     assert _rows(first) == _rows(Layers(spark, dest).days)
-    assert _rows(refresh.refresh_card_economy(spark, state, events)) == _rows(Layers(spark, dest).card_economy)
-    assert _rows(refresh.refresh_chest_cards(spark, state, events)) == _rows(Layers(spark, dest).chest_cards)
+    assert _rows(refresh.refresh_card_economy(spark, state)) == _rows(Layers(spark, dest).card_economy)
+    assert _rows(refresh.refresh_chest_cards(spark, state)) == _rows(Layers(spark, dest).chest_cards)
     # Late parts, with corrected copies that move events between days, and a replay.
     _write_parts(spark, src, dest, 5, [0, 3, 1, 2], seed=7)
     events = refresh.refresh_silver(spark, refresh.raw_sources_under(spark, dest), state, max_files_per_trigger=2)
-    second = refresh.refresh_summary(spark, state, events)
+    second = refresh.refresh_summary(spark, state)
     assert _rows(second) == _rows(Layers(spark, src).days)
-    again = refresh.refresh_summary(spark, state, events)
+    again = refresh.refresh_summary(spark, state)
     assert _rows(again) == _rows(second)
-    assert _rows(refresh.refresh_card_economy(spark, state, events)) == _rows(Layers(spark, src).card_economy)
-    assert _rows(refresh.refresh_chest_cards(spark, state, events)) == _rows(Layers(spark, src).chest_cards)
+    assert _rows(refresh.refresh_card_economy(spark, state)) == _rows(Layers(spark, src).card_economy)
+    assert _rows(refresh.refresh_chest_cards(spark, state)) == _rows(Layers(spark, src).chest_cards)
     daily = refresh.stream_marts(spark, dest, state=state)
     assert _rows(daily) == _rows(Layers(spark, src).daily_revenue)
 
@@ -108,21 +109,21 @@ def test_corrections_move_events_between_days(spark, scratch):
     for k in KINDS:
         base[k.name].write.mode("append").parquet(f"{dest}/{k.raw_table}")
     events = refresh.refresh_silver(spark, refresh.raw_sources_under(spark, dest), state, compact_after=1)
-    refresh.refresh_summary(spark, state, events)
-    refresh.refresh_card_economy(spark, state, events)
-    refresh.refresh_chest_cards(spark, state, events)
-    assert all(refresh._snapshots(spark, state, k) for k in KINDS)
+    refresh.refresh_summary(spark, state)
+    refresh.refresh_card_economy(spark, state)
+    refresh.refresh_chest_cards(spark, state)
+    assert all(snapshots(spark, state, k) for k in KINDS)
     for k in KINDS:
         late[k.name].write.mode("append").parquet(f"{dest}/{k.raw_table}")
     events = refresh.refresh_silver(spark, refresh.raw_sources_under(spark, dest), state)
-    summary = refresh.refresh_summary(spark, state, events)
+    summary = refresh.refresh_summary(spark, state)
     whole = Layers(spark, dest)
     for k in KINDS:
         assert _rows(events[k.name]) == _rows(whole.events[k.name]), k.name
     assert _rows(summary) == _rows(whole.days)
-    economy = refresh.refresh_card_economy(spark, state, events)
+    economy = refresh.refresh_card_economy(spark, state)
     assert _rows(economy) == _rows(whole.card_economy)
-    assert _rows(refresh.refresh_chest_cards(spark, state, events)) == _rows(whole.chest_cards)
+    assert _rows(refresh.refresh_chest_cards(spark, state)) == _rows(whole.chest_cards)
     daily = {r.activity_date.day: r for r in refresh.stream_marts(spark, dest, state=state).collect()}
     # g2 left day 2 for day 5, u1 left day 8 for day 1, c3 moved from p1 to p2.
     assert daily[2].dau == 1 and daily[5].dau == 1 and 8 not in daily
