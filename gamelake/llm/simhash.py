@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from gamelake.llm.components import smallest_reachable
-from gamelake.llm.texts import keyed_texts, map_pieces
+from gamelake.llm.texts import by_possible_match, keyed_texts, map_pieces
 from gamelake.sources.tables import shared_dir
 
 SEED = 42
@@ -176,6 +176,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
     of near duplicates: the one with the smallest id. Of repeated rows one
     stays; different texts of one id are documents of their own."""
     keyed = docs.withColumn("_key", F.struct("doc_id", F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))).alias("text_hash")))
-    found = near_duplicates(keyed, shingle_words, max_bits, "_key", text_col)
-    first = found.filter("doc_id = component_id").select(F.col("doc_id").alias("_key"))
-    return keyed.join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
+    found = near_duplicates(keyed, shingle_words, max_bits, "_key", text_col).select("doc_id", "component_id").checkpoint()
+    copies = found.groupBy(F.col("doc_id").alias("_key")).agg(F.count("*").alias("n"), F.first("component_id").alias("first"))
+    # Only rows that may have to go are shuffled; all others stay in place.
+    doubtful, clear = by_possible_match(keyed, copies.filter("_key != first OR n > 1"), "_key")
+    first = copies.filter("_key = first").select("_key")
+    return doubtful.join(first, "_key", "left_semi").dropDuplicates(["_key"]).unionByName(clear).select(*docs.columns)

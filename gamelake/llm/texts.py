@@ -43,7 +43,10 @@ def by_possible_match(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[Dat
     Keys are told apart by CELLS numbers at most, which are broadcast. Null
     keys match nothing.
     """
-    cell = F.pmod(F.xxhash64(F.col(key).cast(rows.schema[key].dataType)), F.lit(CELLS)).alias("_cell")
+    kind = rows.schema[key].dataType
+    if wanted.schema[key].dataType.simpleString() != kind.simpleString():
+        wanted = wanted.withColumn(key, F.col(key).cast(kind))
+    cell = F.pmod(F.xxhash64(key), F.lit(CELLS)).alias("_cell")
     cells = F.broadcast(wanted.filter(F.col(key).isNotNull()).select(cell).distinct())
     match = F.when(F.col(key).isNotNull(), cell) == F.col("_cell")
     return rows.join(cells, match, "left_semi"), rows.join(cells, match, "left_anti")
