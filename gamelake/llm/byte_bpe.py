@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Callable, Iterable
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -161,6 +162,13 @@ def text_encoder(ranks: dict[bytes, int]) -> Callable[[list[str]], list[bytes]]:
     return encode
 
 
+@lru_cache(maxsize=1)
+def encoder_from(vocabulary: bytes) -> Callable[[list[str]], list[bytes]]:
+    """The encoder for a rank file; a Python worker keeps it, and the words that
+    it has encoded, from task to task."""
+    return text_encoder(read_ranks(vocabulary))
+
+
 def encode_texts(docs: DataFrame, vocabulary: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Token ids of every text: doc_id and token_ids (binary, little-endian
     unsigned 32-bit integers), one row for each row of `docs`.
@@ -171,7 +179,7 @@ def encode_texts(docs: DataFrame, vocabulary: bytes, id_col: str = "doc_id", tex
     """
 
     def start():
-        encode = text_encoder(read_ranks(vocabulary))
+        encode = encoder_from(vocabulary)
         return lambda texts: {"token_ids": encode(texts)}
 
     return map_pieces(keyed_texts(docs, id_col, text_col), "text", start, "token_ids binary")
