@@ -8,7 +8,7 @@ of all choices without such contradictions the likeliest one is taken.
 from __future__ import annotations
 
 import random
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +53,19 @@ def training_page(html: str, draw: random.Random) -> str:
     return html
 
 
+def made_page(html: str) -> str:
+    """A page with a marked article, put together from the words of another."""
+    draw = random.Random(len(html))
+    words = [w for w in html.split() if not set(w) & set("<>=&")] or ["text"]
+    said = lambda n: " ".join(draw.choices(words, k=n))
+    links = "".join(f'<li><a href="/{i}">{said(draw.randint(1, 3))}</a></li>' for i in range(draw.randint(3, 8)))
+    article = "".join(f"<p>{said(draw.randint(8, 90))}</p>" for _ in range(draw.randint(2, 9)))
+    return (
+        f"<html><head><title>{said(4)}</title></head><body><header>{said(3)}</header><nav><ul>{links}</ul></nav>"
+        f"<article><h1>{said(5)}</h1>{article}</article><footer><p>{said(8)}</p></footer></body></html>"
+    )
+
+
 def rewrapped(html: str, wrapper: str) -> str:
     """The page with another element, or none, around its article."""
     end = f"</{wrapper[1:].split()[0].strip('>')}>" if wrapper else ""
@@ -87,24 +100,32 @@ def training_nodes(html: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train(pages: DataFrame, html_col: str = "html") -> GBTClassificationModel | None:
-    """Trees trained on TRAINING_PAGES of the pages; None without any page."""
+    """Trees trained on TRAINING_PAGES of the pages; None without any page. If
+    none of these marks its article, they train on pages made up of their words."""
+    shared_dir(pages.sparkSession)
+    picked = pages.select(F.col(html_col).alias("html")).filter("html like '%<%'")
+    picked = picked.orderBy(F.xxhash64("html"), "html").limit(TRAINING_PAGES)
+    for page_of in (str, made_page):
+        nodes = labelled_nodes(picked, page_of).checkpoint()
+        if nodes.select("label").distinct().count() == 2:
+            return GBTClassifier(maxIter=8, maxDepth=4, stepSize=0.4, seed=1).fit(nodes)
+    return None
+
+
+def labelled_nodes(pages: DataFrame, page_of: Callable[[str], str]) -> DataFrame:
+    """features and label of all nodes of the training pages made from `pages`
+    (html), once `page_of` has changed these."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for html in batch.column("html").to_pylist():
-                features, found = training_nodes(html)
+                features, found = training_nodes(page_of(html))
                 if found.any():  # where the main text of other pages is isn't known
                     columns = [pa.array(features.tolist()), pa.array(found.astype(float))]
                     yield pa.RecordBatch.from_arrays(columns, ["features", "label"])
 
-    shared_dir(pages.sparkSession)
-    picked = pages.select(F.col(html_col).alias("html")).filter("html like '%<%'")
-    picked = picked.orderBy(F.xxhash64("html"), "html").limit(TRAINING_PAGES)
-    nodes = picked.mapInArrow(run, "features array<double>, label double")
-    nodes = nodes.select(array_to_vector("features").alias("features"), "label").checkpoint()
-    if nodes.select("label").distinct().count() < 2:
-        return None
-    return GBTClassifier(maxIter=8, maxDepth=4, stepSize=0.4, seed=1).fit(nodes)
+    nodes = pages.mapInArrow(run, "features array<double>, label double")
+    return nodes.select(array_to_vector("features").alias("features"), "label")
 
 
 def plain_trees(model: GBTClassificationModel) -> list[tuple[float, tuple]]:

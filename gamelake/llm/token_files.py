@@ -78,12 +78,16 @@ def word_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], tuple[np.ndarray,
                 tail = plain[signs] = ids_of(signs).tobytes() if signs else b""
             known[x] = words[word] + tail if word else tail
 
+    special = "|".join(re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values())
+    as_written = r"[\x{300}-\x{36F}]" + (f"|(?i:{special})" if special else "")
+
     def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if len(known) > KEPT_WORDS:
             known.clear()
         # With A-Z lowered fewer words differ. Where accents stand apart from
-        # their letters, some merge with one in one case only.
-        if not pc.any(pc.match_substring_regex(texts, r"[\x{300}-\x{36F}]")).as_py():
+        # their letters, some merge with one in one case only, and special tokens
+        # are special in their own case only.
+        if not pc.any(pc.match_substring_regex(texts, as_written)).as_py():
             texts = pc.ascii_lower(texts)
         split = pc.ascii_split_whitespace(texts)
         offsets = split.offsets.to_numpy()

@@ -61,3 +61,12 @@ def test_no_node_is_chosen_without_its_parent():
     odds = {"#page": 0, "div": -1, "p": -1}
     chosen = decode(page, np.array([odds.get(n.tag, {"a": 5, "b": 1, "c": 2}.get("".join(n.text))) for n in page.nodes], float))
     assert ["".join(n.text) for n, yes in zip(page.nodes, chosen) if yes and n.text] == ["a"]
+
+
+def test_pages_keep_their_text_if_none_marks_its_article(spark):
+    draw = random.Random(7)
+    pages = [made_up_page(draw) for _ in range(60)]
+    bare = [(i, h.replace("<article>", "<div>").replace("</article>", "</div>")) for i, (h, _) in enumerate(pages)]
+    found = extract_main_text(spark.createDataFrame(bare, "page_id long, html string")).orderBy("page_id").collect()
+    paragraphs = [p for r, (_, text) in zip(found, pages, strict=True) for p in [b in r.text for b in text.split("\n\n")[1:]]]
+    assert sum(paragraphs) >= 0.9 * len(paragraphs)

@@ -31,7 +31,7 @@ def test_packed_integers_come_back(values):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from([*"aBcÉßİ'., \n\x1ć", "ing", "The", "'s", "中", "!!", "12", "\xa0"]), max_size=25))
+@given(st.lists(st.sampled_from([*"aBcÉßİ'., \n\x1ć", "ing", "The", "'s", "中", "!!", "12", "\xa0", "<|ENDOFTEXT|>", "<|endoftext|>"]), max_size=25))
 def test_same_ids_as_the_library(parts):
     text = "".join(parts)
     assert ENCODE(pa.array([text, text]))[0].tolist() == library(text) * 2
