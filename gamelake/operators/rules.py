@@ -217,9 +217,11 @@ def audit_trades(trades: DataFrame, roster: DataFrame) -> DataFrame:
     some clan, quantities 5-50 for common cards, else 1-10."""
     clans = roster.select(F.col("player_id").alias("_pid"), F.col("clan_id").isNotNull().alias("_in_clan"))
     cp = clans.select(F.col("_pid").alias("_cpid"), F.col("_in_clan").alias("_cp_in_clan"))
-    j = trades.join(clans, trades.player_id == clans._pid, "left").join(
-        cp, F.col("counterparty_player_id") == F.col("_cpid"), "left"
-    )
+    # Most trades have no counterparty. Keys of their own keep these from meeting in one task.
+    has_cp = F.col("counterparty_player_id").isNotNull()
+    cp_key = F.when(has_cp, F.col("counterparty_player_id")).otherwise(F.concat(F.lit("no counterparty "), "event_id"))
+    traders = trades.join(clans, trades.player_id == clans._pid, "left").withColumn("_cp_key", cp_key)
+    j = traders.join(cp, (F.col("_cp_key") == F.col("_cpid")) & has_cp, "left")
     completed = F.coalesce(F.col("trade_status") == "COMPLETED", F.lit(False))
     trader_ok = F.coalesce(F.col("_in_clan"), F.lit(False))
     cp_ok = F.when(F.col("counterparty_player_id").isNull(), F.lit(True)).otherwise(

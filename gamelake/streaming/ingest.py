@@ -110,8 +110,10 @@ def start_landing(records: DataFrame, sink: str, checkpoint: str, trigger: dict
 
 
 def read_landed(spark: SparkSession, sink: str) -> DataFrame:
-    """All rows of the landing sink (committed batches only)."""
-    return spark.read.parquet(sink)
+    """All rows of the landing sink (committed batches only); none before the
+    first message."""
+    schema = landing_rows(spark.createDataFrame([], TOPIC_RECORD_SCHEMA)).schema
+    return spark.read.schema(schema).parquet(sink)
 
 
 def ingest_topics_to_raw(
