@@ -29,7 +29,7 @@ LONGEST, LEAST_COUNT = 4, 30
 WITHIN_LONGER = 80
 
 #: Text that is counted at once in a task.
-CHUNK_BYTES = 8_000_000
+CHUNK_BYTES = 3_000_000
 
 #: Marks the end of a piece; no such byte stands in UTF-8.
 _END = b"\xff"
