@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -83,3 +83,17 @@ def card_barter_values(trades: DataFrame) -> DataFrame:
     ).agg(F.count("*").alias("n"), F.sum(F.when(swapped, -gap).otherwise(gap)).alias("gap"))
     whole = pairs.withColumn("_all", F.lit(1)).groupBy("_all")
     return whole.applyInPandas(fit_values, "card_id string, relative_value double, trades long")
+
+
+def card_level_ladder(upgrades: DataFrame) -> DataFrame:
+    """Per card, rarity and level: upgrades that reached exactly this level, the
+    gold spent on them, and the gold spent up to this level.
+
+    Upgrades without a level have a row of their own, which has no place on the
+    ladder and so no gold up to it.
+    """
+    rungs = upgrades.groupBy("card_id", "card_rarity", F.col("new_level").alias("level")).agg(
+        F.count("*").alias("upgrades"), F.coalesce(F.sum(F.col("gold_cost").cast("long")), F.lit(0)).alias("gold_spent")
+    )
+    below = Window.partitionBy("card_id", "card_rarity").orderBy(F.asc_nulls_last("level"))
+    return rungs.withColumn("gold_spent_to_level", F.when(F.col("level").isNotNull(), F.sum("gold_spent").over(below)))

@@ -1,5 +1,5 @@
 """How players and their spending develop: segment history, cohort revenue,
-concentration of revenue and the mix of platforms.
+concentration of revenue, the mix of platforms and play sessions.
 
 One player may send a large share of all events. Running sums are therefore taken
 within a player's day and carried across days, never over all events of a player
@@ -8,11 +8,13 @@ in one task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gamelake.functions.columns import cents, round_ratio, spend_segment
-from gamelake.functions.events import PURCHASES
+from gamelake.functions.columns import cents, ntz_to_ms, round_ratio, spend_segment
+from gamelake.functions.events import KINDS, PURCHASES
 from gamelake.operators.gold import MONEY
 from gamelake.operators.silver import all_events
 
@@ -148,3 +150,35 @@ def platform_daily_mix(events: dict[str, DataFrame]) -> DataFrame:
         "total_revenue",
         round_ratio(cents("total_revenue") * 100, revenue, 2, 7).alias("revenue_share_pct"),
     )
+
+
+def player_sessions(events: dict[str, DataFrame], gap_minutes: int = 30) -> DataFrame:
+    """Play sessions: player_id, session_number, started_at, ended_at, events and
+    revenue. A session goes on as long as each event comes at most `gap_minutes`
+    after the one before. Events without a player or a time are left out.
+
+    Events in the same slot of that length always share a session. So they are
+    first added up by slot, and only slots are put in order for each player,
+    however many events one sends.
+    """
+    columns = ["player_id", "event_timestamp"]
+    bought = events[PURCHASES.name].select(*columns, F.col("usd_price").cast(MONEY).alias("price"))
+    others = [events[k.name].select(*columns, F.lit(None).cast(MONEY).alias("price")) for k in KINDS if k is not PURCHASES]
+    known = reduce(DataFrame.unionByName, others, bought).filter("player_id IS NOT NULL AND event_timestamp IS NOT NULL")
+    gap = gap_minutes * 60_000
+    slots = known.groupBy("player_id", F.floor(ntz_to_ms("event_timestamp") / gap).alias("slot")).agg(
+        F.min("event_timestamp").alias("first"),
+        F.max("event_timestamp").alias("last"),
+        F.count("*").alias("events"),
+        F.sum("price").alias("price"),
+    )
+    in_order = Window.partitionBy("player_id").orderBy("slot")
+    pause = ntz_to_ms("first") - F.lag(ntz_to_ms("last")).over(in_order)
+    starts = slots.withColumn("_starts", F.when(pause <= gap, 0).otherwise(1))
+    numbered = starts.withColumn("session_number", F.sum("_starts").over(in_order))
+    return numbered.groupBy("player_id", "session_number").agg(
+        F.min("first").alias("started_at"),
+        F.max("last").alias("ended_at"),
+        F.sum("events").alias("events"),
+        _money(F.sum("price")).alias("revenue"),
+    )

@@ -4,12 +4,13 @@ revenue reconciliation, approximate DAU and the event-contract checks."""
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gamelake.functions.columns import ms_to_ntz
+from gamelake.functions.columns import ms_to_ntz, round_ratio
 from gamelake.functions.events import KINDS, RARITIES, EventKind, Field
 from gamelake.operators.silver import dedup_latest, latest_first
 
@@ -306,3 +307,64 @@ def winning_copies(raw: DataFrame, kind: EventKind) -> DataFrame:
     checked = with_violations(dedup_latest(keyed, "event_id", latest_first()), kind)
     codes = F.when(F.size("violations") == 0, _unstorable(kind)).otherwise(F.col("violations"))
     return checked.withColumn("violations", codes)
+
+
+def _json_type(value: Column) -> Column:
+    """The JSON type of a variant."""
+    name = F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)
+    named = {"STRING": "string", "BOOLEAN": "boolean", "ARRAY": "array", "OBJECT": "object", "VOID": "null"}
+    return F.coalesce(F.create_map(*(F.lit(x) for pair in named.items() for x in pair))[name], F.lit("number"))
+
+
+def _fields_of(content: Column) -> Column:
+    """The distinct (field, json_type) of a JSON object, in order. Keys of the
+    objects in cards_received are fields too."""
+
+    def typed(document: Column, prefix: str) -> Column:
+        entries = F.map_entries(F.try_variant_get(document, "$", "map<string,variant>"))
+        return F.transform(
+            F.coalesce(entries, F.array()),
+            lambda e: F.struct(F.concat(F.lit(prefix), e.key).alias("field"), _json_type(e.value).alias("json_type")),
+        )
+
+    cards = F.coalesce(F.try_variant_get(content, "$.cards_received", "array<variant>"), F.array())
+    in_cards = F.flatten(F.transform(cards, lambda card: typed(card, "cards_received[].")))
+    return F.array_sort(F.array_distinct(F.concat(typed(content, ""), in_cards)))
+
+
+def raw_field_profile(raw: Mapping[str, DataFrame]) -> DataFrame:
+    """Per raw table, client version, field and JSON type: the messages that carry
+    the field in this type, their share of the version's messages in percent
+    (2 places), and the range of their record times.
+
+    Replays of a message count once. Content that is no JSON object, or that names
+    a key twice, is left out. Each message is reduced to the list of its fields
+    before it is shuffled. Few different lists exist, and only these are taken
+    apart.
+    """
+
+    def messages(table: str, rows: DataFrame) -> DataFrame:
+        log = F.from_json("record_metadata", "topic STRING, partition INT, offset BIGINT, CreateTime BIGINT")
+        parsed = rows.select(F.try_parse_json("record_content").alias("v"), log.alias("m"))
+        version = F.try_variant_get("v", "$.app_version", "variant")
+        return parsed.filter(F.schema_of_variant("v").startswith("OBJECT")).select(
+            F.lit(table).alias("table_name"),
+            "m.*",
+            F.when(_json_type(version) == "string", version.cast("string")).alias("app_version"),
+            _fields_of(F.col("v")).alias("fields"),
+        )
+
+    landed = reduce(DataFrame.unionByName, (messages(k.raw_table, raw[k.name]) for k in KINDS))
+    once = landed.groupBy("table_name", "topic", "partition", "offset").agg(
+        *(F.any_value(c).alias(c) for c in ("CreateTime", "app_version", "fields"))
+    )
+    span = [F.min("CreateTime").alias("first"), F.max("CreateTime").alias("last")]
+    shapes = once.groupBy("table_name", "app_version", "fields").agg(F.count("*").alias("n"), *span)
+    everything = F.sum("n").over(Window.partitionBy("table_name", "app_version")).alias("total")
+    fields = shapes.select("*", everything).select("table_name", "app_version", "n", "first", "last", "total", F.inline("fields"))
+    return fields.groupBy("table_name", "app_version", "field", "json_type").agg(
+        F.sum("n").alias("messages"),
+        round_ratio(F.sum("n") * 100, F.any_value("total"), 2, 5).alias("share_pct"),
+        F.timestamp_millis(F.min("first")).alias("first_record_time"),
+        F.timestamp_millis(F.max("last")).alias("last_record_time"),
+    )

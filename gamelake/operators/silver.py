@@ -97,7 +97,7 @@ def extract_typed(raw: DataFrame, kind: EventKind) -> DataFrame:
     return parse_raw(raw, kind).selectExpr(*exprs)
 
 
-def dedup_latest(df: DataFrame, key: str = "event_id", order: list[Column] | None = None) -> DataFrame:
+def dedup_latest(df: DataFrame, key: str | list[str] = "event_id", order: list[Column] | None = None) -> DataFrame:
     """Keep one row per key: the first in `order` (default: newest landed copy).
 
     Null keys form one group. The filter on row_number plans as a

@@ -9,9 +9,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamelake.operators import cards, players
+from gamelake.functions.events import PURCHASES
+from gamelake.operators import cards, money, players
 from gamelake.operators.churn import churn_forecast as forecast_churn
-from gamelake.operators.silver import all_events
+from gamelake.operators.silver import all_events, extract_typed
 from gamelake.plans.layers import Layers
 from gamelake.sources.tables import output_root, write_table
 
@@ -57,3 +58,25 @@ def churn_forecast(
     active = all_events(Layers(spark, root).events).withColumn("activity_date", F.to_date("event_timestamp"))
     days = active.groupBy("player_id", "activity_date").agg(F.count("*").alias("events")).checkpoint()
     return forecast_churn(days, cutoff, horizon)
+
+
+def player_sessions(spark: SparkSession, root: str, gap_minutes: int = 30, out: str | None = None) -> DataFrame:
+    """Play sessions of every player, rebuilt from the times of their events."""
+    sessions = players.player_sessions(Layers(spark, root).events, gap_minutes)
+    return write_table(sessions, f"{out or output_root(spark)}/player_sessions")
+
+
+def card_level_ladder(spark: SparkSession, root: str) -> DataFrame:
+    """Upgrades that reached each level of each card, and the gold it took."""
+    return cards.card_level_ladder(Layers(spark, root).upgrades)
+
+
+def currency_flow(spark: SparkSession, root: str) -> DataFrame:
+    """Gold and gems entering and leaving the game by day, with running totals."""
+    layers = Layers(spark, root)
+    return money.currency_flow(layers.purchases, layers.upgrades, layers.chests)
+
+
+def revenue_as_known(spark: SparkSession, root: str) -> DataFrame:
+    """How the revenue of each day grew as late purchases and corrections landed."""
+    return money.revenue_as_known(extract_typed(Layers(spark, root).raw[PURCHASES.name], PURCHASES))

@@ -131,6 +131,11 @@ def validate_events(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ rules
 
 
+def raw_field_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Fields and JSON types that the landed messages carry, by client version."""
+    return quality.raw_field_profile(open_layers(spark, root).raw)
+
+
 def audit_upgrade_costs(spark: SparkSession, root: str) -> DataFrame:
     """Upgrades checked against the listed costs."""
     layers = open_layers(spark, root)

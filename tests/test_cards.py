@@ -52,3 +52,16 @@ def test_values_balance_all_trades(spark):
     found = {r.card_id: r.relative_value for r in cards.card_barter_values(spark.createDataFrame(rows, TRADE)).collect()}
     assert all(math.isclose(v, 1, abs_tol=1e-9) for v in found.values()) and len(found) == 3
     assert cards.card_barter_values(spark.createDataFrame([], TRADE)).collect() == []
+
+
+def test_ladder_adds_up_the_gold(spark):
+    rows = [("imp", "RARE", 2, 10), ("imp", "RARE", 2, None), ("imp", "RARE", 5, 70), ("imp", "EPIC", 5, 1), ("imp", "RARE", None, 9), (None, None, None, None)]
+    upgrades = spark.createDataFrame(rows, "card_id string, card_rarity string, new_level int, gold_cost int")
+    found = {tuple(r)[:3]: tuple(r)[3:] for r in cards.card_level_ladder(upgrades).collect()}
+    assert found == {
+        ("imp", "RARE", 2): (2, 10, 10),
+        ("imp", "RARE", 5): (1, 70, 80),
+        ("imp", "EPIC", 5): (1, 1, 1),
+        ("imp", "RARE", None): (1, 9, None),
+        (None, None, None): (1, 0, None),
+    }

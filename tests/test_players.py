@@ -121,6 +121,28 @@ def test_platforms_share_the_day(made):
         assert found[day, platform] == (len(who), share, money, half_up(100 * money / whole, 2))
 
 
+def test_sessions_end_with_a_long_pause(made, spark):
+    _, events, _ = made
+    draw, rows, now = random.Random(5), [], START - dt.timedelta(days=30_000)
+    for _ in range(500):
+        now += draw.choice([dt.timedelta(0), dt.timedelta(minutes=29), dt.timedelta(minutes=30), dt.timedelta(minutes=30, milliseconds=1)])
+        rows.append((draw.choice(["hot"] * 9 + ["p", None]), None, now, draw.choice([None, Decimal("1.99")])))
+    expected = {}
+    for player in ("hot", "p"):
+        number, last = 0, None
+        for _, _, time, price in (r for r in rows if r[0] == player):
+            if last is None or time - last > dt.timedelta(minutes=30):
+                number += 1
+                expected[player, number] = [time, time, 0, Decimal(0)]
+            session = expected[player, number]
+            session[1:] = time, session[2] + 1, session[3] + (price or 0)
+            last = time
+    frame = spark.createDataFrame(rows + [("hot", None, None, None)], "player_id string, platform string, event_timestamp timestamp_ntz, usd_price decimal(12,2)")
+    played = events | {"trades": frame.filter("usd_price IS NULL"), PURCHASES.name: frame.filter("usd_price IS NOT NULL")}
+    found = {(r.player_id, r.session_number): list(r)[2:] for r in players.player_sessions(played).collect()}
+    assert found == expected and len(found) > 50
+
+
 def test_without_events(made):
     _, events, days = made
     none = {k: v.limit(0) for k, v in events.items()}
@@ -128,3 +150,4 @@ def test_without_events(made):
     assert players.cohort_revenue_curve(days.limit(0)).collect() == []
     assert players.spend_concentration(player_profiles_from_days(days.limit(0))).collect() == []
     assert players.platform_daily_mix(none).collect() == []
+    assert players.player_sessions(none).collect() == []
