@@ -136,6 +136,54 @@ def dead_letter_summary(dead: DataFrame) -> DataFrame:
     )
 
 
+# ------------------------------------------------------------------ repair
+
+MESSAGE = ["topic", "partition", "offset"]
+
+
+def messages_to_land(records: DataFrame, raw: Mapping[str, DataFrame]) -> DataFrame:
+    """The messages of the log that no raw table holds with content.
+
+    Only places in the log are compared, so values are read just for the messages
+    that are wanted: few after an outage, and then joined by broadcast.
+    """
+    landed = _landed_places(raw, F.col("record_content").isNotNull())
+    wanted = records.filter(F.col("topic").isin(*EVENT_TOPICS)).select(*MESSAGE).join(landed, MESSAGE, "left_anti")
+    return records.join(wanted.distinct(), MESSAGE, "left_semi")
+
+
+def repair_raw(records: DataFrame, raw: Mapping[str, DataFrame]) -> DataFrame:
+    """The raw tables level with the log: each message that has landed or that the
+    log holds and decodes, once, with its target_table, record_content,
+    record_metadata, event_id and action.
+
+    Landed content stays as it is. The action is kept for it, filled where a message
+    had landed without content and the log has it, and added where it had not landed.
+    """
+    columns = ["target_table", *MESSAGE, "record_content", "record_metadata"]
+    decoded = landed_rows(decode_events(messages_to_land(records, raw))).select(*columns, F.lit(False).alias("landed"))
+    place = F.from_json("record_metadata", PLACE).alias("m")
+    rows = decoded
+    for k in KINDS:
+        table = raw[k.name].select(F.lit(k.raw_table).alias("target_table"), place, "record_content", "record_metadata")
+        rows = rows.unionByName(table.select("*", "m.*", F.lit(True).alias("landed")).drop("m"))
+    # Copies of a message count once; of these, landed content comes first.
+    rank = F.struct(F.col("record_content").isNotNull(), "landed")
+    best = F.max_by(F.struct("record_content", F.col("landed").alias("from_table")), rank)
+    merged = rows.groupBy("target_table", *MESSAGE).agg(
+        best.alias("best"), F.max_by("record_metadata", "landed").alias("record_metadata"), F.bool_or("landed").alias("landed")
+    )
+    action = F.when(F.col("best.from_table"), "kept").when(F.col("landed"), "filled").otherwise("added")
+    return merged.select(
+        *MESSAGE,
+        "target_table",
+        F.get_json_object("best.record_content", "$.event_id").alias("event_id"),
+        action.alias("action"),
+        "best.record_content",
+        "record_metadata",
+    )
+
+
 # ------------------------------------------------------------------ publish
 
 
@@ -197,9 +245,13 @@ def encode_events(events: Mapping[str, DataFrame]) -> DataFrame:
 # ------------------------------------------------------------------ monitoring
 
 
-def _landed_offsets(raw: Mapping[str, DataFrame]) -> DataFrame:
-    meta = F.from_json("record_metadata", "topic STRING, partition INT, offset BIGINT")
-    parts = [raw[k.name].select(meta.alias("m")).select("m.topic", "m.partition", "m.offset") for k in KINDS]
+PLACE = "topic STRING, partition INT, offset BIGINT"
+
+
+def _landed_places(raw: Mapping[str, DataFrame], which: Column | None = None) -> DataFrame:
+    """Topic, partition and offset of the landed rows, or of those that `which` picks."""
+    meta = F.from_json("record_metadata", PLACE)
+    parts = [raw[k.name].filter(F.lit(True) if which is None else which).select(meta.alias("m")).select("m.*") for k in KINDS]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -214,7 +266,7 @@ def ingest_lag(records: DataFrame, raw: Mapping[str, DataFrame]) -> DataFrame:
         .groupBy("topic", "partition")
         .agg(F.max("offset").alias("source_latest_offset"))
     )
-    landed = _landed_offsets(raw).groupBy("topic", "partition").agg(F.max("offset").alias("landed_latest_offset"))
+    landed = _landed_places(raw).groupBy("topic", "partition").agg(F.max("offset").alias("landed_latest_offset"))
     j = src.join(landed, ["topic", "partition"], "left")
     lag = F.coalesce(F.col("source_latest_offset") - F.col("landed_latest_offset"), F.col("source_latest_offset") + 1)
     return j.select(
@@ -233,7 +285,7 @@ def ingest_reconciliation(records: DataFrame, raw: Mapping[str, DataFrame]) -> D
         F.count(F.lit(1)).alias("source_messages"),
         F.count_if(F.col("error_kind").isNotNull()).alias("dead_lettered"),
     )
-    landed = _landed_offsets(raw).groupBy("topic", "partition").agg(F.count_distinct("offset").alias("landed"))
+    landed = _landed_places(raw).groupBy("topic", "partition").agg(F.count_distinct("offset").alias("landed"))
     j = src.join(landed, ["topic", "partition"], "left")
     landed_n = F.coalesce(F.col("landed"), F.lit(0)).cast(T.LongType())
     return j.select(
