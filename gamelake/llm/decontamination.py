@@ -1,10 +1,11 @@
 """Benchmark passages in documents, also with small changes.
 
-Places that share a run of GRAM bytes with an item suggest item-sized windows.
-The CGK embedding walks through window and item with the same random steps, so
-that strings with few edits mostly agree place by place. Bit-sampling LSH
-compares a few places at a time, repeatedly, and windows that agree in any of
-the samples are compared with the item by exact edit distance.
+Item-sized windows are tried where a text shares several runs of GRAM bytes with
+an item, in about the same order. The CGK embedding walks through window and item
+with the same random steps, so that strings with few edits mostly agree place by
+place. Bit-sampling LSH compares a few places at a time, repeatedly, and windows
+that agree in any of the samples are compared with the item by exact edit
+distance.
 """
 
 from __future__ import annotations
@@ -23,14 +24,19 @@ from gamelake.llm.texts import keyed_texts, map_pieces
 
 #: Edits, as a share of the item's length, up to which a passage is a leak.
 MOST_EDITS = 0.2
-GRAM = 16
+#: Bytes in a run, and the share of an item's runs that a window has. With edits
+#: spread evenly up to MOST_EDITS, a sixth of the runs is left on average.
+GRAM, SHARED = 8, 0.1
 #: Places in a sample, and the share of places that agree at MOST_EDITS.
-SAMPLE, AGREEING, RECALL = 3, 0.5, 0.99
+SAMPLE, AGREEING, RECALL = 4, 0.35, 0.99
 #: Samples that together reach RECALL, spread over WALKS embeddings.
 WALKS = 4
 SAMPLES = math.ceil(math.log(1 - RECALL) / math.log(1 - AGREEING**SAMPLE))
 #: Bytes of items that are compared with all documents at a time.
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 1_000_000
+#: Bytes of text in which windows are looked for at a time, and windows that are
+#: embedded at a time. They bound the memory, whatever the texts are like.
+STRIDE, WINDOWS = 1 << 19, 4096
 LEAKS = "array<struct<item_id:{0},place:bigint,edits:bigint>>"
 
 
@@ -52,10 +58,13 @@ def embed(strings: list[bytes], steps: int, walk: int) -> np.ndarray:
     grid = np.zeros((len(strings), sizes.max(initial=0) + 1), dtype=np.uint8)
     for row, string in zip(grid, strings):
         row[: len(string)] = np.frombuffer(string, dtype=np.uint8)
-    out, rows, at = np.empty((steps, len(strings)), dtype=np.uint8), np.arange(len(strings)), np.zeros_like(sizes)
+    out, flat = np.empty((steps, len(strings)), dtype=np.uint8), grid.ravel()
+    at = np.arange(len(strings), dtype=np.int64) * grid.shape[1]
+    ends = at + sizes
     for step in range(steps):
-        out[step] = now = grid[rows, at]
-        at = np.minimum(at + go_on[step][now], sizes)
+        now = flat.take(at, out=out[step])
+        at += go_on[step].take(now)
+        np.minimum(at, ends, out=at)
     return out
 
 
@@ -84,54 +93,88 @@ def leak_finder(items: list[tuple[object, str]]) -> Callable[[list[str]], list[l
     same in either case."""
     names = [name for name, _ in items]
     strings = [text.encode().lower() for _, text in items]
-    grams: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
-    for k, s in enumerate(strings):
-        for i in range(len(s) - GRAM + 1):
-            grams[s[i : i + GRAM]].append((k, i))
+    sizes = np.array([len(s) for s in strings], dtype=np.int64)
+    most, longest = (MOST_EDITS * sizes).astype(np.int64), int(sizes.max(initial=0))
+    found = [np.unique(gram_hashes(np.frombuffer(s, dtype=np.uint8)), return_index=True) for s in strings]
+    needed = np.array([max(1, int(SHARED * len(grams))) for grams, _ in found], dtype=np.int64)
+    # The runs of all items, ordered by hash: which item has it, and where first.
+    hashes = np.concatenate([np.empty(0, np.uint32), *(grams for grams, _ in found)])
+    by_hash = np.argsort(hashes, kind="stable")
+    owner = np.repeat(np.arange(len(strings)), [len(grams) for grams, _ in found])[by_hash]
+    offset = np.concatenate([np.empty(0, np.int64), *(at for _, at in found)])[by_hash]
+    known, first, copies = np.unique(hashes[by_hash], return_index=True, return_counts=True)
     listed = np.zeros(1 << 24, dtype=bool)
-    if grams:
-        listed[gram_hashes(np.frombuffer(b"".join(grams), dtype=np.uint8))[::GRAM] >> np.uint32(8)] = True
-    steps = 3 * max(map(len, strings), default=0)
+    listed[known >> np.uint32(8)] = True
+    steps = 3 * longest // 2 + 1
     embedded = [embed(strings, steps, walk) for walk in range(WALKS)]
     draw = np.random.default_rng(WALKS)
     # Samples from the part of the embedding that even the item's own length fills.
     samples = [(i % WALKS, draw.random(SAMPLE)) for i in range(SAMPLES)]
-    sizes = np.array([len(s) for s in strings], dtype=np.int64)
+
+    def shared_runs(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Item, start of the window and place of the runs that a text shares with
+        an item, as far as enough of them suggest about the same window."""
+        grams = gram_hashes(text)
+        hits = np.flatnonzero(listed[grams >> np.uint32(8)])
+        # In a row of equal bytes, all runs but the first tell nothing new.
+        hits = hits[(hits == 0) | (grams[hits] != grams[hits - 1])]
+        at = np.minimum(np.searchsorted(known, grams[hits]), len(known) - 1)
+        hits, at = hits[known[at] == grams[hits]], at[known[at] == grams[hits]]
+        times = copies[at]
+        pair = np.arange(times.sum()) + np.repeat(first[at] - np.cumsum(times) + times, times)
+        places, items = np.repeat(hits, times), owner[pair]
+        starts = places - offset[pair]
+        # Edits move a run by at most as many bytes against the item's start.
+        keys = items * (len(text) + 2 * longest) + starts + longest
+        order = np.argsort(keys)
+        keys, items = keys[order], items[order]
+        ends = np.searchsorted(keys, keys + most[items], side="right")
+        enough = ends - np.arange(len(keys)) >= needed[items]
+        covered = np.zeros(len(keys) + 1, dtype=np.int64)
+        np.add.at(covered, np.flatnonzero(enough), 1)
+        np.add.at(covered, ends[enough], -1)
+        chosen = np.cumsum(covered[:-1]) > 0
+        return items[chosen], starts[order][chosen], places[order][chosen]
 
     def agree(windows: list[bytes], of: np.ndarray) -> np.ndarray:
         """Whether any sample of a window agrees with that of its item."""
-        found, columns = np.zeros(len(windows), dtype=bool), np.arange(len(windows))
+        alike, columns = np.zeros(len(windows), dtype=bool), np.arange(len(windows))
         walked = [embed(windows, steps, walk) for walk in range(WALKS)]
         for walk, shares in samples:
             places = (shares[:, None] * 1.5 * sizes[of]).astype(np.int64)
-            found |= (walked[walk][places, columns] == embedded[walk][places, of]).all(axis=0)
-        return found
+            alike |= (walked[walk][places, columns] == embedded[walk][places, of]).all(axis=0)
+        return alike
 
     def find(texts: list[str]) -> list[list[dict]]:
         contents = [(t or "").encode().lower() for t in texts]
         stops = np.cumsum([len(c) + GRAM for c in contents])
         whole = (b"\0" * GRAM).join(contents) + b"\0" * GRAM
-        hits = np.flatnonzero(listed[gram_hashes(np.frombuffer(whole, dtype=np.uint8)) >> np.uint32(8)])
-        windows: set[tuple[int, int, int]] = set()
-        for doc, hit in zip(np.searchsorted(stops, hits, side="right").tolist(), hits.tolist()):
-            for item, i in grams.get(whole[hit : hit + GRAM], ()):
-                windows.add((doc, item, hit - i - int(stops[doc]) + len(contents[doc]) + GRAM))
+        text, windows = np.frombuffer(whole, dtype=np.uint8), set()
+        for low in range(0, len(text) if strings else 0, STRIDE):
+            item, start, place = shared_runs(text[low : low + STRIDE + 2 * longest + GRAM])
+            doc = np.searchsorted(stops, place + low, side="right")
+            start = start + low - stops[doc] + GRAM + np.array([len(contents[d]) for d in doc.tolist()], dtype=np.int64)
+            windows.update(zip(doc.tolist(), item.tolist(), start.tolist()))
         leaks: list[list[dict]] = [[] for _ in texts]
         ordered = sorted(windows)
         if not ordered:
             return leaks
-        cut = [contents[doc][max(0, start) : max(0, start + len(strings[item]))] for doc, item, start in ordered]
-        similar = agree(cut, np.array([item for _, item, _ in ordered]))
-        last = None
-        for (doc, item, start), alike in zip(ordered, similar.tolist()):
-            string = strings[item]
-            if not alike or (last and last[:2] == (doc, item) and start < last[2] + len(string) // 2):
+        similar: list[bool] = []
+        for k in range(0, len(ordered), WINDOWS):
+            some = ordered[k : k + WINDOWS]
+            cut = [contents[doc][max(0, start) : max(0, start + len(strings[item]))] for doc, item, start in some]
+            similar += agree(cut, np.array([item for _, item, _ in some])).tolist()
+        # Windows that start close to each other are settled by one comparison.
+        doc, item, start = -1, -1, 0
+        for (d, k, at), alike in zip(ordered, similar, strict=True):
+            if not alike or ((d, k) == (doc, item) and at <= start):
                 continue
-            most = int(MOST_EDITS * len(string))
-            edits = fewest_edits(string, contents[doc][max(0, start - most) : start + len(string) + most])
-            if edits <= most:
-                leaks[doc].append({"item_id": names[item], "place": max(0, start), "edits": edits})
-                last = (doc, item, start)
+            size, allowed = int(sizes[k]), int(most[k])
+            doc, item, start = d, k, at + allowed
+            edits = fewest_edits(strings[k], contents[d][max(0, at - allowed) : at + size + 2 * allowed])
+            if edits <= allowed:
+                leaks[d].append({"item_id": names[k], "place": max(0, at), "edits": edits})
+                start = at + max(allowed, size // 2)
         return leaks
 
     return find

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from gamelake.llm.decontamination import MOST_EDITS, fewest_edits, find_leaks
+from gamelake.llm.decontamination import MOST_EDITS, fewest_edits, find_leaks, leak_finder
 from tests.llm.rows import ODD_TEXTS, documents
 
 
@@ -43,6 +43,34 @@ def test_leaks_with_few_edits_are_found(spark):
     assert all(r.edits <= MOST_EDITS * len(items[r.item_id]) for r in rows)
 
 
+def edited(item: str, edits: int, draw: random.Random) -> str:
+    """The item with this many bytes replaced, lost or new, anywhere."""
+    text = list(item)
+    for _ in range(edits):
+        at, new = draw.randrange(len(text)), draw.choice("etaoinshrdlu ")
+        lost, put = draw.choice([(0, [new]), (1, [new]), (1, [])])
+        text[at : at + lost] = put
+    return "".join(text)
+
+
+def test_most_passages_at_the_edit_limit_are_found():
+    draw = random.Random(3)
+    words = ["".join(draw.choices("etaoinshrdlu", k=draw.randint(2, 9))) for _ in range(2000)]
+    prose = lambda n: " ".join(draw.choices(words, k=n))
+    items = [prose(draw.randint(15, 60)) for _ in range(100)]
+    texts = [f"{prose(80)} {edited(item, int(MOST_EDITS * len(item)), draw)} {prose(80)}" for item in items]
+    leaks = leak_finder(list(enumerate(items)))(texts + [prose(3000) for _ in range(20)])
+    assert sum(k in {leak["item_id"] for leak in leaks[k]} for k in range(100)) >= 90
+    assert all(leak["item_id"] == k for k, found in enumerate(leaks) for leak in found)
+
+
+def test_uniform_texts_take_little_time_and_memory():
+    item = "answer: " + "-" * 60 + " forty-two"
+    leaks = leak_finder([(1, item), (2, "-" * 40), (3, "a short one")])(["-" * 3_000_000 + item, "this is a short one."])
+    assert {leak["item_id"] for leak in leaks[0]} == {1, 2}
+    assert [(leak["item_id"], leak["place"], leak["edits"]) for leak in leaks[1]] == [(3, 8, 0)]
+
+
 def test_odd_texts_and_items(spark):
     item = "a passage that is long enough"
     benchmark = spark.createDataFrame([(1, None), (2, ""), (3, "short"), (None, item), (5, item)], "item_id int, text string")
