@@ -195,16 +195,18 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") ->
     kind = LEAKS.format(items.schema["item_id"].dataType.simpleString())
     item_type = to_arrow_type(items.schema["item_id"].dataType)
     out = docs.drop("leaks").withColumn("leaks", F.array().cast(kind))
+    # Longer than the name of any column, so they can't clash with one.
+    scanned, found = (name + "_" * max(map(len, out.columns)) for name in ("scanned", "found"))
     for k in range(blocks):
         block = [tuple(r) for r in items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).collect()]
 
         def start(block=block):
             find = leak_finder(block)
             fields = [("item_id", item_type), ("place", pa.int64()), ("edits", pa.int64())]
-            return lambda texts: {"found": pa.array(find(texts), type=pa.list_(pa.struct(fields)))}
+            return lambda texts: {found: pa.array(find(texts), type=pa.list_(pa.struct(fields)))}
 
-        scanned = map_pieces(out.withColumn("_scanned", F.col(text_col)), "_scanned", start, f"found {kind}")
-        out = scanned.withColumn("leaks", F.concat("leaks", F.coalesce("found", F.array().cast(kind)))).drop("found")
+        searched = map_pieces(out.withColumn(scanned, F.col(text_col)), scanned, start, f"{found} {kind}")
+        out = searched.withColumn("leaks", F.concat("leaks", F.coalesce(found, F.array().cast(kind)))).drop(found)
     return out
 
 

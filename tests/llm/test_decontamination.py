@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from gamelake.llm.decontamination import MOST_EDITS, fewest_edits, find_leaks, leak_finder
+from gamelake.llm.decontamination import MOST_EDITS, fewest_edits, find_leaks, leak_finder, with_leaks
 from tests.llm.rows import ODD_TEXTS, documents
 
 
@@ -79,3 +79,10 @@ def test_odd_texts_and_items(spark):
     assert {(r.doc_id, r.item_id, r.place) for r in rows} == {(len(ODD_TEXTS), k, p) for k in (None, 5) for p in (0, place)}
     assert find_leaks(documents(spark, []), benchmark).collect() == []
     assert find_leaks(documents(spark, [item]), benchmark.limit(0)).collect() == []
+
+
+def test_other_columns_stay(spark):
+    docs = documents(spark, ["a passage that is long enough", None]).selectExpr("*", "1 as found", "2 as _scanned", "3 as leaks")
+    benchmark = spark.createDataFrame([(7, "a passage that is long enough")], "item_id int, text string")
+    rows = with_leaks(docs, benchmark).orderBy("doc_id").collect()
+    assert [(r.found, r._scanned, [leak.item_id for leak in r.leaks]) for r in rows] == [(1, 2, [7]), (1, 2, [])]
