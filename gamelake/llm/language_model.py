@@ -184,7 +184,9 @@ def classify(docs: DataFrame, labels: DataFrame) -> DataFrame:
     (doc_id, text, lang and any others).
 
     Trusted texts are those that `labels` (doc_id, quality, toxic) calls good
-    and not toxic; all of them train the model and set the limits. A language
+    and not toxic; all of them train the model and set the limits. For the limits
+    each half of them is judged by a model of the other half, since a model finds
+    the texts that it was trained on less surprising than new ones. A language
     without trusted texts has no limit, and its texts are kept. Columns of
     `docs` that have the names of the new ones are replaced.
     """
@@ -198,8 +200,13 @@ def classify(docs: DataFrame, labels: DataFrame) -> DataFrame:
     others = write_table(likely.select("doc_id").join(good, "doc_id", "left_anti").distinct(), f"{folder}/others")
     trusted = likely.join(others, "doc_id", "left_anti")
     surprises = score(keyed, train(trusted, folder), folder)
+    judged, half = [], F.pmod(F.xxhash64("text_id"), F.lit(2))
+    for k in range(2):
+        new, at = trusted.filter(half == k), f"{folder}/half-{k}"
+        found = score(new, train(trusted.filter(half != k), at), at)
+        judged.append(new.select("lang", "text_id").join(found, "text_id"))
     limit = F.percentile_approx("surprise", QUANTILE, 10_000).alias("surprise_limit")
-    limits = trusted.select("lang", "text_id").join(surprises, "text_id").groupBy("lang").agg(limit)
+    limits = judged[0].union(judged[1]).groupBy("lang").agg(limit)
     limits = write_table(limits, f"{folder}/limits")  # as a table its size is known, so it is broadcast only if small
     # Longer than the name of any column, so they can't clash with one.
     text_id, limit_lang = (name + "_" * max(map(len, docs.columns)) for name in ("text_id", "limit_lang"))

@@ -83,6 +83,16 @@ def test_letters_of_any_script_are_told_apart(spark):
     assert all(kept[i] for i in range(40, 60)) and not any(kept[i] for i in range(60, 70))
 
 
+def test_new_texts_stay_where_few_are_trusted(spark):
+    draw = random.Random(5)
+    syllables = [a + b for a in "bdfgklmnprst" for b in ("a", "e", "i", "o", "u", "an", "er", "is")]
+    word = lambda: "".join(draw.choices(syllables, k=draw.randint(1, 4)))
+    prose = [" ".join(word() for _ in range(200)) for _ in range(90)]
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(40)], "doc_id long, quality int, toxic int")
+    kept = {r.doc_id: r.kept for r in classify(documents(spark, prose), labels).collect()}
+    assert sum(kept[i] for i in range(40, 90)) >= 48
+
+
 def test_held_out_prose_stays_and_junk_goes(spark):
     draw = random.Random(3)
     prose = [" ".join(draw.choices(WORDS, k=120)) for _ in range(300)]
