@@ -37,6 +37,11 @@ from gamelake.streaming.silver_log import (
 )
 
 
+def maintained_silver(spark: SparkSession, state: str, kind: EventKind) -> DataFrame:
+    """The silver table as it was last refreshed."""
+    return silver_as_of(spark, state, kind)
+
+
 def refresh_silver(
     spark: SparkSession,
     raw_sources: dict[str, str],
@@ -58,7 +63,7 @@ def refresh_silver(
         since = last_batch(spark, state, k) - max(snapshots(spark, state, k), default=-1)
         if compact_after is not None and since >= compact_after:
             compact_silver(spark, state, k)
-    return {k.name: silver_as_of(spark, state, k) for k in kinds}
+    return {k.name: maintained_silver(spark, state, k) for k in kinds}
 
 
 def raw_sources_under(spark: SparkSession, root: str, kinds: tuple[EventKind, ...] = KINDS) -> dict[str, str]:
