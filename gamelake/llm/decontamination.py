@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Callable
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -68,12 +69,19 @@ def embed(strings: list[bytes], steps: int, walk: int) -> np.ndarray:
     return out
 
 
-def fewest_edits(item: bytes, text: bytes) -> int:
-    """Edit distance between the item and the part of the text closest to it,
-    by Myers' bit vectors."""
+@lru_cache(maxsize=4096)
+def byte_places(item: bytes) -> dict[int, int]:
+    """For each byte of the item a number whose bits say where it stands."""
     masks: dict[int, int] = defaultdict(int)
     for i, byte in enumerate(item):
         masks[byte] |= 1 << i
+    return dict(masks)
+
+
+def fewest_edits(item: bytes, text: bytes) -> int:
+    """Edit distance between the item and the part of the text closest to it,
+    by Myers' bit vectors."""
+    masks = byte_places(item)
     full, top = (1 << len(item)) - 1, 1 << len(item) - 1
     plus, minus, edits = full, 0, len(item)
     least = edits
@@ -81,10 +89,14 @@ def fewest_edits(item: bytes, text: bytes) -> int:
         same = masks.get(byte, 0)
         zero = (((same & plus) + plus) ^ plus) | same | minus
         more, less = minus | ~(zero | plus) & full, plus & zero
-        edits += bool(more & top) - bool(less & top)
-        more, less = more << 1 & full, less << 1 & full
-        plus, minus = less | ~(zero | more) & full, more & zero
-        least = min(least, edits)
+        if more & top:
+            edits += 1
+        elif less & top:
+            edits -= 1
+            if edits < least:
+                least = edits
+        more <<= 1
+        plus, minus = (less << 1 | ~(zero | more)) & full, more & zero & full
     return least
 
 
@@ -141,8 +153,11 @@ def leak_finder(items: list[tuple[object, str]]) -> Callable[[list[str]], list[l
         alike, columns = np.zeros(len(windows), dtype=bool), np.arange(len(windows))
         walked = [embed(windows, steps, walk) for walk in range(WALKS)]
         for walk, shares in samples:
-            places = (shares[:, None] * 1.5 * sizes[of]).astype(np.int64)
-            alike |= (walked[walk][places, columns] == embedded[walk][places, of]).all(axis=0)
+            left = columns
+            for share in shares:  # most windows differ at the first place
+                places = (share * 1.5 * sizes[of[left]]).astype(np.int64)
+                left = left[walked[walk][places, left] == embedded[walk][places, of[left]]]
+            alike[left] = True
         return alike
 
     def find(texts: list[str]) -> list[list[dict]]:
