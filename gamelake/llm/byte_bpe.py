@@ -1,32 +1,39 @@
 """Byte-level BPE encoding and decoding of a corpus by merge replay.
 
-The distinct words of a piece of the corpus are laid out in one sequence. An
-inverted index leads from each token pair to the places where it stands. The
-merges are then replayed over all words at once in rank order, and each merge
-updates only the neighbours that it touches. Documents are looked up from the
-encoded words.
+The merges are replayed over the distinct words of a piece of the corpus, all
+words at once. In each step every word takes the merge of lowest rank that it
+still holds, and only the neighbours of the merged places are looked up again.
+The few very long words are laid out in one sequence instead, with an inverted
+index from the rank of each token pair to the places where it stands, so that
+their time does not grow with the square of their length. Documents are looked
+up from the encoded words.
 """
 
 from __future__ import annotations
 
 import base64
-from collections.abc import Callable, Iterable
+import gc
+from collections.abc import Callable
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import chain
 
 import numpy as np
 import regex
 from pyspark.sql import DataFrame
 
-from gamelake.llm.texts import keyed_texts, map_pieces
+from gamelake.llm.texts import SMALL_PIECE_BYTES, keyed_texts, map_pieces
 
 #: The split pattern that belongs to the rank files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Encoded words that a Python worker keeps for the next piece (about 100 MB).
-KEPT_WORDS = 400_000
+#: Bytes of the longest words that take their merges step by step, and how many
+#: of them do so together.
+LONGEST, TOGETHER = 64, 1 << 14
 
 SEPARATOR, MERGED = -1, -2
+#: Stands for the rank of a pair that no token is made of.
+NO_MERGE = np.iinfo(np.int32).max
 
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
@@ -34,6 +41,47 @@ def read_ranks(content: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines()) if token}
 
 
+class PairRanks:
+    """The rank of the token that each pair of tokens merges into, as a hash table
+    for arrays of pairs."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        splits = ((ranks.get(t[:i]), ranks.get(t[i:]), r) for t, r in ranks.items() for i in range(1, len(t)))
+        found = np.array([x for x in splits if x[0] is not None and x[1] is not None], dtype=np.int64).reshape(-1, 3)
+        size = 1 << max(4, (4 * len(found)).bit_length())
+        self.shift, self.last = np.uint64(65 - size.bit_length()), size - 1
+        self.keys = np.full(size, -1, dtype=np.int64)
+        self.ranks = np.full(size, NO_MERGE, dtype=np.int32)
+        keys, values = found[:, 0] << 32 | found[:, 1], found[:, 2]
+        at = self._home(keys)
+        while len(keys):
+            free = self.keys[at] == -1
+            self.keys[at[free]] = keys[free]
+            placed = self.keys[at] == keys
+            self.ranks[at[placed]] = values[placed]
+            keys, values, at = keys[~placed], values[~placed], (at[~placed] + 1) & self.last
+
+    def _home(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> self.shift).view(np.int64)
+
+    def of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank for each pair; NO_MERGE if there is none or a side is negative."""
+        keys = left.astype(np.int64) << 32 | right
+        at = self._home(keys)
+        held = self.keys[at]
+        found = self.ranks[at]
+        other = np.flatnonzero(held != keys)
+        found[other] = NO_MERGE
+        other = other[held[other] != -1]
+        while len(other):  # the place is taken by another pair, so look at the next
+            at[other] = (at[other] + 1) & self.last
+            held = self.keys[at[other]]
+            same = held == keys[other]
+            found[other[same]] = self.ranks[at[other[same]]]
+            other = other[~same & (held != -1)]
+        return found
+
+
 class MergeReplay:
     """Encodes many words at once by the ranks of a vocabulary."""
 
@@ -47,6 +95,7 @@ class MergeReplay:
             if len(token) == 2:
                 start[token[0], token[1]] = rank
         self.start = start
+        self.pair_ranks = PairRanks(ranks)
 
     def rank_of(self, left: int, right: int) -> int:
         """Rank of the token that a pair merges into; -1 if there is none."""
@@ -60,6 +109,63 @@ class MergeReplay:
 
     def encode(self, words: list[bytes]) -> list[bytes]:
         """Token ids of each word as little-endian unsigned 32-bit integers."""
+        sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
+        order = np.argsort(sizes, kind="stable")  # words that are merged together have about the same length
+        n_short = int(np.searchsorted(sizes[order], LONGEST, side="right"))
+        order = order.tolist()
+        out = [b""] * len(words)
+        for at in range(0, n_short, TOGETHER):
+            some = order[at : min(at + TOGETHER, n_short)]
+            for i, ids in zip(some, self._encode_short([words[i] for i in some])):
+                out[i] = ids
+        for i, ids in zip(order[n_short:], self._encode_long([words[i] for i in order[n_short:]])):
+            out[i] = ids
+        return out
+
+    def _encode_short(self, words: list[bytes]) -> list[bytes]:
+        """Each step takes one merge in every word: the leftmost of lowest rank."""
+        n, width = len(words), len(words[-1])
+        if not width:
+            return [b""] * n
+        text = np.frombuffer(b"".join([w.ljust(width, b"\0") for w in words]), dtype=np.uint8).reshape(n, width).T
+        sizes = np.fromiter(map(len, words), dtype=np.int64, count=n)
+        # A row for each place in the words, and one that stands for both their ends.
+        place = np.arange(width + 1)[:, None]
+        token = np.full((width + 1, n), SEPARATOR, dtype=np.int32)
+        token[:-1] = np.where(place[:-1] < sizes, self.first[text], SEPARATOR)
+        # The rank of the pair that begins at each place, and behind it the place.
+        merges = np.full((width + 1, n), NO_MERGE, dtype=np.int64)
+        ranks = self.start[text[:-1], text[1:]]
+        merges[: width - 1] = np.where((ranks >= 0) & (place[1:-1] < sizes), ranks * LONGEST + place[: width - 1], NO_MERGE * LONGEST)
+        merges[width - 1 :] = NO_MERGE * LONGEST
+        cells = np.arange((width + 1) * n).reshape(width + 1, n)
+        after, before = np.roll(cells, -1, axis=0).ravel(), np.roll(cells, 1, axis=0).ravel()
+        tokens, pairs = token.ravel(), merges.ravel()
+        while True:
+            lowest = merges[:-1].min(axis=0)
+            word = np.flatnonzero(lowest < NO_MERGE * LONGEST)
+            if not len(word):
+                break
+            rank, at = np.divmod(lowest[word], LONGEST)
+            i = at * n + word
+            j = after[i]
+            k, h = after[j], before[i]
+            tokens[i], tokens[j] = rank, MERGED
+            after[i], before[k] = k, i
+            pairs[j] = NO_MERGE * LONGEST
+            pairs[i] = self.pair_ranks.of(rank, tokens[k]).astype(np.int64) * LONGEST + at
+            pairs[h] = self.pair_ranks.of(tokens[h], rank).astype(np.int64) * LONGEST + h // n
+        by_word = token[:-1].T
+        alive = by_word >= 0
+        return self._cut(by_word[alive], np.cumsum(alive.sum(axis=1)))
+
+    @staticmethod
+    def _cut(ids: np.ndarray, stops: np.ndarray) -> list[bytes]:
+        out, stops = ids.astype("<u4").tobytes(), (stops * 4).tolist()
+        return [out[a:b] for a, b in zip([0, *stops[:-1]], stops)]
+
+    def _encode_long(self, words: list[bytes]) -> list[bytes]:
+        """Takes the merges in the order of their ranks, each at all its places."""
         if not words:
             return []
         sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
@@ -76,9 +182,7 @@ class MergeReplay:
         token = self._replay(token.tolist(), index)
         ids = np.array(token, dtype=np.int64)
         alive = ids >= 0
-        stops = np.cumsum(alive)[ends] * 4
-        out = ids[alive].astype("<u4").tobytes()
-        return [out[a:b] for a, b in zip([0, *stops[:-1].tolist()], stops.tolist())]
+        return self._cut(ids[alive], np.cumsum(alive)[ends])
 
     def _replay(self, token: list[int], index: dict[int, list[int]]) -> list[int]:
         after = list(range(1, len(token) + 1))
@@ -132,40 +236,34 @@ def text_encoder(ranks: dict[bytes, int]) -> Callable[[list[str]], list[bytes]]:
     """A function from texts to their token ids (little-endian 32-bit)."""
     replay = MergeReplay(ranks)
     split = regex.compile(SPLIT).findall
-    # A single space between two other characters always starts a word, so
-    # texts without further white space beside a space are cut there first.
-    odd_space = regex.compile(r"^\s|\s$| \s|\s ").search
-    words: dict[str, bytes] = {}  # by word
-    spaced: dict[str, bytes] = {}  # by what follows a space, up to the next
-
-    def learn(new: Iterable[str]) -> None:
-        new = [w for w in new if w not in words]
-        known = {w: ranks.get(w.encode()) for w in new}
-        words.update((w, r.to_bytes(4, "little")) for w, r in known.items() if r is not None)
-        rest = [w for w, r in known.items() if r is None]
-        words.update(zip(rest, replay.encode([w.encode() for w in rest])))
+
+    def known(words: set[str]) -> dict[str, bytes]:
+        found = {w: ranks.get(w.encode()) for w in words}
+        rest = [w for w, r in found.items() if r is None]
+        ids = {w: r.to_bytes(4, "little") for w, r in found.items() if r is not None}
+        ids.update(zip(rest, replay.encode([w.encode() for w in rest])))
+        return ids
 
     def encode(texts: list[str]) -> list[bytes]:
-        if len(words) + len(spaced) > KEPT_WORDS:
-            words.clear()
-            spaced.clear()
-        cut = [None if not t or odd_space(t) else t.split(" ") for t in texts]
-        missing = {x for parts in cut if parts for x in parts[1:]}.difference(spaced)
-        parts_of = {x: split(" " + x) for x in missing}
-        whole = [split(parts[0] if parts else t) for t, parts in zip(texts, cut)]
-        learn({w for ws in (*parts_of.values(), *whole) for w in ws})
-        get = words.__getitem__
-        spaced.update((x, b"".join(map(get, ws))) for x, ws in parts_of.items())
-        tail = spaced.__getitem__
-        return [b"".join((*map(get, ws), *map(tail, parts[1:] if parts else ()))) for ws, parts in zip(whole, cut)]
+        # A single space between two other characters always starts a word, so
+        # texts without further white space beside a space are cut there first.
+        cut = [t.split(" ") for t in texts]
+        parts = set().union(*cut)
+        odd = {x for x in parts if not x or x[0].isspace() or x[-1].isspace()}
+        cut = [None if not odd.isdisjoint(x) else x for x in cut]
+        # Letters alone are one word.
+        parts_of = {x: (" " + x,) if x.isalpha() else split(" " + x) for x in parts - odd}
+        whole = [split(x[0] if x else t) for t, x in zip(texts, cut)]
+        get = known(set(chain.from_iterable(chain(parts_of.values(), whole)))).__getitem__
+        tail = {x: get(ws[0]) if len(ws) == 1 else b"".join(map(get, ws)) for x, ws in parts_of.items()}.__getitem__
+        return [b"".join((*map(get, ws), *map(tail, x[1:] if x else ()))) for ws, x in zip(whole, cut)]
 
     return encode
 
 
 @lru_cache(maxsize=1)
 def encoder_from(vocabulary: bytes) -> Callable[[list[str]], list[bytes]]:
-    """The encoder for a rank file; a Python worker keeps it, and the words that
-    it has encoded, from task to task."""
+    """The encoder for a rank file; a Python worker keeps it from task to task."""
     return text_encoder(read_ranks(vocabulary))
 
 
@@ -179,10 +277,11 @@ def encode_texts(docs: DataFrame, vocabulary: bytes, id_col: str = "doc_id", tex
     """
 
     def start():
+        gc.disable()  # many short-lived objects and no cycles
         encode = encoder_from(vocabulary)
         return lambda texts: {"token_ids": encode(texts)}
 
-    return map_pieces(keyed_texts(docs, id_col, text_col), "text", start, "token_ids binary")
+    return map_pieces(keyed_texts(docs, id_col, text_col), "text", start, "token_ids binary", SMALL_PIECE_BYTES)
 
 
 def decode_ids(encoded: DataFrame, vocabulary: bytes) -> DataFrame:
@@ -198,4 +297,4 @@ def decode_ids(encoded: DataFrame, vocabulary: bytes) -> DataFrame:
 
         return decode
 
-    return map_pieces(encoded, "token_ids", start, "token_ids binary, decoded binary")
+    return map_pieces(encoded, "token_ids", start, "token_ids binary, decoded binary", SMALL_PIECE_BYTES)

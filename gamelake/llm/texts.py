@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 #: Bytes that one call of a piece function gets, unless one value is longer.
 PIECE_BYTES = 4_000_000
+#: The same for functions that need many times the memory of what they get. A
+#: worker keeps most of that memory for as long as it lives.
+SMALL_PIECE_BYTES = 1_000_000
 
 #: Numbers that keys are hashed to before a join.
 CELLS = 1 << 22
@@ -52,20 +55,22 @@ def by_possible_match(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[Dat
     return rows.join(cells, match, "left_semi"), rows.join(cells, match, "left_anti")
 
 
-def piece_bounds(values: pa.Array) -> Iterator[tuple[int, int]]:
-    """Start and length of consecutive runs of at most PIECE_BYTES, or of one
+def piece_bounds(values: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[tuple[int, int]]:
+    """Start and length of consecutive runs of at most `piece_bytes`, or of one
     value that is longer."""
     lengths, at = pc.fill_null(pc.binary_length(values), 0).to_pylist(), 0
     while at < len(lengths):
         n, size = 1, lengths[at]
-        while at + n < len(lengths) and size + lengths[at + n] <= PIECE_BYTES:
+        while at + n < len(lengths) and size + lengths[at + n] <= piece_bytes:
             size += lengths[at + n]
             n += 1
         yield at, n
         at += n
 
 
-def map_pieces(df: DataFrame, column: str, start: Callable[[], PieceFunction], schema: str) -> DataFrame:
+def map_pieces(
+    df: DataFrame, column: str, start: Callable[[], PieceFunction], schema: str, piece_bytes: int = PIECE_BYTES
+) -> DataFrame:
     """Apply a function to every value of a text or binary column.
 
     `start` runs once in each task and returns the function that is then
@@ -80,7 +85,7 @@ def map_pieces(df: DataFrame, column: str, start: Callable[[], PieceFunction], s
         call = start()
         for batch in batches:
             values = batch.column(column)
-            for at, n in piece_bounds(values):
+            for at, n in piece_bounds(values, piece_bytes):
                 made = call(values.slice(at, n).to_pylist())
                 arrays = [v if isinstance(v, pa.Array) else pa.array(v) for v in made.values()]
                 yield pa.RecordBatch.from_arrays([*(batch.column(k).slice(at, n) for k in keys), *arrays], [*keys, *made])

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+import sys
+
 import numpy as np
 import tiktoken
 from hypothesis import given, settings
@@ -35,6 +38,30 @@ def test_a_lower_rank_that_becomes_possible_is_merged_first():
     assert [ids(x) for x in MergeReplay(ranks).encode(words)] == [own.encode_ordinary(w.decode()) for w in words]
 
 
+def test_words_of_all_lengths():
+    draw = random.Random(3)
+    words = ["".join(draw.choices(["th", "e", "in", "q", "é", "中", "ing", "s"], k=k % 90)) for k in range(20_000)]
+    found = MergeReplay(RANKS).encode([w.encode() for w in words])
+    assert [ids(x) for x in found] == [LIBRARY.encode_ordinary(w) for w in words]
+
+
+def test_merges_need_few_calls_for_each_word():
+    draw = random.Random(5)
+    words = list({"".join(draw.choices("aeinrst", k=10)).encode() for _ in range(5000)})
+    replay, calls = MergeReplay(RANKS), 0
+
+    def count(frame, event, arg):
+        nonlocal calls
+        calls += event in ("call", "c_call")
+
+    sys.setprofile(count)
+    try:
+        replay.encode(words)
+    finally:
+        sys.setprofile(None)
+    assert calls < 2 * len(words)
+
+
 def test_odd_documents_round_trip(spark):
     texts = [*ODD_TEXTS, "<|endoftext|> is text"]
     rows = decode_ids(encode_texts(documents(spark, texts), VOCABULARY), VOCABULARY).collect()
