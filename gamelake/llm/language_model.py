@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gamelake.llm.texts import by_possible_match, map_pieces, piece_bounds
+from gamelake.llm.texts import SMALL_PIECE_BYTES, by_possible_match, map_pieces, piece_bounds
 from gamelake.sources.tables import output_root, write_table
 
 #: Characters in the longest n-grams, and how many characters there can be.
@@ -65,7 +65,7 @@ def count_ngrams(texts: DataFrame) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             column = batch.column("text")
-            for at, n in piece_bounds(column):
+            for at, n in piece_bounds(column, SMALL_PIECE_BYTES):
                 ngrams, rows = distinct_ngrams(column.slice(at, n).to_pylist())
                 letters = ngrams.tobytes().decode("utf-32-le")
                 names = [letters[i : i + ORDER] for i in range(0, len(letters), ORDER)]
@@ -172,7 +172,7 @@ def score(texts: DataFrame, model: DataFrame, folder: str) -> DataFrame:
 
             return call
 
-        part = map_pieces(texts.select("text_id", "text"), "text", start, "part double")
+        part = map_pieces(texts.select("text_id", "text"), "text", start, "part double", SMALL_PIECE_BYTES)
         parts.append(write_table(part, f"{folder}/parts-{k}"))
     # Copies of a text have a row each in every shard, and empty texts have nulls.
     surprise = F.coalesce(F.avg("part") * shards + float(np.log(CHARACTERS)), F.lit(0.0)).alias("surprise")

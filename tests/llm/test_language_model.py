@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from gamelake.llm import language_model
-from gamelake.llm.language_model import CHARACTERS, ORDER, classify, count_ngrams, kneser_ney
+from gamelake.llm.language_model import CHARACTERS, ORDER, classify, count_ngrams, kneser_ney, score
 from tests.llm.rows import ODD_TEXTS, documents
 
 WORDS = "the of and a harbour boat sails evening wind quiet water morning stone bridge river light".split()
@@ -110,3 +112,23 @@ def test_without_trusted_texts_everything_stays(spark):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert all(r.kept for r in classify(documents(spark, ODD_TEXTS), labels).collect())
     assert classify(documents(spark, []), labels).collect() == []
+
+
+def test_workers_need_little_memory(spark, scratch, monkeypatch):
+    functions, frame = [], type(spark.range(1))
+    call = frame.mapInArrow
+    monkeypatch.setattr(frame, "mapInArrow", lambda df, f, *rest: (functions.append(f), call(df, f, *rest))[1])
+    texts = spark.createDataFrame([("a", "some text")], "text_id string, text string")
+    count_ngrams(texts)
+    score(texts, spark.createDataFrame([(1, 0.5, 0.5)], "key long, gain float, back_off float"), scratch)
+    many = ["".join(random.Random(k).choices("abcdefgh ", k=4000)) for k in range(1000)]
+    batch = pa.RecordBatch.from_pydict({"text_id": many, "text": many})
+    for f in functions:
+        tracemalloc.start()
+        try:
+            for _ in f(iter([batch])):
+                pass
+            assert tracemalloc.get_traced_memory()[1] < 100e6
+        finally:
+            tracemalloc.stop()
+    assert len(functions) == 2
